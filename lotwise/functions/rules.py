@@ -153,42 +153,64 @@ def fineness(upper: Column) -> Column:
     return expr.otherwise(F.lit(None).cast("double"))
 
 
-def _word(pattern: str) -> str:
-    return r"(?<![A-Za-z0-9_])(?:" + pattern + r")(?![A-Za-z0-9_])"
+def _first_label(folded: Column, table, default: str) -> Column:
+    """Label of the first (substring, label) pair found in the text, else ``default``.
+
+    The text is referenced once, inside one higher-order function, so the
+    optimizer never copies the folding expression per keyword.
+    """
+    pairs = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(lbl).alias("l")) for w, lbl in table])
+    hit = F.filter(pairs, lambda e: folded.contains(e["w"]))
+    return F.coalesce(F.try_element_at(hit, F.lit(1))["l"], F.lit(default))
+
+
+def _labels_found(folded: Column, table) -> Column:
+    """Labels, in table order, of which any substring occurs in the text."""
+    entries = F.array(*[F.struct(F.lit(lbl).alias("l"), F.array(*[F.lit(w) for w in words]).alias("ws"))
+                        for lbl, words in table])
+    hits = F.filter(entries, lambda e: F.exists(e["ws"], lambda w: folded.contains(w)))
+    return F.transform(hits, lambda e: e["l"])
 
 
 def material(folded: Column) -> Column:
-    expr = None
-    for word, label in MATERIALS:
-        cond = folded.contains(word)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise("outro")
+    return _first_label(folded, MATERIALS, "outro")
+
+
+# One token per purity mark; '999' also stands for the '999,x/1000' form.
+_PURITY_TOKENS = [t for _, pats in PURITY_LABELS for t in pats if "/" not in t]
+_PURITY_TOKEN_RE = (r"(?<![A-Za-z0-9_])(999[,.]?[0-9]*/1000|" + "|".join(_PURITY_TOKENS)
+                    + r")(?![A-Za-z0-9_])")
 
 
 def gold_purity(folded: Column) -> Column:
-    has_gold = folded.contains("OURO") | folded.rlike(_word("|".join(KARAT_WORDS)))
-    expr = F.when(~has_gold, "sem ouro")
-    for label, patterns in PURITY_LABELS:
-        expr = expr.when(folded.rlike(_word("|".join(patterns))), label)
-    return (expr.when(folded.contains("OURO BAIXO"), "ouro baixo sem teor")
+    tokens = F.transform(F.regexp_extract_all(folded, F.lit(_PURITY_TOKEN_RE), 1),
+                         lambda t: F.when(t.contains("/"), F.lit("999")).otherwise(t))
+    rank = F.create_map(*[x for i, (_, pats) in enumerate(PURITY_LABELS, start=1)
+                          for p in pats if "/" not in p for x in (F.lit(p), F.lit(i))])
+    labels = F.array(*[F.lit(lbl) for lbl, _ in PURITY_LABELS])
+    best = F.array_min(F.transform(tokens, lambda t: F.try_element_at(rank, t)))
+    karat = F.exists(tokens, lambda t: t.isin(*KARAT_WORDS))
+    has_gold = folded.contains("OURO") | karat
+    return (F.when(~has_gold, "sem ouro")
+            .when(best.isNotNull(), F.try_element_at(labels, best))
+            .when(folded.contains("OURO BAIXO"), "ouro baixo sem teor")
             .otherwise("ouro sem teor"))
 
 
 def item_type(folded: Column) -> Column:
-    found = F.array_compact(F.array(*[F.when(contains_any(folded, words), F.lit(label))
-                                      for label, words in ITEM_TYPES]))
-    joined = F.array_join(F.slice(found, 1, MAX_ITEM_TYPES), ", ")
-    return F.when(F.size(found) > 0, joined).otherwise("outro")
+    found = _labels_found(folded, ITEM_TYPES)
+    return F.when(F.size(found) > 0, F.array_join(F.slice(found, 1, MAX_ITEM_TYPES), ", ")) \
+        .otherwise("outro")
 
 
 def gem_group(folded: Column) -> Column:
-    joined = F.concat_ws(", ", *[F.when(contains_any(folded, words), F.lit(label))
-                                 for label, words in GEMS])
-    return F.when(joined != "", joined).otherwise(NO_GEMS)
+    found = _labels_found(folded, GEMS)
+    return F.when(F.size(found) > 0, F.array_join(found, ", ")).otherwise(NO_GEMS)
 
 
 def defect_status(folded: Column) -> Column:
-    return F.when(contains_any(folded, DEFECT_WORDS), "com defeito").otherwise("sem defeito")
+    words = F.array(*[F.lit(w) for w in DEFECT_WORDS])
+    return F.when(F.exists(words, lambda w: folded.contains(w)), "com defeito").otherwise("sem defeito")
 
 
 def _band(value: Column, bands, missing: str, inclusive: bool) -> Column:

@@ -54,9 +54,17 @@ _FOLD_SRC, _FOLD_DST, _FOLD_MANY = _build_fold_tables()
 WS_RUN = r"(?U)\s+"
 
 
+_FOLD_MANY_CLASS = "[" + "".join(c for c, _ in _FOLD_MANY) + "]"
+
+
 def strip_accents(col: Column) -> Column:
     """Compatibility decomposition with combining marks removed (NFKD minus \\p{M})."""
-    c = reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])), _FOLD_MANY, col)
+    # One-to-many expansions are rare: only such rows go through a per-character map lookup,
+    # which keeps the expression small wherever the optimizer copies it.
+    many = F.create_map(*[F.lit(x) for pair in _FOLD_MANY for x in pair])
+    expanded = F.array_join(F.transform(F.split(col, ""),
+                                        lambda ch: F.coalesce(F.try_element_at(many, ch), ch)), "")
+    c = F.when(col.rlike(_FOLD_MANY_CLASS), expanded).otherwise(col)
     c = F.translate(c, _FOLD_SRC, _FOLD_DST)
     return F.regexp_replace(c, r"\p{M}+", "")
 

@@ -239,14 +239,16 @@ class Warehouse:
         exp_ratio = (F.col("expected_material_ratio") + F.col("expected_type_ratio")
                      + F.col("expected_purity_ratio")) / 3.0
         j = j.withColumn("expected_ratio", exp_ratio)
-        return j.select(
-            *[c for c in OPPORTUNITY_COLUMNS[:17]],
-            "expected_ratio",
-            (F.col("valor_minimo") * F.col("expected_ratio")).alias("expected_bid"),
-            clean_gold_flag(F.col("descricao")).alias("clean_gold_flag"),
-            opportunity_score(F.col("minimo_por_g"), F.col("gold_purity"), F.col("gem_group"),
-                              F.col("defect_status")).alias("opportunity_score"),
-        )
+        return j.withColumns({
+            "expected_bid": F.col("valor_minimo") * F.col("expected_ratio"),
+            "clean_gold_flag": clean_gold_flag(F.col("descricao")),
+            "opportunity_score": opportunity_score(F.col("minimo_por_g"), F.col("gold_purity"),
+                                                   F.col("gem_group"), F.col("defect_status")),
+        })
 
-    def current_opportunities(self, as_of=AS_OF_DEFAULT) -> DataFrame:
+    def opportunities_wide(self, as_of=AS_OF_DEFAULT) -> DataFrame:
+        """Open lots with every current-lot column plus expectations and scores."""
         return self.current_opportunities_from(self.current_lots, self.bids_table, as_of)
+
+    def current_opportunities(self, as_of=AS_OF_DEFAULT) -> DataFrame:
+        return self.opportunities_wide(as_of).select(*OPPORTUNITY_COLUMNS)

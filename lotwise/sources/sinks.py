@@ -53,3 +53,16 @@ def write_report(tables: dict[str, DataFrame], name: str) -> dict[str, DataFrame
     for sheet, df in tables.items():
         out[sheet] = write_table(df, os.path.join("reports", name, sheet))
     return out
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the cluster's ``spark.checkpoint.dir`` the context's checkpoint folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir()
