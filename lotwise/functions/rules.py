@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.functions.text import contains_any, fold_upper
+from lotwise.functions.text import contains_any, fold_upper, let
 
 # --- keyword flags, read on the upper-cased text with accents kept -----------
 # Flag name -> substrings that set it.
@@ -173,7 +173,7 @@ def _labels_found(folded: Column, table) -> Column:
 
 
 def material(folded: Column) -> Column:
-    return _first_label(folded, MATERIALS, "outro")
+    return let(folded, lambda f: _first_label(f, MATERIALS, "outro"))
 
 
 # One token per purity mark; '999' also stands for the '999,x/1000' form.
@@ -183,34 +183,46 @@ _PURITY_TOKEN_RE = (r"(?<![A-Za-z0-9_])(999[,.]?[0-9]*/1000|" + "|".join(_PURITY
 
 
 def gold_purity(folded: Column) -> Column:
-    tokens = F.transform(F.regexp_extract_all(folded, F.lit(_PURITY_TOKEN_RE), 1),
+    return let(folded, _gold_purity)
+
+
+def _gold_purity(f: Column) -> Column:
+    tokens = F.transform(F.regexp_extract_all(f, F.lit(_PURITY_TOKEN_RE), 1),
                          lambda t: F.when(t.contains("/"), F.lit("999")).otherwise(t))
+    return let(tokens, lambda tk: _purity_from_tokens(f, tk))
+
+
+def _purity_from_tokens(f: Column, tokens: Column) -> Column:
     rank = F.create_map(*[x for i, (_, pats) in enumerate(PURITY_LABELS, start=1)
                           for p in pats if "/" not in p for x in (F.lit(p), F.lit(i))])
     labels = F.array(*[F.lit(lbl) for lbl, _ in PURITY_LABELS])
     best = F.array_min(F.transform(tokens, lambda t: F.try_element_at(rank, t)))
     karat = F.exists(tokens, lambda t: t.isin(*KARAT_WORDS))
-    has_gold = folded.contains("OURO") | karat
+    has_gold = f.contains("OURO") | karat
     return (F.when(~has_gold, "sem ouro")
             .when(best.isNotNull(), F.try_element_at(labels, best))
-            .when(folded.contains("OURO BAIXO"), "ouro baixo sem teor")
+            .when(f.contains("OURO BAIXO"), "ouro baixo sem teor")
             .otherwise("ouro sem teor"))
 
 
 def item_type(folded: Column) -> Column:
-    found = _labels_found(folded, ITEM_TYPES)
-    return F.when(F.size(found) > 0, F.array_join(F.slice(found, 1, MAX_ITEM_TYPES), ", ")) \
-        .otherwise("outro")
+    def rule(f):
+        found = F.slice(_labels_found(f, ITEM_TYPES), 1, MAX_ITEM_TYPES)
+        return F.when(F.size(found) > 0, F.array_join(found, ", ")).otherwise("outro")
+    return let(folded, rule)
 
 
 def gem_group(folded: Column) -> Column:
-    found = _labels_found(folded, GEMS)
-    return F.when(F.size(found) > 0, F.array_join(found, ", ")).otherwise(NO_GEMS)
+    def rule(f):
+        joined = F.array_join(_labels_found(f, GEMS), ", ")
+        return F.when(joined != "", joined).otherwise(NO_GEMS)
+    return let(folded, rule)
 
 
 def defect_status(folded: Column) -> Column:
     words = F.array(*[F.lit(w) for w in DEFECT_WORDS])
-    return F.when(F.exists(words, lambda w: folded.contains(w)), "com defeito").otherwise("sem defeito")
+    return let(folded, lambda f: F.when(F.exists(words, lambda w: f.contains(w)), "com defeito")
+               .otherwise("sem defeito"))
 
 
 def _band(value: Column, bands, missing: str, inclusive: bool) -> Column:
@@ -285,16 +297,20 @@ FEATURE_COLUMNS = ["material", "gold_purity", "item_type", "gem_group", "defect_
 
 
 def with_lot_features(df, descricao="descricao", valor="valor_minimo", peso="peso_g"):
-    """Add the seven features; the folded text is computed once per row."""
-    tmp = "__folded"
-    df = df.withColumn(tmp, fold_upper(F.col(descricao)))
-    folded = F.col(tmp)
+    """Add the seven features; the description is folded once per row."""
+    def text_features(f):
+        return F.struct(material(f).alias("material"), gold_purity(f).alias("gold_purity"),
+                        item_type(f).alias("item_type"), gem_group(f).alias("gem_group"),
+                        defect_status(f).alias("defect_status"))
+
+    tmp = "__features"
+    df = df.withColumn(tmp, let(fold_upper(F.col(descricao)), text_features))
     return df.withColumns({
-        "material": material(folded),
-        "gold_purity": gold_purity(folded),
-        "item_type": item_type(folded),
-        "gem_group": gem_group(folded),
-        "defect_status": defect_status(folded),
+        "material": F.col(tmp)["material"],
+        "gold_purity": F.col(tmp)["gold_purity"],
+        "item_type": F.col(tmp)["item_type"],
+        "gem_group": F.col(tmp)["gem_group"],
+        "defect_status": F.col(tmp)["defect_status"],
         "price_band": price_band(F.col(valor)),
         "weight_band": weight_band(F.col(peso)),
     }).drop(tmp)

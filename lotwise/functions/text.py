@@ -54,6 +54,17 @@ _FOLD_SRC, _FOLD_DST, _FOLD_MANY = _build_fold_tables()
 WS_RUN = r"(?U)\s+"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    The optimizer inlines a projected column into every place that reads it,
+    including the inside of higher-order functions, where it would be
+    recomputed per array element.  Binding through ``transform(array(v), ...)``
+    keeps one evaluation however the plan is rewritten.
+    """
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+
+
 _FOLD_MANY_CLASS = "[" + "".join(c for c, _ in _FOLD_MANY) + "]"
 
 

@@ -10,7 +10,9 @@ in their original key order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,30 +54,37 @@ def _is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def _record_list(body: Column, v: Column) -> tuple[Column, Column]:
-    """(raw JSON texts, VARIANT values) of the record list of a listing body."""
-    as_map = F.from_json(body, T.MapType(T.StringType(), T.StringType()))
-    vmap = F.try_variant_get(v, "$", "map<string,variant>")
-    keyed = [F.when(F.try_variant_get(v, f"$.{k}", "array<variant>").isNotNull(), F.lit(k))
-             for k in LISTING_LIST_KEYS]
-    array_keys = F.map_keys(F.map_filter(vmap, lambda k, x: _is_array(x)))
-    key = F.coalesce(*keyed, F.array_min(array_keys))
-    texts = F.when(_is_array(v), F.from_json(body, T.ArrayType(T.StringType()))).otherwise(
-        F.from_json(F.element_at(as_map, key), T.ArrayType(T.StringType())))
-    values = F.when(_is_array(v), F.try_variant_get(v, "$", "array<variant>")).otherwise(
-        F.try_variant_get(F.element_at(vmap, key), "$", "array<variant>"))
-    return texts, values
+def _starts(text: Column, ch: str) -> Column:
+    """True when the text, after leading white space, starts with ``ch``."""
+    return text.rlike("^(?U)\\s*" + re.escape(ch))
 
 
 def listing_pages(listing_payloads: DataFrame) -> DataFrame:
-    """One row per readable page with its object records (raw JSON text) in order."""
-    df = listing_payloads.withColumn("_v", F.try_parse_json("body"))
-    texts, values = _record_list(F.col("body"), F.col("_v"))
-    df = df.where(F.col("_v").isNotNull()).withColumns({"_t": texts, "_vals": values})
-    records = F.filter(F.arrays_zip(F.col("_t").alias("t"), F.col("_vals").alias("v")),
-                       lambda e: _is_object(e["v"]))
-    return df.select("path", "page", "fetched_at",
-                     F.transform(records, lambda e: e["t"]).alias("records"))
+    """One row per readable page with its object records (raw JSON text) in order.
+
+    ``json_tuple`` reads the preferred list keys of an object body in one
+    pass; ``from_json`` with string elements keeps each record's own JSON text.
+    A body that is not valid JSON yields no row.
+    """
+    body = F.col("body")
+    tuple_cols = [f"_k{i}" for i in range(len(LISTING_LIST_KEYS))]
+    df = listing_payloads.select("path", "page", "fetched_at", "body",
+                                 F.json_tuple(body, *LISTING_LIST_KEYS).alias(*tuple_cols))
+    keys = F.json_object_keys(body)
+    preferred = F.coalesce(*[F.when(_starts(F.col(c), "["), F.col(c)) for c in tuple_cols])
+    # Rare fallback: the alphabetically first key that holds an array.
+    fallback_key = F.array_min(F.filter(keys, lambda k: _starts(
+        F.call_function("get_json_object", body, F.concat(F.lit("$."), k)), "[")))
+    fallback = F.call_function("get_json_object", body, F.concat(F.lit("$."), fallback_key))
+    list_text = F.coalesce(preferred, fallback)
+    from_object = F.coalesce(F.from_json(list_text, T.ArrayType(T.StringType())),
+                             F.array().cast("array<string>"))
+    records = (F.when(_starts(body, "["), F.from_json(body, T.ArrayType(T.StringType())))
+               .when(_starts(body, "{") & keys.isNotNull(), from_object))
+    return (df.select("path", "page", "fetched_at", records.alias("_t"))
+            .where(F.col("_t").isNotNull())
+            .select("path", "page", "fetched_at",
+                    F.filter("_t", lambda e: _starts(e, "{")).alias("records")))
 
 
 def unreadable_bodies(listing_payloads: DataFrame) -> DataFrame:
@@ -86,10 +95,18 @@ def unreadable_bodies(listing_payloads: DataFrame) -> DataFrame:
 
 def listing_items(listing_payloads: DataFrame) -> DataFrame:
     """One flat row per listed record, pages cut at the first short page of each path."""
-    pages = listing_pages(listing_payloads).withColumn("_n", F.size("records"))
-    cut = (pages.where(F.col("_n") < LISTING_PAGE_SIZE).groupBy("path")
-           .agg(F.min("page").alias("_last_page")))
-    kept = (pages.join(cut, "path", "left")
+    # Exact repeated payload rows are read once.  Both windows are clustered by
+    # path, so one shuffle serves them; a snapshot file has at most a few
+    # hundred pages.
+    copies = Window.partitionBy("path", "page", "_h", "body").orderBy("fetched_at")
+    payloads = (listing_payloads
+                .withColumn("_h", F.xxhash64("body"))
+                .withColumn("_copy", F.row_number().over(copies))
+                .where(F.col("_copy") == 1).drop("_copy", "_h"))
+    pages = listing_pages(payloads)
+    last = F.min(F.when(F.size("records") < LISTING_PAGE_SIZE, F.col("page"))).over(
+        Window.partitionBy("path"))
+    kept = (pages.withColumn("_last_page", last)
             .where(F.col("_last_page").isNull() | (F.col("page") <= F.col("_last_page"))))
     rec = kept.select("path", "page", "fetched_at",
                       F.posexplode("records").alias("position", "_rec"))
