@@ -1,6 +1,6 @@
 """Where built tables are written, and how.
 
-Tables go under one shared folder: the setting ``lotwise.output.dir`` when
+Tables go under one shared folder: the setting ``spark.lotwise.output.dir`` when
 given, else a ``lotwise`` folder inside the cluster's checkpoint directory
 (``spark.checkpoint.dir``).  Writing a table replaces its previous contents
 through Spark's overwrite mode, so a rerun after a failure rewrites the same
@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "lotwise.output.dir"
+OUTPUT_DIR_CONF = "spark.lotwise.output.dir"
 
 
 def output_dir(spark: SparkSession) -> str:

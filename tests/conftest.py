@@ -40,7 +40,7 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-         .config("lotwise.output.dir", os.path.join(scratch, "output"))
+         .config("spark.lotwise.output.dir", os.path.join(scratch, "output"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
