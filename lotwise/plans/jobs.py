@@ -558,3 +558,33 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pend = FL.pending_files(t.lot_file_map, P.auction_files_source(t.result_payloads), t.stored_files)
     return write_table(pend, "pending_files")
+
+
+MERGE_COLUMNS = ["auction_key", "lote", "pdf_path", "valor_minimo", "catalog_ts", "sold",
+                 "sale_status", "lance", "cpf_cnpj_mascarado"]
+MERGE_BATCHES = 3
+
+
+def historical_lots_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical lots kept up to date by merging the inputs in batches.
+
+    The raw tables are split into batches by a hash of each row and merged out
+    of order, one batch twice, into the stored table; the result equals a full
+    rebuild over all rows.
+    """
+    import hashlib
+    import os
+
+    from lotwise.plans.incremental import MERGE_INPUTS, HistoricalLotsStore
+    from lotwise.sources.sinks import output_dir
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    store = HistoricalLotsStore(spark, os.path.join(output_dir(spark), "merge", f"historical-{tag}"))
+    t = Tables(spark, data_dir)
+    split = {}
+    for name in MERGE_INPUTS:
+        df = getattr(t, name)
+        split[name] = df.withColumn("_b", F.pmod(F.xxhash64(*df.columns), F.lit(MERGE_BATCHES)))
+    for b in [2, 0, 1, 0]:
+        store.merge(f"b{b}", {n: df.where(F.col("_b") == b).drop("_b") for n, df in split.items()})
+    return store.table().select(*MERGE_COLUMNS)

@@ -26,7 +26,7 @@ from lotwise.functions.rules import FEATURE_COLUMNS, with_lot_features
 from lotwise.functions.text import norm_join_key
 from lotwise.operators import catalog as C
 from lotwise.sources import payloads as P
-from lotwise.sources.tables import Tables
+from lotwise.sources.tables import SCHEMAS, Tables
 
 AS_OF_DEFAULT = _dt.date(2026, 2, 15)
 DEFAULT_RATIO = 1.5
@@ -66,12 +66,33 @@ def listing_end(df=None):
     return find_date(first_non_empty(*[F.col(c) for c in END_ALIASES]))
 
 
+class FrameTables:
+    """Raw tables supplied as DataFrames; a missing one is an empty typed table."""
+
+    def __init__(self, spark: SparkSession, frames: dict):
+        self.spark = spark
+        self.frames = frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        df = self.frames.get(name)
+        if df is None:
+            df = self.spark.createDataFrame([], SCHEMAS[name])
+        return df
+
+
 class Warehouse:
     """Lazily built tables of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, tables=None):
         self.spark = spark
-        self.t = Tables(spark, data_dir)
+        self.t = tables if tables is not None else Tables(spark, data_dir)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Warehouse":
+        """A warehouse over given DataFrames; tables not given are empty."""
+        return cls(spark, tables=FrameTables(spark, frames))
 
     # --- shared inputs -------------------------------------------------------
     @cached_property
