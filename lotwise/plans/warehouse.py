@@ -237,20 +237,29 @@ class Warehouse:
         return with_lot_features(j).select(*CURRENT_COLUMNS)
 
     # --- opportunities -------------------------------------------------------
-    def expected_ratios(self, bids_table: DataFrame, dim: str, name: str) -> DataFrame:
-        """Exact median sale ratio per label; one row per label, so bounded in size."""
-        return (bids_table.groupBy(dim).agg(F.median("ratio").alias(name))
-                .where(F.col(dim).isNotNull()))
+    @staticmethod
+    def expected_ratio_table(bids_table: DataFrame) -> DataFrame:
+        """Exact median sale ratio per material, item type and purity label, in one pass.
+
+        One row per (dimension, label): bounded by the label sets, so safe to broadcast.
+        """
+        stacked = bids_table.select(F.inline(F.array(*[
+            F.struct(F.lit(dim).alias("dim"), F.col(dim).alias("label"), F.col("ratio").alias("ratio"))
+            for dim in ("material", "item_type", "gold_purity")])))
+        return stacked.groupBy("dim", "label").agg(F.median("ratio").alias("median_ratio"))
 
     def current_opportunities_from(self, current_lots: DataFrame, bids_table: DataFrame,
                                    as_of=AS_OF_DEFAULT) -> DataFrame:
         open_lots = current_lots.where(F.col("data_fim_norm") >= F.lit(as_of))
-        mat = self.expected_ratios(bids_table, "material", "expected_material_ratio")
-        typ = self.expected_ratios(bids_table, "item_type", "expected_type_ratio")
-        pur = self.expected_ratios(bids_table, "gold_purity", "expected_purity_ratio")
-        j = (open_lots.join(F.broadcast(mat), "material", "left")
-             .join(F.broadcast(typ), "item_type", "left")
-             .join(F.broadcast(pur), "gold_purity", "left"))
+        medians = self.expected_ratio_table(bids_table)
+
+        def dim_table(dim, name):
+            return F.broadcast(medians.where(F.col("dim") == dim)
+                               .select(F.col("label").alias(dim), F.col("median_ratio").alias(name)))
+
+        j = (open_lots.join(dim_table("material", "expected_material_ratio"), "material", "left")
+             .join(dim_table("item_type", "expected_type_ratio"), "item_type", "left")
+             .join(dim_table("gold_purity", "expected_purity_ratio"), "gold_purity", "left"))
         d = F.lit(DEFAULT_RATIO)
         j = j.withColumns({
             "expected_material_ratio": F.coalesce("expected_material_ratio", d),
