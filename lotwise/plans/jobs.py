@@ -199,6 +199,14 @@ def basic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return CR.with_pricing(cat).select("pdf_path", "position", "lote", "score_basico")
 
 
+# DuckDB statement of buyer_kind over the raw bid_rows table.
+BUYER_KIND_SQL = """
+SELECT DISTINCT cpf_cnpj_mascarado,
+       CASE WHEN contains(cpf_cnpj_mascarado, '/') THEN 'CNPJ' ELSE 'CPF' END AS buyer_kind
+FROM bid_rows WHERE cpf_cnpj_mascarado IS NOT NULL
+"""
+
+
 def buyer_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     b = (Tables(spark, data_dir).bid_rows.select("cpf_cnpj_mascarado")
          .where(F.col("cpf_cnpj_mascarado").isNotNull()).distinct())
@@ -520,6 +528,17 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- dimensions and the document store ------------------------------------------------
+# DuckDB statement of city_table (all states) over the raw cities table.
+CITY_TABLE_SQL = """
+SELECT codigo, nome, uf FROM (
+  SELECT codigo, trim(nome) AS nome,
+         CASE WHEN siglaUf IS NOT NULL AND trim(siglaUf) <> '' THEN siglaUf ELSE source_uf END AS uf,
+         row_number() OVER (PARTITION BY codigo
+                            ORDER BY siglaUf IS NULL, trim(nome)) AS rn
+  FROM cities) WHERE rn = 1
+"""
+
+
 def city_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return DM.city_table(Tables(spark, data_dir).cities)
 
@@ -544,6 +563,19 @@ def extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fmap
 
 
+# DuckDB statement of unique_files over the raw lot_file_map table.
+UNIQUE_FILES_SQL = """
+SELECT tipo, file_id, download_ok, path FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_id
+    ORDER BY CASE tipo WHEN 'edital' THEN 1 WHEN 'catalogo' THEN 2
+                       WHEN 'arquivo_publicado' THEN 9 ELSE 5 END,
+             CASE WHEN download_ok THEN 0 WHEN NOT download_ok THEN 1 ELSE 2 END,
+             path ASC NULLS LAST, tipo ASC NULLS LAST) AS rn
+  FROM lot_file_map WHERE file_id IS NOT NULL) WHERE rn = 1
+"""
+
+
 def unique_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.unique_files(Tables(spark, data_dir).lot_file_map)
 
