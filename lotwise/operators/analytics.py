@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import ratio
 from lotwise.functions.rules import PRICE_BANDS, WEIGHT_BANDS, band_order_of_label, premium_band
+from lotwise.operators.medians import with_medians
 
 BACKTEST_MARKUPS = [0.05, 0.10, 0.20, 0.50, 1.00]
 MIN_GROUP_BIDS = 5
@@ -24,6 +25,12 @@ def _sum_or_zero(col):
     return F.coalesce(F.sum(col), F.lit(0.0))
 
 
+def _agg(df: DataFrame, keys: list, aggs: list, medians: dict) -> DataFrame:
+    """Aggregates per ``keys`` plus exact medians computed without buffering whole groups."""
+    base = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return with_medians(base, df, keys, medians) if medians else base
+
+
 def buyer_summary(bids: DataFrame) -> DataFrame:
     per = bids.groupBy("cpf_cnpj_mascarado").agg(
         F.count("lote").alias("lotes"),
@@ -49,19 +56,18 @@ def _top_labels(bids: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def buyer_profiles(bids: DataFrame) -> DataFrame:
-    base = bids.groupBy("cpf_cnpj_mascarado").agg(
+    base = _agg(bids, ["cpf_cnpj_mascarado"], [
         F.count("lote").alias("lotes"),
         _sum_or_zero("lance").alias("lance_total"),
         _sum_or_zero("total").alias("total_com_tarifa"),
         F.avg("lance").alias("lance_medio"),
         F.avg("premium_vs_minimo").alias("premium_medio"),
         F.avg("ratio").alias("ratio_medio"),
-        F.median("total_por_g").alias("total_por_g_mediano"),
         F.left(F.array_join(F.array_sort(F.collect_set("uf")), ", "), F.lit(STATES_MAX_CHARS))
         .alias("estados"),
         F.min("auction_date").alias("primeira_data"),
         F.max("auction_date").alias("ultima_data"),
-    )
+    ], {"total_por_g_mediano": F.col("total_por_g")})
     for col, out in [("item_type", "tipos"), ("material", "materiais"), ("gold_purity", "teores")]:
         labels = _top_labels(bids, col, out).withColumnRenamed("cpf_cnpj_mascarado", "_k")
         base = (base.join(labels, base["cpf_cnpj_mascarado"].eqNullSafe(F.col("_k")), "left")
@@ -103,25 +109,22 @@ def _history_date():
 
 
 def market_summary(current: DataFrame, bids: DataFrame, history: DataFrame) -> DataFrame:
-    c = current.agg(
+    c = _agg(current, [], [
         F.count("*").alias("lots_in_vitrine"),
         _sum_or_zero("valor_minimo").alias("current_offer_value"),
-        F.median("minimo_por_g").alias("current_median_min_per_g"),
         F.count_distinct("uf").alias("active_states"),
         F.count_distinct("cidade").alias("active_cities"),
         (F.sum("peso_g") / 1000.0).alias("current_weight_kg"),
         F.min("data_inicio_norm").alias("min_current_date"),
         F.max("data_fim_norm").alias("max_current_date"),
-    )
-    b = bids.agg(
+    ], {"current_median_min_per_g": F.col("minimo_por_g")})
+    b = _agg(bids, [], [
         F.count("*").alias("winning_rows"),
         F.count_distinct("cpf_cnpj_mascarado").alias("buyer_count"),
         F.count_distinct("auction_key").alias("auction_count"),
         _sum_or_zero("lance").alias("lance_total"),
-        F.median("premium_vs_minimo").alias("median_premium"),
         F.avg("ratio").alias("avg_ratio"),
-        F.median("total_por_g").alias("median_total_per_g"),
-    )
+    ], {"median_premium": F.col("premium_vs_minimo"), "median_total_per_g": F.col("total_por_g")})
     h = history.agg(F.min(_history_date()).alias("min_history_date"),
                     F.max(_history_date()).alias("max_history_date"))
     return c.crossJoin(b).crossJoin(h).select(
@@ -135,14 +138,13 @@ def universe(current: DataFrame, bids: DataFrame, history: DataFrame) -> DataFra
     h = history.agg(F.count("*").alias("historical_catalog_lots"),
                     F.min(_history_date()).alias("min_history_date"),
                     F.max(_history_date()).alias("max_history_date"))
-    c = current.agg(
+    c = _agg(current, [], [
         F.count("*").alias("current_lots"),
         F.sum("valor_minimo").alias("current_offer_value"),
         (F.sum("peso_g") / 1000.0).alias("current_weight_kg"),
-        F.median("minimo_por_g").alias("current_median_min_per_g"),
         F.min("data_inicio_norm").alias("min_current_date"),
         F.max("data_fim_norm").alias("max_current_date"),
-    )
+    ], {"current_median_min_per_g": F.col("minimo_por_g")})
     b = bids.agg(
         F.count("*").alias("arrematacoes"),
         F.count_distinct("cpf_cnpj_mascarado").alias("compradores"),
@@ -159,9 +161,10 @@ def universe(current: DataFrame, bids: DataFrame, history: DataFrame) -> DataFra
 
 
 def premium_bands(bids: DataFrame) -> DataFrame:
-    return (bids.groupBy(premium_band(F.col("premium_vs_minimo")).alias("premium_band"))
-            .agg(F.count("*").alias("lots"), F.sum("lance").alias("lance_total"),
-                 F.median("total_por_g").alias("median_total_per_g")))
+    banded = bids.withColumn("premium_band", premium_band(F.col("premium_vs_minimo")))
+    return _agg(banded, ["premium_band"],
+                [F.count("*").alias("lots"), F.sum("lance").alias("lance_total")],
+                {"median_total_per_g": F.col("total_por_g")})
 
 
 def strategy_backtest(bids: DataFrame, markups=BACKTEST_MARKUPS) -> DataFrame:
@@ -180,11 +183,11 @@ def strategy_backtest(bids: DataFrame, markups=BACKTEST_MARKUPS) -> DataFrame:
 
 
 def premium_by(bids: DataFrame, dim: str, min_rows: int = MIN_GROUP_BIDS) -> DataFrame:
-    return (bids.groupBy(dim).agg(
-        F.count("*").alias("lots"), F.avg("ratio").alias("avg_ratio"),
-        F.median("ratio").alias("median_ratio"), F.avg("premium_vs_minimo").alias("avg_premium"),
-        F.median("total_por_g").alias("median_total_per_g"))
-        .where(F.col("lots") >= min_rows))
+    out = _agg(bids, [dim], [F.count("*").alias("lots"), F.avg("ratio").alias("avg_ratio"),
+                             F.avg("premium_vs_minimo").alias("avg_premium")],
+               {"median_ratio": F.col("ratio"), "median_total_per_g": F.col("total_por_g")})
+    return (out.where(F.col("lots") >= min_rows)
+            .select(dim, "lots", "avg_ratio", "median_ratio", "avg_premium", "median_total_per_g"))
 
 
 def approx_premium_by(bids: DataFrame, dim: str, min_rows: int = MIN_GROUP_BIDS,
@@ -212,8 +215,8 @@ def approx_market_medians(current: DataFrame, bids: DataFrame, accuracy: int = 1
 
 def _sweet_spot(history: DataFrame, bids: DataFrame, band: str, bands) -> DataFrame:
     h = history.groupBy(band).agg(F.count("*").alias("catalog_lots"))
-    b = bids.groupBy(band).agg(F.count("*").alias("sold_lots"), F.avg("ratio").alias("avg_ratio"),
-                               F.median("total_por_g").alias("median_total_per_g"))
+    b = _agg(bids, [band], [F.count("*").alias("sold_lots"), F.avg("ratio").alias("avg_ratio")],
+             {"median_total_per_g": F.col("total_por_g")})
     j = h.join(b, h[band].eqNullSafe(b[band]), "left").select(
         h[band].alias(band), "catalog_lots", "sold_lots", "avg_ratio", "median_total_per_g")
     sold = F.coalesce(F.col("sold_lots"), F.lit(0)).cast("long")
@@ -233,29 +236,32 @@ def weight_sweet_spot(history: DataFrame, bids: DataFrame) -> DataFrame:
 
 def gem_value(bids: DataFrame) -> DataFrame:
     bucket = F.when(F.col("gem_group") == "sem gemas", "sem gemas").otherwise("com gemas")
-    return bids.groupBy(bucket.alias("gem_bucket")).agg(
-        F.count("*").alias("lots"),
-        F.median(ratio(F.col("valor_minimo"), F.col("peso_g"))).alias("median_min_per_g"),
-        F.median("total_por_g").alias("median_total_per_g"),
-        F.avg("ratio").alias("avg_ratio"))
+    rows = bids.withColumn("gem_bucket", bucket)
+    out = _agg(rows, ["gem_bucket"], [F.count("*").alias("lots"), F.avg("ratio").alias("avg_ratio")],
+               {"median_min_per_g": ratio(F.col("valor_minimo"), F.col("peso_g")),
+                "median_total_per_g": F.col("total_por_g")})
+    return out.select("gem_bucket", "lots", "median_min_per_g", "median_total_per_g", "avg_ratio")
 
 
 def geography(bids: DataFrame) -> DataFrame:
     pair = F.when(F.col("auction_key").isNotNull() & F.col("lote").isNotNull(),
                   F.struct("auction_key", "lote"))
-    return bids.groupBy(F.coalesce(F.col("uf"), F.lit("NA")).alias("uf")).agg(
+    rows = bids.withColumn("uf", F.coalesce(F.col("uf"), F.lit("NA")))
+    out = _agg(rows, ["uf"], [
         F.count_distinct(pair).alias("lots"),
         F.sum("lance").alias("lance_total"),
-        F.median("total_por_g").alias("median_total_per_g"),
         F.avg("ratio").alias("avg_ratio"),
-        F.count_distinct("cpf_cnpj_mascarado").alias("buyers"))
+        F.count_distinct("cpf_cnpj_mascarado").alias("buyers")],
+        {"median_total_per_g": F.col("total_por_g")})
+    return out.select("uf", "lots", "lance_total", "median_total_per_g", "avg_ratio", "buyers")
 
 
 def current_value_by(current: DataFrame, dim: str) -> DataFrame:
-    return current.groupBy(dim).agg(
+    out = _agg(current, [dim], [
         F.count("*").alias("lots"), F.sum("valor_minimo").alias("offer_value"),
-        F.median("minimo_por_g").alias("median_min_per_g"),
-        (F.sum("peso_g") / 1000.0).alias("weight_kg"))
+        (F.sum("peso_g") / 1000.0).alias("weight_kg")],
+        {"median_min_per_g": F.col("minimo_por_g")})
+    return out.select(dim, "lots", "offer_value", "median_min_per_g", "weight_kg")
 
 
 def history_coverage(history: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from lotwise.functions.pricing import clean_gold_flag, opportunity_score
 from lotwise.functions.rules import FEATURE_COLUMNS, with_lot_features
 from lotwise.functions.text import norm_join_key
 from lotwise.operators import catalog as C
+from lotwise.operators.medians import grouped_medians
 from lotwise.sources import payloads as P
 from lotwise.sources.tables import SCHEMAS, Tables
 
@@ -246,7 +247,7 @@ class Warehouse:
         stacked = bids_table.select(F.inline(F.array(*[
             F.struct(F.lit(dim).alias("dim"), F.col(dim).alias("label"), F.col("ratio").alias("ratio"))
             for dim in ("material", "item_type", "gold_purity")])))
-        return stacked.groupBy("dim", "label").agg(F.median("ratio").alias("median_ratio"))
+        return grouped_medians(stacked, ["dim", "label"], {"median_ratio": F.col("ratio")})
 
     def current_opportunities_from(self, current_lots: DataFrame, bids_table: DataFrame,
                                    as_of=AS_OF_DEFAULT) -> DataFrame:
