@@ -27,6 +27,7 @@ from lotwise.functions.text import norm_join_key
 from lotwise.operators import catalog as C
 from lotwise.operators.medians import grouped_medians
 from lotwise.sources import payloads as P
+from lotwise.sources.sinks import pin
 from lotwise.sources.tables import SCHEMAS, Tables
 
 AS_OF_DEFAULT = _dt.date(2026, 2, 15)
@@ -110,7 +111,7 @@ class Warehouse:
 
     @cached_property
     def result_files(self) -> DataFrame:
-        return C.result_file_map(self.t.download_log, self.auction_files)
+        return pin(C.result_file_map(self.t.download_log, self.auction_files))
 
     @cached_property
     def auction_keys(self) -> DataFrame:
@@ -118,7 +119,7 @@ class Warehouse:
 
     @cached_property
     def file_keys(self) -> DataFrame:
-        return C.file_keys(self.decoded, self.auction_keys)
+        return pin(C.file_keys(self.decoded, self.auction_keys))
 
     @cached_property
     def latest_catalog(self) -> DataFrame:
@@ -149,7 +150,7 @@ class Warehouse:
             "lance_por_g": ratio(F.col("lance"), F.col("peso_g")),
             "total_por_g": ratio(F.col("total"), F.col("peso_g")),
         })
-        return with_lot_features(j).select(*BIDS_COLUMNS)
+        return pin(with_lot_features(j).select(*BIDS_COLUMNS))
 
     @cached_property
     def auctions_with_results(self) -> DataFrame:
@@ -193,7 +194,7 @@ class Warehouse:
 
     @cached_property
     def historical_lots(self) -> DataFrame:
-        return self.historical_lots_from(self.bids_table)
+        return pin(self.historical_lots_from(self.bids_table))
 
     # --- current lots --------------------------------------------------------
     @cached_property
@@ -235,7 +236,7 @@ class Warehouse:
             F.coalesce("l.l_fim", find_date(F.col("m.data_fim"))).alias("data_fim_norm"),
             ratio(F.col("valor_minimo"), F.col("peso_g")).alias("minimo_por_g"),
         )
-        return with_lot_features(j).select(*CURRENT_COLUMNS)
+        return pin(with_lot_features(j).select(*CURRENT_COLUMNS))
 
     # --- opportunities -------------------------------------------------------
     @staticmethod

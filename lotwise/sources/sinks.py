@@ -66,3 +66,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and read it from there.
+
+    Used for frames that several later plans read (the bids, current and
+    historical lot tables): it cuts their lineage, so consumers and task
+    retries after a lost executor read stored files instead of rebuilding
+    them from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
