@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotwise.functions.text import upper
 from lotwise.functions.numbers import ratio
 from lotwise.functions.rules import HIGH_PURITY, SCORED_FINENESS
 
@@ -87,7 +88,7 @@ def opportunity_score(minimo_por_g: Column, gold_purity: Column, gem_group: Colu
 
 def clean_gold_flag(descricao: Column) -> Column:
     """1 when the text names gold and is neither a watch nor base metal, else 0."""
-    u = F.upper(F.coalesce(descricao, F.lit("")))
+    u = upper(F.coalesce(descricao, F.lit("")))
     bad = (u.contains("RELÓGIO") | u.contains("RELOGIO") | u.contains("METAL NÃO NOBRE")
            | u.contains("METAL NAO NOBRE"))
     return F.when(u.contains("OURO") & ~bad, 1).otherwise(0).cast("int")

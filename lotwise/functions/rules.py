@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.functions.text import contains_any, fold_upper, let
+from lotwise.functions.text import contains_any, fold_upper, upper
 
 # --- keyword flags, read on the upper-cased text with accents kept -----------
 # Flag name -> substrings that set it.
@@ -130,7 +130,7 @@ SCORED_FINENESS = [0.9999, 0.999, 0.986, 0.917, 0.900]
 
 def upper_text(descricao: Column) -> Column:
     """Upper-cased text with accents and white space kept; null is ''."""
-    return F.upper(F.coalesce(descricao, F.lit("")))
+    return upper(F.coalesce(descricao, F.lit("")))
 
 
 def keyword_flags(upper: Column) -> dict:
@@ -153,76 +153,51 @@ def fineness(upper: Column) -> Column:
     return expr.otherwise(F.lit(None).cast("double"))
 
 
-def _first_label(folded: Column, table, default: str) -> Column:
-    """Label of the first (substring, label) pair found in the text, else ``default``.
-
-    The text is referenced once, inside one higher-order function, so the
-    optimizer never copies the folding expression per keyword.
-    """
-    pairs = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(lbl).alias("l")) for w, lbl in table])
-    hit = F.filter(pairs, lambda e: folded.contains(e["w"]))
-    return F.coalesce(F.try_element_at(hit, F.lit(1))["l"], F.lit(default))
+def _word(pattern: str) -> str:
+    return r"(?<![A-Za-z0-9_])(?:" + pattern + r")(?![A-Za-z0-9_])"
 
 
-def _labels_found(folded: Column, table) -> Column:
-    """Labels, in table order, of which any substring occurs in the text."""
-    entries = F.array(*[F.struct(F.lit(lbl).alias("l"), F.array(*[F.lit(w) for w in words]).alias("ws"))
-                        for lbl, words in table])
-    hits = F.filter(entries, lambda e: F.exists(e["ws"], lambda w: folded.contains(w)))
-    return F.transform(hits, lambda e: e["l"])
+def _first_label(folded: Column, table, default: str) -> Column:
+    """Label of the first (substring, label) pair found in the text, else ``default``."""
+    expr = None
+    for word, label in table:
+        cond = folded.contains(word)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr.otherwise(default)
 
 
-def material(folded: Column) -> Column:
-    return let(folded, lambda f: _first_label(f, MATERIALS, "outro"))
+def _labels_joined(folded: Column, table) -> Column:
+    """Labels, in table order, of which any substring occurs, joined by ', '."""
+    return F.concat_ws(", ", *[F.when(contains_any(folded, words), F.lit(label))
+                               for label, words in table])
 
 
-# One token per purity mark; '999' also stands for the '999,x/1000' form.
-_PURITY_TOKENS = [t for _, pats in PURITY_LABELS for t in pats if "/" not in t]
-_PURITY_TOKEN_RE = (r"(?<![A-Za-z0-9_])(999[,.]?[0-9]*/1000|" + "|".join(_PURITY_TOKENS)
-                    + r")(?![A-Za-z0-9_])")
+def material(folded: Column) -> Column:
+    return _first_label(folded, MATERIALS, "outro")
 
 
 def gold_purity(folded: Column) -> Column:
-    return let(folded, _gold_purity)
-
-
-def _gold_purity(f: Column) -> Column:
-    tokens = F.transform(F.regexp_extract_all(f, F.lit(_PURITY_TOKEN_RE), 1),
-                         lambda t: F.when(t.contains("/"), F.lit("999")).otherwise(t))
-    return let(tokens, lambda tk: _purity_from_tokens(f, tk))
-
-
-def _purity_from_tokens(f: Column, tokens: Column) -> Column:
-    rank = F.create_map(*[x for i, (_, pats) in enumerate(PURITY_LABELS, start=1)
-                          for p in pats if "/" not in p for x in (F.lit(p), F.lit(i))])
-    labels = F.array(*[F.lit(lbl) for lbl, _ in PURITY_LABELS])
-    best = F.array_min(F.transform(tokens, lambda t: F.try_element_at(rank, t)))
-    karat = F.exists(tokens, lambda t: t.isin(*KARAT_WORDS))
-    has_gold = f.contains("OURO") | karat
-    return (F.when(~has_gold, "sem ouro")
-            .when(best.isNotNull(), F.try_element_at(labels, best))
-            .when(f.contains("OURO BAIXO"), "ouro baixo sem teor")
+    has_gold = folded.contains("OURO") | folded.rlike(_word("|".join(KARAT_WORDS)))
+    expr = F.when(~has_gold, "sem ouro")
+    for label, patterns in PURITY_LABELS:
+        expr = expr.when(folded.rlike(_word("|".join(patterns))), label)
+    return (expr.when(folded.contains("OURO BAIXO"), "ouro baixo sem teor")
             .otherwise("ouro sem teor"))
 
 
 def item_type(folded: Column) -> Column:
-    def rule(f):
-        found = F.slice(_labels_found(f, ITEM_TYPES), 1, MAX_ITEM_TYPES)
-        return F.when(F.size(found) > 0, F.array_join(found, ", ")).otherwise("outro")
-    return let(folded, rule)
+    joined = _labels_joined(folded, ITEM_TYPES)
+    # Labels hold no ', ', so the first three are everything before the third separator.
+    return F.when(joined != "", F.substring_index(joined, ", ", MAX_ITEM_TYPES)).otherwise("outro")
 
 
 def gem_group(folded: Column) -> Column:
-    def rule(f):
-        joined = F.array_join(_labels_found(f, GEMS), ", ")
-        return F.when(joined != "", joined).otherwise(NO_GEMS)
-    return let(folded, rule)
+    joined = _labels_joined(folded, GEMS)
+    return F.when(joined != "", joined).otherwise(NO_GEMS)
 
 
 def defect_status(folded: Column) -> Column:
-    words = F.array(*[F.lit(w) for w in DEFECT_WORDS])
-    return let(folded, lambda f: F.when(F.exists(words, lambda w: f.contains(w)), "com defeito")
-               .otherwise("sem defeito"))
+    return F.when(contains_any(folded, DEFECT_WORDS), "com defeito").otherwise("sem defeito")
 
 
 def _band(value: Column, bands, missing: str, inclusive: bool) -> Column:
@@ -297,20 +272,16 @@ FEATURE_COLUMNS = ["material", "gold_purity", "item_type", "gem_group", "defect_
 
 
 def with_lot_features(df, descricao="descricao", valor="valor_minimo", peso="peso_g"):
-    """Add the seven features; the description is folded once per row."""
-    def text_features(f):
-        return F.struct(material(f).alias("material"), gold_purity(f).alias("gold_purity"),
-                        item_type(f).alias("item_type"), gem_group(f).alias("gem_group"),
-                        defect_status(f).alias("defect_status"))
-
-    tmp = "__features"
-    df = df.withColumn(tmp, let(fold_upper(F.col(descricao)), text_features))
+    """Add the seven features; the description is folded once, in its own projection."""
+    tmp = "__folded"
+    df = df.withColumn(tmp, fold_upper(F.col(descricao)))
+    f = F.col(tmp)
     return df.withColumns({
-        "material": F.col(tmp)["material"],
-        "gold_purity": F.col(tmp)["gold_purity"],
-        "item_type": F.col(tmp)["item_type"],
-        "gem_group": F.col(tmp)["gem_group"],
-        "defect_status": F.col(tmp)["defect_status"],
+        "material": material(f),
+        "gold_purity": gold_purity(f),
+        "item_type": item_type(f),
+        "gem_group": gem_group(f),
+        "defect_status": defect_status(f),
         "price_band": price_band(F.col(valor)),
         "weight_band": weight_band(F.col(peso)),
     }).drop(tmp)

@@ -54,18 +54,43 @@ _FOLD_SRC, _FOLD_DST, _FOLD_MANY = _build_fold_tables()
 WS_RUN = r"(?U)\s+"
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+_FOLD_MANY_CHARS = "".join(c for c, _ in _FOLD_MANY)
 
-    The optimizer inlines a projected column into every place that reads it,
-    including the inside of higher-order functions, where it would be
-    recomputed per array element.  Binding through ``transform(array(v), ...)``
-    keeps one evaluation however the plan is rewritten.
-    """
-    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+
+def _build_upper_table(limit: int = 0x0250):
+    """Lower-to-upper pairs of the Latin ranges where upper case is one character."""
+    src, dst, multi = [], [], []
+    for cp in range(limit):
+        ch = chr(cp)
+        up = ch.upper()
+        if up == ch:
+            continue
+        if len(up) == 1:
+            src.append(ch)
+            dst.append(up)
+        else:
+            multi.append(ch)
+    return "".join(src), "".join(dst), "".join(multi)
+
+
+_UPPER_SRC, _UPPER_DST, _UPPER_MULTI = _build_upper_table()
+_BEYOND_LATIN = "[^\\x00-\\u024F]"
 
 
-_FOLD_MANY_CLASS = "[" + "".join(c for c, _ in _FOLD_MANY) + "]"
+def has_any_char(col: Column, chars: str) -> Column:
+    """True when the text holds any of ``chars`` (a translate-and-compare test)."""
+    return F.length(F.translate(col, chars, "")) != F.length(col)
+
+
+def upper(col: Column) -> Column:
+    """Upper case, as ``upper``, through a translate table on Latin text.
+
+    Spark's ``upper`` goes through ICU for non-ASCII text, which is several
+    times slower than the table; text beyond the Latin ranges, or with a
+    letter whose upper case is several characters, still uses ``upper``.
+    """
+    special = col.rlike(_BEYOND_LATIN) | has_any_char(col, _UPPER_MULTI)
+    return F.when(special, F.upper(col)).otherwise(F.translate(col, _UPPER_SRC, _UPPER_DST))
 
 
 def strip_accents(col: Column) -> Column:
@@ -75,14 +100,14 @@ def strip_accents(col: Column) -> Column:
     many = F.create_map(*[F.lit(x) for pair in _FOLD_MANY for x in pair])
     expanded = F.array_join(F.transform(F.split(col, ""),
                                         lambda ch: F.coalesce(F.try_element_at(many, ch), ch)), "")
-    c = F.when(col.rlike(_FOLD_MANY_CLASS), expanded).otherwise(col)
+    c = F.when(has_any_char(col, _FOLD_MANY_CHARS), expanded).otherwise(col)
     c = F.translate(c, _FOLD_SRC, _FOLD_DST)
     return F.regexp_replace(c, r"\p{M}+", "")
 
 
 def fold_upper(col: Column) -> Column:
     """Form read by the feature rules: accents folded and upper case; null is ''."""
-    return F.upper(strip_accents(F.coalesce(col, F.lit(""))))
+    return upper(strip_accents(F.coalesce(col, F.lit(""))))
 
 
 def collapse_ws(col: Column) -> Column:

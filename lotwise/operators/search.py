@@ -14,6 +14,7 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.functions.text import upper
 from lotwise.operators.ranking import global_rank, top_k
 
 SCREEN_FIELDS = ["descricao", "deContrato", "deLocalEndereco", "noCentralizadora"]
@@ -31,7 +32,7 @@ def _all(conds):
 
 def _term_in_fields(term: str, fields: Sequence[str]) -> Column:
     t = term.upper()
-    return _any(F.upper(F.coalesce(F.col(f), F.lit(""))).contains(F.lit(t)) for f in fields)
+    return _any(upper(F.coalesce(F.col(f), F.lit(""))).contains(F.lit(t)) for f in fields)
 
 
 def text_screen(df: DataFrame, include: Sequence[str] = (), mode: str = "any",
@@ -72,7 +73,7 @@ def attribute_screen(df: DataFrame, s: AttributeScreen) -> DataFrame:
     conds = []
 
     def terms_in(col, terms):
-        u = F.upper(F.col(col))
+        u = upper(F.col(col))
         return _any(u.contains(F.lit(t.upper())) for t in terms)
 
     if s.uf:
@@ -183,7 +184,7 @@ def search_current(opps: DataFrame, s: CurrentSearch = CurrentSearch()) -> DataF
         conds.append(F.col("data_inicio_norm") >= F.lit(s.start))
     if s.end is not None:
         conds.append(F.col("data_fim_norm") <= F.lit(s.end))
-    desc_u = F.upper(F.coalesce(F.col("descricao"), F.lit("")))
+    desc_u = upper(F.coalesce(F.col("descricao"), F.lit("")))
     if s.include and s.include.strip():
         conds.append(desc_u.contains(F.lit(s.include.strip().upper())))
     for term in [t.strip() for t in s.exclude.split(",") if t.strip()]:
@@ -251,7 +252,7 @@ def search_history(history: DataFrame, s: HistorySearch = HistorySearch()) -> Da
     if s.max_value > 0:
         conds.append(passes("valor_minimo", F.col("valor_minimo") <= s.max_value))
     if s.text:
-        conds.append(F.upper(F.coalesce(F.col("descricao"), F.lit(""))).contains(F.lit(s.text.upper())))
+        conds.append(upper(F.coalesce(F.col("descricao"), F.lit(""))).contains(F.lit(s.text.upper())))
     orders = {
         "price": [F.col("valor_minimo").desc_nulls_last()],
         "premium": [F.col("premium_vs_minimo").asc_nulls_last()],

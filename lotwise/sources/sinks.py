@@ -10,6 +10,7 @@ table; reading it back cuts the lineage for the plans built on top of it.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,12 +70,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and read it from there.
+    """Compute ``df`` once into a new Parquet folder under the checkpoint folder and read it.
 
-    Used for frames that several later plans read (the bids, current and
-    historical lot tables): it cuts their lineage, so consumers and task
-    retries after a lost executor read stored files instead of rebuilding
-    them from the raw tables.
+    Used for frames that several later plans read (file keys, the bids,
+    current and historical lot tables): it cuts their lineage, so consumers
+    and task retries after a lost executor read stored columnar files instead
+    of rebuilding them from the raw tables.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark)
+    path = os.path.join(base, "pinned", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
