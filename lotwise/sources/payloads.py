@@ -108,10 +108,12 @@ def listing_items(listing_payloads: DataFrame) -> DataFrame:
         Window.partitionBy("path"))
     kept = (pages.withColumn("_last_page", last)
             .where(F.col("_last_page").isNull() | (F.col("page") <= F.col("_last_page"))))
-    rec = kept.select("path", "page", "fetched_at",
-                      F.posexplode("records").alias("position", "_rec"))
+    rec = (kept.select("path", "page", "fetched_at",
+                       F.posexplode("records").alias("position", "_rec"))
+           # One parse per record, in its own projection, read by every field below.
+           .withColumn("_parsed", F.from_json("_rec", LISTING_RECORD_SCHEMA)))
     name = _base_name(F.col("path"))
-    parsed = F.from_json("_rec", LISTING_RECORD_SCHEMA)
+    parsed = F.col("_parsed")
     return rec.select(
         "path", "page", "position", "fetched_at",
         F.nullif(F.regexp_extract(name, _LISTING_NAME, 1), F.lit("")).alias("source_uf"),
