@@ -39,8 +39,7 @@ def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_catalog_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots cut from catalog text: lot, contract, reserve, weight and description."""
-    t = Tables(spark, data_dir)
-    return D.extract_catalog_lots(D.assemble_documents(t.doc_pages))
+    return D.extract_catalog_lots(Tables(spark, data_dir).doc_pages)
 
 
 def extract_bid_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +61,8 @@ def document_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-document extraction report; writes the extracted lots with file id and type."""
     pages = Tables(spark, data_dir).doc_pages
-    assembled = D.assemble_documents(pages)
-    lots = D.extract_catalog_lots(assembled)
-    report = D.catalog_batch(pages, assembled, lots)
+    lots = D.extract_catalog_lots(pages)
+    report = D.catalog_batch(pages, lots)
     tagged = lots.join(report.select(F.col("path").alias("source_file"), "file_id", "detected_type"),
                        "source_file", "left").withColumn("path", F.col("source_file"))
     write_table(tagged, "catalog_batch_lots")
@@ -74,10 +72,9 @@ def catalog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots and bids per document; raises when either side is empty overall."""
     pages = Tables(spark, data_dir).doc_pages
-    assembled = D.assemble_documents(pages)
-    lots = D.extract_catalog_lots(assembled)
+    lots = D.extract_catalog_lots(pages)
     bids = D.extract_bid_results(pages)
-    summary = D.parse_summary(pages, assembled, lots, bids)
+    summary = D.parse_summary(pages, lots, bids)
     totals = summary.agg(F.sum("catalog_rows").alias("c"), F.sum("bid_rows").alias("b")).first()
     if not totals["c"] or not totals["b"]:
         raise ValueError(f"extraction produced {totals['c'] or 0} lots and {totals['b'] or 0} bids")
@@ -87,7 +84,7 @@ def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced, scored and ranked catalog lots; writes the summary and one table per segment."""
     t = Tables(spark, data_dir)
-    lots = D.extract_catalog_lots(D.assemble_documents(t.doc_pages))
+    lots = D.extract_catalog_lots(t.doc_pages)
     analyzed = write_table(CR.analyze_catalog(lots), "analyze_catalog/all_ranked")
     tables = {"summary": CR.analyze_catalog_summary(analyzed)}
     for seg in CR.SEGMENTS:
@@ -98,17 +95,16 @@ def analyze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    lots = D.extract_catalog_lots(D.assemble_documents(t.doc_pages))
+    lots = D.extract_catalog_lots(t.doc_pages)
     return RC.catalog_with_results(lots, D.extract_bid_results(t.doc_pages))
 
 
 def analyze_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bids keyed to the newest catalog version; writes lots, bids, summaries and buyers."""
     pages = Tables(spark, data_dir).doc_pages
-    assembled = D.assemble_documents(pages)
-    lots = write_table(D.extract_catalog_lots(assembled), "analyze_results/lots")
+    lots = write_table(D.extract_catalog_lots(pages), "analyze_results/lots")
     bids = write_table(D.extract_bid_results(pages), "analyze_results/bids")
-    write_table(D.parse_summary(pages, assembled, lots, bids), "analyze_results/parse_summary")
+    write_table(D.parse_summary(pages, lots, bids), "analyze_results/parse_summary")
     merged = write_table(RC.analyze_results(lots, bids), "analyze_results/merged")
     write_table(A.buyer_summary(merged), "analyze_results/buyers")
     return merged
@@ -510,7 +506,7 @@ def search_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pages = t.doc_pages
-    lots = D.extract_catalog_lots(D.assemble_documents(pages))
+    lots = D.extract_catalog_lots(pages)
     bids = D.extract_bid_results(pages)
     merged = RC.analyze_results(lots, bids)
     files = P.auction_files_source(t.result_payloads)
