@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import ratio
 from lotwise.functions.rules import PRICE_BANDS, WEIGHT_BANDS, band_order_of_label, premium_band
 from lotwise.operators.medians import with_medians
+from lotwise.operators.ranking import global_rank, top_k
 
 BACKTEST_MARKUPS = [0.05, 0.10, 0.20, 0.50, 1.00]
 MIN_GROUP_BIDS = 5
@@ -82,15 +83,13 @@ def buyer_profiles(bids: DataFrame) -> DataFrame:
 
 
 def buyer_concentration(profiles: DataFrame) -> DataFrame:
-    """Buyers by money bid with the running share (one row per buyer, after aggregation)."""
+    """Buyers by money bid with the running share, ranked without a single-task window."""
     order = [F.col("lance_total").desc(), F.col("lotes").desc(),
              F.col("cpf_cnpj_mascarado").asc_nulls_last()]
-    w = Window.orderBy(*order)
-    return profiles.select(
-        "cpf_cnpj_mascarado", F.row_number().over(w).cast("long").alias("rank"), "lotes",
-        "lance_total", "share",
-        F.sum("share").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("cumulative_share"))
+    ranked = global_rank(profiles.select("cpf_cnpj_mascarado", "lotes", "lance_total", "share"),
+                         order, "rank", running_sum="share", running_col="cumulative_share")
+    return ranked.select("cpf_cnpj_mascarado", "rank", "lotes", "lance_total", "share",
+                         "cumulative_share")
 
 
 def top_buyer_share(concentration: DataFrame) -> DataFrame:
@@ -331,11 +330,10 @@ def leaderboards(by_material: DataFrame, by_type: DataFrame, geo: DataFrame,
     ]
     out = None
     for board, df, label, value in boards:
-        w = Window.orderBy(F.col("value").desc_nulls_last(), F.col("label").asc_nulls_last())
-        part = (df.select(F.col(label).cast("string").alias("label"),
-                          F.col(value).cast("double").alias("value"))
-                .withColumn("rank", F.row_number().over(w).cast("int"))
-                .where(F.col("rank") <= LEADERBOARD_SIZES[board])
-                .select(F.lit(board).alias("board"), "rank", "label", "value"))
+        part = top_k(df.select(F.col(label).cast("string").alias("label"),
+                               F.col(value).cast("double").alias("value")),
+                     [F.col("value").desc_nulls_last(), F.col("label").asc_nulls_last()],
+                     LEADERBOARD_SIZES[board])
+        part = part.select(F.lit(board).alias("board"), "rank", "label", "value")
         out = part if out is None else out.unionByName(part)
     return out

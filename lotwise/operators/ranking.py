@@ -15,21 +15,38 @@ from pyspark.sql import functions as F
 from lotwise.sources.sinks import ensure_checkpoint_dir
 
 
-def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank") -> DataFrame:
-    """``df`` with a 1-based ``rank_col`` following ``order_cols`` (which must be total)."""
+def global_rank(df: DataFrame, order_cols: list, rank_col: str = "rank",
+                running_sum: str | None = None, running_col: str = "running_sum") -> DataFrame:
+    """``df`` with a 1-based ``rank_col`` following ``order_cols`` (which must be total).
+
+    With ``running_sum``, also the sum of that column over this row and all
+    rows before it: each range partition sums its own rows in order (one
+    balanced task per partition) and adds the totals of the partitions before it.
+    """
     ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    sizes = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    part_aggs = [F.count("*").alias("_n")]
+    if running_sum:
+        part_aggs.append(F.coalesce(F.sum(running_sum), F.lit(0.0)).alias("_s"))
+    sizes = tagged.groupBy("_pid").agg(*part_aggs)
     # One row per partition: a bounded table, safe to order in one task and broadcast.
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
-                           .alias("_off"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offset_cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")]
+    if running_sum:
+        offset_cols.append(F.sum("_s").over(before).alias("_soff"))
+    offsets = sizes.select("_pid", *offset_cols)
     pos = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_col, F.col("_off") + pos + 1)
-            .drop("_pid", "_mid", "_off"))
+    out = (tagged.join(F.broadcast(offsets), "_pid")
+           .withColumn(rank_col, F.col("_off") + pos + 1))
+    if running_sum:
+        within = (Window.partitionBy("_pid").orderBy("_mid")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = out.withColumn(running_col, F.sum(running_sum).over(within)
+                             + F.coalesce(F.col("_soff"), F.lit(0.0))).drop("_soff")
+    return out.drop("_pid", "_mid", "_off")
 
 
 def top_k(df: DataFrame, order_cols: list, k: int, rank_col: str = "rank") -> DataFrame:

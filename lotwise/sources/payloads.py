@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lotwise.functions.dates import find_date, first_non_empty
 from lotwise.functions.ids import FILE_ID_RE
+from lotwise.sources.sinks import pin
 
 # Fields of one listing record, all kept as text.
 LISTING_FIELDS = [
@@ -95,18 +96,14 @@ def unreadable_bodies(listing_payloads: DataFrame) -> DataFrame:
 
 def listing_items(listing_payloads: DataFrame) -> DataFrame:
     """One flat row per listed record, pages cut at the first short page of each path."""
-    # Exact repeated payload rows are read once.  Both windows are clustered by
-    # path, so one shuffle serves them; a snapshot file has at most a few
-    # hundred pages.
-    copies = Window.partitionBy("path", "page", "_h", "body").orderBy("fetched_at")
-    payloads = (listing_payloads
-                .withColumn("_h", F.xxhash64("body"))
-                .withColumn("_copy", F.row_number().over(copies))
-                .where(F.col("_copy") == 1).drop("_copy", "_h"))
-    pages = listing_pages(payloads)
-    last = F.min(F.when(F.size("records") < LISTING_PAGE_SIZE, F.col("page"))).over(
-        Window.partitionBy("path"))
-    kept = (pages.withColumn("_last_page", last)
+    # Exact repeated payload rows are read once (a hash aggregation spread by the
+    # whole row, so a large snapshot file does not land in one task).
+    payloads = listing_payloads.dropDuplicates(["path", "page", "fetched_at", "body"])
+    # Parsed pages are pinned: both the page cut and the records read them.
+    pages = pin(listing_pages(payloads).withColumn("_n", F.size("records")))
+    last = (pages.where(F.col("_n") < LISTING_PAGE_SIZE).groupBy("path")
+            .agg(F.min("page").alias("_last_page")))
+    kept = (pages.join(last, "path", "left")
             .where(F.col("_last_page").isNull() | (F.col("page") <= F.col("_last_page"))))
     rec = (kept.select("path", "page", "fetched_at",
                        F.posexplode("records").alias("position", "_rec"))
