@@ -160,8 +160,7 @@ class Warehouse:
     def historical_lots_from(self, bids_table: DataFrame) -> DataFrame:
         hist = self.catalog.where(F.col("catalog_set") == "historico")
         keyed = (C.latest_catalog_version(hist, self.file_keys)
-                 .join(self.catalog.select("pdf_path", "position", "file_id").distinct(),
-                       ["pdf_path", "position"], "left"))
+                 .withColumn("file_id", file_id(F.col("pdf_path"))))
         fk = self.file_keys.select("file_id", "auction_key", "file_ts", "auction_date")
         loose = (hist.join(fk, "file_id", "left")
                  .where(F.col("auction_key").isNull() | F.col("lote").isNull())
