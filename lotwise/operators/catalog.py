@@ -104,10 +104,15 @@ def metadata_auction_key(codigo_centralizadora, co_leilao, dt_inicio):
 
 
 def auction_keys(decoded: DataFrame, file_map: DataFrame) -> DataFrame:
-    """Auction key and date of every file id: metadata first, else the file id prefix."""
+    """Auction key and date of every file id: metadata first, else the file id prefix.
+
+    Also carries the file's publication timestamp (``file_ts``), which the
+    newest-version rules read.
+    """
     ids = (decoded.where(F.col("file_id").isNotNull())
            .groupBy("file_id").agg(F.first("auction_prefix").alias("auction_prefix"),
-                                   F.first("file_date").alias("file_date")))
+                                   F.first("file_date").alias("file_date"),
+                                   F.first("file_ts").alias("file_ts")))
     meta = file_map.select("file_id", "codigo_centralizadora", "co_leilao", "dt_inicio")
     j = ids.join(meta, "file_id", "left")
     mkey = metadata_auction_key(F.col("codigo_centralizadora"), F.col("co_leilao"), F.col("dt_inicio"))
@@ -116,14 +121,11 @@ def auction_keys(decoded: DataFrame, file_map: DataFrame) -> DataFrame:
         F.coalesce(mkey, F.col("auction_prefix")).alias("auction_key"),
         F.when(mkey.isNotNull(), "metadata").otherwise("file_id").alias("key_source"),
         F.coalesce(F.col("dt_inicio"), F.col("file_date")).alias("auction_date"),
+        "file_ts",
     )
 
 
-def file_keys(decoded: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per file id: auction key and date, and the publication timestamp."""
-    ts = (decoded.where(F.col("file_id").isNotNull()).groupBy("file_id")
-          .agg(F.first("file_ts").alias("file_ts")))
-    return keys.join(ts, "file_id", "left")
+AUCTION_KEY_COLUMNS = ["file_id", "auction_key", "key_source", "auction_date"]
 
 
 LATEST_COLUMNS = ["auction_key", "lote", "pdf_path", "position", "catalog_set", "contrato",

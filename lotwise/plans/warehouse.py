@@ -114,12 +114,13 @@ class Warehouse:
         return pin(C.result_file_map(self.t.download_log, self.auction_files))
 
     @cached_property
-    def auction_keys(self) -> DataFrame:
-        return C.auction_keys(self.decoded, self.result_files)
+    def file_keys(self) -> DataFrame:
+        """Per file id: auction key, key source, auction date and publication time."""
+        return pin(C.auction_keys(self.decoded, self.result_files))
 
     @cached_property
-    def file_keys(self) -> DataFrame:
-        return pin(C.file_keys(self.decoded, self.auction_keys))
+    def auction_keys(self) -> DataFrame:
+        return self.file_keys.select(*C.AUCTION_KEY_COLUMNS)
 
     @cached_property
     def latest_catalog(self) -> DataFrame:
