@@ -24,8 +24,10 @@ def file_ts(fid: Column) -> Column:
     def part(pos, n):
         return F.substring(ts, pos, n).cast("int")
 
-    return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
-                                    part(13, 2).cast("decimal(16,6)"))
+    # make_timestamp rolls a seconds value of 60 into the next minute; such a time is not real.
+    ok = (part(13, 2) < 60) & (part(1, 4) >= 1)
+    return F.when(ok, F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2),
+                                               part(11, 2), part(13, 2).cast("decimal(16,6)")))
 
 
 def auction_prefix(fid: Column) -> Column:

@@ -19,7 +19,9 @@ _DOTTED = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def plain_double(col: Column) -> Column:
     """Trimmed text read as a double when it is a plain decimal number, else null."""
     t = trim_ws(col.cast("string"))
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    v = t.try_cast("double")
+    # An exponent too large for a double would read as infinity: null instead.
+    return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def br_number(col: Column) -> Column:

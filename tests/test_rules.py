@@ -135,3 +135,33 @@ def test_bands_edges(spark):
     p = spark.createDataFrame([(v,) for v in [None, 0.05, 1050 / 1000 - 1, 1.0, 1.5]], "v double")
     pb = [r["b"] for r in p.select(R.premium_band(F.col("v")).alias("b")).collect()]
     assert pb == [None, "00 <= 5%", "01 <= 10%", "04 <= 100%", "05 > 100%"]
+
+
+def test_numbers_ids_and_dates(spark):
+    from lotwise.functions.dates import find_date
+    from lotwise.functions.ids import decode_columns
+    from lotwise.functions.numbers import br_money, br_number, plain_double
+
+    nums = spark.createDataFrame([(v,) for v in ["4310.0", " 12 ", "", "NaN", "Infinity",
+                                                 "R$ 4.310,00", "1e400", "-2.5e3", None]], "v string")
+    got = [r[0] for r in nums.select(plain_double(F.col("v"))).collect()]
+    assert got == [4310.0, 12.0, None, None, None, None, None, -2500.0, None]
+    money = spark.createDataFrame([(v,) for v in ["R$ 1.234,56", "R$ 350,00", "1.234,56", "R$ abc",
+                                                  None, " R$1,5 "]], "v string")
+    assert [r[0] for r in money.select(br_money(F.col("v"))).collect()] == [1234.56, 350.0, None,
+                                                                             None, None, 1.5]
+    runs = spark.createDataFrame([(v,) for v in ["2.393,23", "1,2,3", "20,00"]], "v string")
+    assert [r[0] for r in runs.select(br_number(F.col("v"))).collect()] == [2393.23, None, 20.0]
+    ids = spark.createDataFrame([(p,) for p in [
+        "C:\\dados\\x\\17372025000000120250303114749.pdf", "a/17372025000000120251301114749.pdf",
+        "a/17372025000000120250303235960.pdf", "no-id.pdf"]], "p string")
+    rows = ids.select(*[c.alias(n) for n, c in decode_columns(F.col("p")).items()]).collect()
+    assert rows[0]["file_id"] == "17372025000000120250303114749"
+    assert rows[0]["auction_prefix"] == "173720250000001"
+    assert str(rows[0]["file_ts"]) == "2025-03-03 11:47:49"
+    assert rows[1]["file_ts"] is None and rows[2]["file_ts"] is None
+    assert rows[3]["file_id"] is None and rows[3]["auction_prefix"] is None
+    dates = spark.createDataFrame([(v,) for v in ["2026-06-02 10:00:00", "02/06/2026", "x 2026-02-30",
+                                                  "31/04/2026", "", None]], "v string")
+    got = [str(r[0]) for r in dates.select(find_date(F.col("v"))).collect()]
+    assert got == ["2026-06-02", "2026-06-02", "None", "None", "None", "None"]
