@@ -137,8 +137,5 @@ class HistoricalLotsStore:
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self._dir("historical_lots")))
-        counts = {n: batch[n].count() for n in MERGE_INPUTS}
-        (spark.createDataFrame([(batch_id, _dt.datetime.now(), *counts.values())],
-                               "batch_id string, merged_at timestamp, "
-                               + ", ".join(f"{n} long" for n in counts))
+        (spark.createDataFrame([(batch_id, _dt.datetime.now())], "batch_id string, merged_at timestamp")
          .write.mode("overwrite").parquet(self._dir("batches", f"batch={batch_id}")))

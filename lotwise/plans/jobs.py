@@ -22,7 +22,7 @@ from lotwise.operators import files as FL
 from lotwise.operators import reconcile as RC
 from lotwise.operators import search as S
 from lotwise.plans import catalog_reports as CR
-from lotwise.plans.warehouse import AS_OF_DEFAULT, Warehouse
+from lotwise.plans.warehouse import AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehouse
 from lotwise.sources import dimensions as DM
 from lotwise.sources import payloads as P
 from lotwise.sources.sinks import write_report, write_table
@@ -616,3 +616,72 @@ def historical_lots_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for b in [2, 0, 1, 0]:
         store.merge(f"b{b}", {n: df.where(F.col("_b") == b).drop("_b") for n, df in split.items()})
     return store.table().select(*MERGE_COLUMNS)
+
+
+def opportunity_report(spark: SparkSession, data_dir: str, include=(), mode: str = "any",
+                       exclude=(), screen: S.AttributeScreen | None = None, order: str = "score",
+                       limit: int | None = None) -> DataFrame:
+    """Priced active lots joined to listings, screened and ranked, as a three-table report.
+
+    Writes ``summary`` (catalog, visible, catalog-only and filtered counts, the
+    coin, bar and 0.986 segment counts and the parameters), ``filtered`` (the
+    screened, ranked lots) and ``all_ranked`` (every lot ranked); returns ``filtered``.
+    """
+    params = PricingParams()
+    priced = _priced_listing(spark, data_dir)
+    ranked_all = S.rank_opportunities(priced, order)
+    screened = S.attribute_screen(S.text_screen(priced, include, mode, exclude),
+                                  screen or S.AttributeScreen())
+    filtered = S.rank_opportunities(screened, order, limit)
+    tables = write_report({"all_ranked": ranked_all, "filtered": filtered}, "opportunity_report")
+    f = tables["filtered"]
+    summary = (priced.agg(
+        F.count("*").alias("catalog_lots"),
+        F.count_if("visivel_na_vitrine").alias("visible_lots"),
+        F.count_if(~F.col("visivel_na_vitrine")).alias("catalog_only_lots"),
+        F.count_if(F.col("tipo_lote") == "moeda").alias("coin_lots"),
+        F.count_if(F.col("tipo_lote") == "barra").alias("bar_lots"),
+        F.count_if(F.col("teor_detectado") == 0.986).alias("fine_986_lots"))
+        .crossJoin(f.agg(F.count("*").alias("filtered_lots")))
+        .withColumns({"spot_24k": F.lit(params.spot_24k), "fee_rate": F.lit(params.fee_rate),
+                      "bid_markup": F.lit(params.bid_markup), "order": F.lit(order),
+                      "limit": F.lit(limit).cast("int")}))
+    write_table(summary, "reports/opportunity_report/summary")
+    return f
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse tables and every view, and return each one's row count.
+
+    Tables: lances, historical_lots, current_lots, buyers, result_files; views
+    are computed from the written tables and written under ``views/``.
+    """
+    w = Warehouse(spark, data_dir)
+    tables = {
+        "result_files": write_table(w.result_files, "result_files"),
+        "lances": write_table(w.bids_table, "lances"),
+        "current_lots": write_table(w.current_lots, "current_lots"),
+    }
+    tables["historical_lots"] = write_table(w.historical_lots_from(tables["lances"]), "historical_lots")
+    tables["buyers"] = write_table(A.buyer_profiles(tables["lances"]), "buyers")
+    b, c, h = tables["lances"], tables["current_lots"], tables["historical_lots"]
+    views = {
+        "market_summary": A.market_summary(c, b, h), "universe": A.universe(c, b, h),
+        "buyer_concentration": A.buyer_concentration(tables["buyers"]),
+        "premium_bands": A.premium_bands(b), "strategy_backtest": A.strategy_backtest(b),
+        "premium_by_material": A.premium_by(b, "material"),
+        "premium_by_type": A.premium_by(b, "item_type"),
+        "premium_by_purity": A.premium_by(b, "gold_purity"),
+        "price_sweet_spot": A.price_sweet_spot(h, b), "weight_sweet_spot": A.weight_sweet_spot(h, b),
+        "gem_value": A.gem_value(b), "geography": A.geography(b),
+        "current_value_by_material": A.current_value_by(c, "material"),
+        "current_value_by_type": A.current_value_by(c, "item_type"),
+        "current_value_by_purity": A.current_value_by(c, "gold_purity"),
+        "current_opportunities": w.current_opportunities_from(c, b, AS_OF_DEFAULT)
+        .select(*OPPORTUNITY_COLUMNS),
+    }
+    written = dict(tables)
+    for name, df in views.items():
+        written[name] = write_table(df, f"views/{name}")
+    counts = [(name, df.count()) for name, df in written.items()]
+    return spark.createDataFrame(counts, "name string, rows long")

@@ -82,3 +82,13 @@ def pin(df: DataFrame) -> DataFrame:
     path = os.path.join(base, "pinned", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header, quoting embedded quotes and newlines."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
+def export_json(df: DataFrame, path: str) -> None:
+    """Write ``df`` as JSON lines."""
+    df.write.mode("overwrite").json(path)
