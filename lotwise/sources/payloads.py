@@ -11,6 +11,7 @@ in their original key order.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -181,7 +182,7 @@ def json_file_refs(result_payloads: DataFrame) -> DataFrame:
     a distributed generator, so large payload sets never meet in one task.
     """
     spark = result_payloads.sparkSession
-    view = "__result_payloads_refs"
+    view = "result_payloads_refs_" + uuid.uuid4().hex
     result_payloads.select("body").createOrReplaceTempView(view)
     nodes = spark.sql(f"""
         WITH RECURSIVE nodes(v) AS (
