@@ -76,3 +76,52 @@ def test_auction_files_source_keys(spark, sf_dir):
     ids = [r["file_id"] for r in rows]
     assert len(ids) == len(set(ids))
     assert all(re.fullmatch(r"\d{20,}", i) for i in ids)
+
+
+def py_file_refs(bodies):
+    out = set()
+
+    def first(obj, keys):
+        for k in keys:
+            v = obj.get(k)
+            if v is None:
+                continue
+            t = v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+            if t != "":
+                return t
+        return None
+
+    def walk(x):
+        if isinstance(x, dict):
+            fid = first(x, P.FILE_REF_ID_KEYS)
+            name = first(x, P.FILE_REF_NAME_KEYS)
+            if fid is not None and name is not None and re.fullmatch(r"[0-9]{20,}", fid):
+                out.add((fid, name))
+            for v in x.values():
+                walk(v)
+        elif isinstance(x, list):
+            for v in x:
+                walk(v)
+
+    for b in bodies:
+        try:
+            walk(json.loads(b))
+        except ValueError:
+            continue
+    return sorted(out)
+
+
+def test_json_file_refs_match_python(spark, odd_dir):
+    import datetime as dt
+    from lotwise.sources.tables import SCHEMAS
+
+    # A made-up nested payload: refs at several depths, a '.pdf' id that must not count.
+    nested = json.dumps({"a": [{"documento": "12345678901234567890123", "tipo": "Edital"},
+                               {"x": {"file_id": "98765432109876543210", "nomeArquivo": "r.pdf"}},
+                               {"nome": "11112222333344445555.pdf", "tipoArquivo": "Catálogo"}]})
+    raw = read_table(spark, odd_dir, "result_payloads").unionByName(
+        spark.createDataFrame([("raw/x.json", dt.datetime(2025, 1, 1), nested)],
+                              SCHEMAS["result_payloads"]))
+    got = sorted(tuple(r) for r in P.json_file_refs(raw).collect())
+    assert got == py_file_refs([r["body"] for r in raw.collect()])
+    assert ("12345678901234567890123", "Edital") in got
