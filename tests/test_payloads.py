@@ -125,3 +125,97 @@ def test_json_file_refs_match_python(spark, odd_dir):
     got = sorted(tuple(r) for r in P.json_file_refs(raw).collect())
     assert got == py_file_refs([r["body"] for r in raw.collect()])
     assert ("12345678901234567890123", "Edital") in got
+
+
+def _find_date(v, br_first=False):
+    import datetime as dt
+    if v is None:
+        return None
+    pats = [(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"), (r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y")]
+    if br_first:
+        pats.reverse()
+    for pat, fmt in pats:
+        m = re.search(pat, v)
+        if m:
+            try:
+                return dt.datetime.strptime(m.group(0), fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+def _first_text(obj, keys):
+    for k in keys:
+        v = obj.get(k)
+        if v is None:
+            continue
+        t = v if isinstance(v, str) else json.dumps(v)
+        if t != "":
+            return t
+    return None
+
+
+def py_auction_files(rows):
+    out = {}
+    for r in sorted(rows, key=lambda r: r["path"]):
+        try:
+            body = json.loads(r["body"])
+        except ValueError:
+            continue
+        auctions = body if isinstance(body, list) else [body] if isinstance(body, dict) else []
+        m = re.search(r"resultados_([A-Za-z]{2})_([^_/\\]+)_\d{4}-\d{2}-\d{2}_\d{4}-\d{2}-\d{2}\.json$",
+                      r["path"])
+        for a in auctions:
+            if not isinstance(a, dict):
+                continue
+            files = a.get("arquivosPublicados")
+            if isinstance(files, str):
+                try:
+                    files = json.loads(files.replace("'", '"'))
+                except ValueError:
+                    files = None
+            if not isinstance(files, list):
+                continue
+            for f in files:
+                if not isinstance(f, dict):
+                    continue
+                src = _first_text(f, ["nome", "documento", "arquivo"])
+                fid = re.search(r"[0-9]{20,}", src or "")
+                if not fid or fid.group(0) in out:
+                    continue
+                out[fid.group(0)] = (
+                    _first_text(f, ["tipoArquivo", "tipo", "descricao"]),
+                    a.get("coLeilao") if a.get("coLeilao") is not None else a.get("co_leilao"),
+                    _find_date(_first_text(a, ["dtInicio", "dataInicio", "inicioLance"])),
+                    _find_date(_first_text(a, ["dtFim", "dataFim", "fimLance"])),
+                    a.get("codigoCentralizadora"), a.get("noUnidade"),
+                    m.group(1) if m else None, m.group(2) if m else None, r["path"])
+    return sorted((k,) + v for k, v in out.items())
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_auction_files_match_python(spark, request, which):
+    raw = read_table(spark, request.getfixturevalue(which), "result_payloads")
+    got = sorted(tuple(r) for r in P.auction_files_source(raw).collect())
+    assert got == py_auction_files(raw.collect())
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_periods_match_python(spark, request, which):
+    from lotwise.sources import dimensions as DM
+    raw = read_table(spark, request.getfixturevalue(which), "periods")
+    want = []
+    for r in raw.collect():
+        try:
+            p = json.loads(r["payload"])
+        except (ValueError, TypeError):
+            continue
+        if not isinstance(p, dict):
+            continue
+        start = _find_date(_first_text(p, DM.PERIOD_START_KEYS), br_first=True)
+        if start is None:
+            continue
+        end = _find_date(_first_text(p, DM.PERIOD_END_KEYS), br_first=True) or start
+        want.append((r["codigo_cidade"], r["cidade"], r["uf"], p.get("coLeilao"), start, end))
+    got = [tuple(r) for r in DM.normalize_periods(raw).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
