@@ -85,3 +85,48 @@ def test_current_lots_places_and_dates(spark, request, which):
         assert r["data_fim_norm"] == want_end
         checked += 1
     assert checked > 0
+
+
+def _fid(v):
+    m = re.search(r"[0-9]{20,}", v or "")
+    return m.group(0) if m else None
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_result_file_map_and_latest_versions(spark, request, which):
+    folder = request.getfixturevalue(which)
+    w = Warehouse(spark, folder)
+    meta = {r["file_id"]: r for r in w.auction_files.collect()}
+    logs = {}
+    for r in read_table(spark, folder, "download_log").collect():
+        f = _fid(r["file_id"])
+        if f is None:
+            continue
+        key = (r["download_ok"] is not True, r["uf"] is None, r["path"] is None, r["path"] or "",
+               r["cidade"] is None, r["cidade"] or "")
+        if f not in logs or key < logs[f][0]:
+            logs[f] = (key, r)
+    got = {r["file_id"]: r for r in w.result_files.collect()}
+    assert set(got) == set(meta) | set(logs)
+    for f, r in got.items():
+        lg = logs.get(f, (None, None))[1]
+        m = meta.get(f)
+        want_uf = lg["uf"] if lg and lg["uf"] is not None else (m["uf"] if m else None)
+        assert r["uf"] == want_uf
+        assert r["cidade"] == (lg["cidade"] if lg else None)
+        assert r["co_leilao"] == (m["co_leilao"] if m else None)
+    # Newest catalog version per (auction, lot): latest file time, then path, then position.
+    keys = {r["file_id"]: r for r in w.file_keys.collect()}
+    best = {}
+    for r in w.catalog.collect():
+        k = keys.get(r["file_id"])
+        if k is None or k["auction_key"] is None or r["lote"] is None:
+            continue
+        order = (k["file_ts"] is not None, k["file_ts"] or dt.datetime.min, r["pdf_path"], r["position"])
+        key = (k["auction_key"], r["lote"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, r)
+    latest = {(r["auction_key"], r["lote"]): r for r in w.latest_catalog.collect()}
+    assert set(latest) == set(best)
+    for key, (_, r) in best.items():
+        assert (latest[key]["pdf_path"], latest[key]["position"]) == (r["pdf_path"], r["position"])
