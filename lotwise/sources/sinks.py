@@ -10,6 +10,7 @@ table; reading it back cuts the lineage for the plans built on top of it.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,10 @@ OUTPUT_DIR_CONF = "spark.lotwise.output.dir"
 
 
 def output_dir(spark: SparkSession) -> str:
-    conf = spark.conf
-    base = conf.get(OUTPUT_DIR_CONF, None)
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if base:
         return base
-    ckpt = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        raise RuntimeError(
-            f"No output folder: set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return os.path.join(ckpt, "lotwise")
 
 
@@ -64,7 +61,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session without a setting gets its own scratch folder.
+        conf = tempfile.mkdtemp(prefix="lotwise-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
 
