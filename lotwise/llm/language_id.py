@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that each language's automaton is built from at most, and sampled texts.
-SAMPLE_CHARS = 60_000
-SAMPLE_TEXTS = 80
+SAMPLE_CHARS = 30_000
+SAMPLE_TEXTS = 40
 #: Texts are parsed in strips of this many characters, side by side.
 STRIP = 256
 #: Different letters that the automata tell apart; the rest count as one unknown letter.
@@ -178,7 +178,7 @@ def identify(docs: DataFrame, parser: CrossParser, text_col: str = "text") -> Da
 
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield _judge(shared.value, batch.to_pylist())
+            yield _judge(shared.value, batch)
 
     judged: Column = F.arrow_udf(judge, "lang_pred string, score double")(F.col(text_col))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
@@ -186,10 +186,10 @@ def identify(docs: DataFrame, parser: CrossParser, text_col: str = "text") -> Da
         *kept, F.col("_judged.lang_pred"), F.col("_judged.score"))
 
 
-def _judge(parser: CrossParser, texts: list[str | None]) -> pa.StructArray:
+def _judge(parser: CrossParser, texts: pa.Array) -> pa.StructArray:
     names, scores = [], []
-    for at in range(0, len(texts), 500):
-        part = texts[at: at + 500]
+    for at in range(0, len(texts), 200):
+        part = texts.slice(at, 200).to_pylist()
         if not parser.languages:
             names += [UNKNOWN] * len(part)
             scores += [0.0] * len(part)

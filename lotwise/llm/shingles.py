@@ -9,7 +9,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hashes a worker remembers; the memo starts anew beyond it.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
 
 
 class WordHashes(dict):
