@@ -16,7 +16,7 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 #: How rank files of this kind split a text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Encoded pre-tokens that a worker remembers; the memo starts anew beyond it.
-MEMO_TOKENS = 300_000
+MEMO_TOKENS = 200_000
+#: Rows of which a task returns the results at once.
+PART_ROWS = 500
 
 
 class PerfectHash:
@@ -144,16 +146,17 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, rank_file: str):
         shared = spark.sparkContext.broadcast(BytePairEncoder(read_ranks(rank_file)))
 
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([shared.value.encode(t) if t else b"" for t in texts], dtype=object)
-
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for ids in batches:
-                yield pd.Series([shared.value.decode(i) if i else b"" for i in ids], dtype=object)
-
-        self._encode = F.pandas_udf(encode, "binary")
-        self._decode = F.pandas_udf(decode, "binary")
+        def each(change):
+            # Results leave in small parts, since ids take more room than their text.
+            def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                for batch in batches:
+                    for at in range(0, len(batch), PART_ROWS):
+                        yield pa.array([change(shared.value, v.as_py()) if v.is_valid else b""
+                                        for v in batch.slice(at, PART_ROWS)], pa.binary())
+            return F.arrow_udf(run, "binary")
+
+        self._encode = each(BytePairEncoder.encode)
+        self._decode = each(BytePairEncoder.decode)
 
     def encode(self, text: Column | str) -> Column:
         """Packed token ids of a whole text; none for a null or empty one."""
