@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 #: How rank files of this kind split a text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Encoded pre-tokens that a worker remembers; the memo starts anew beyond it.
-MEMO_TOKENS = 200_000
+#: Encoded pre-tokens in each of a worker's two memos.  When the newer is full it becomes
+#: the older, whose tokens move up again as they recur.
+MEMO_TOKENS = 250_000
 #: Rows of which a task returns the results at once.
 PART_ROWS = 500
 
@@ -85,6 +86,7 @@ class BytePairEncoder:
         self.table = PerfectHash(ranks)
         self.tokens = {i: t for t, i in ranks.items()}
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.find = regex.compile(pattern).findall
 
     def __reduce__(self):
@@ -116,19 +118,28 @@ class BytePairEncoder:
         return ids
 
     def _piece(self, piece: str) -> bytes:
-        token = piece.encode("utf-8", "surrogatepass")
-        known = self.table.get(token)
-        ids = [known] if known is not None else self.merge(token)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(piece)
+        if packed is None:
+            token = piece.encode("utf-8", "surrogatepass")
+            known = self.table.get(token)
+            ids = [known] if known is not None else self.merge(token)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= 64:
             if len(self.memo) >= MEMO_TOKENS:
-                self.memo.clear()
+                self.older, self.memo = self.memo, {}
             self.memo[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
-        memo, piece = self.memo.get, self._piece
-        return b"".join([memo(p) or piece(p) for p in self.find(text)])
+        memo, piece = self.memo, self._piece
+        found = []
+        for p in self.find(text):
+            packed = memo.get(p)
+            if packed is None:
+                packed = piece(p)
+                memo = self.memo
+            found.append(packed)
+        return b"".join(found)
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
