@@ -31,11 +31,11 @@ def br_number(col: Column) -> Column:
 
 
 def br_money(col: Column) -> Column:
-    """Listing price such as 'R$ 1.234,56'; text without the leading 'R$' is not trusted."""
+    """Listing price such as 'R$ 1.234,56' or 'R$ -50,00'; text without the leading 'R$' is not trusted."""
     t = trim_ws(col)
     body = F.regexp_replace(F.regexp_replace(t, r"^R\$", ""), r"(?U)\s+", "")
     body = F.replace(F.replace(body, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    return F.when(t.startswith("R$") & body.rlike(_DOTTED), body.try_cast("double"))
+    return F.when(t.startswith("R$") & body.rlike("^[+-]?" + _DOTTED[1:]), body.try_cast("double"))
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -10,18 +10,13 @@ native expressions inside whole-stage codegen.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code point ranges whose compatibility decomposition is compiled: Latin-1,
-# Latin Extended A/B, Latin Extended Additional, punctuation and spaces,
-# super/subscripts, letterlike symbols and Latin ligatures.
-_FOLD_RANGES = [(0x00A0, 0x0250), (0x1E00, 0x1F00), (0x2000, 0x20A0),
-                (0x2100, 0x2190), (0xFB00, 0xFB07)]
-
 
 def _decompose(ch: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFKD", ch)
@@ -30,20 +25,21 @@ def _decompose(ch: str) -> str:
 
 def _build_fold_tables():
     one, none, many = [], [], []
-    for lo, hi in _FOLD_RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            if unicodedata.category(ch).startswith("M"):
-                continue
-            d = _decompose(ch)
-            if d == ch:
-                continue
-            if len(d) == 1:
-                one.append((ch, d))
-            elif not d:
-                none.append(ch)
-            else:
-                many.append((ch, d))
+    for cp in range(0xA0, sys.maxunicode + 1):
+        ch = chr(cp)
+        if not unicodedata.decomposition(ch) and not 0xAC00 <= cp < 0xD7A4:
+            continue  # only Hangul syllables decompose without an entry
+        if unicodedata.category(ch).startswith("M"):
+            continue
+        d = _decompose(ch)
+        if d == ch:
+            continue
+        if len(d) == 1:
+            one.append((ch, d))
+        elif not d:
+            none.append(ch)
+        else:
+            many.append((ch, d))
     src = "".join(c for c, _ in one) + "".join(none)
     dst = "".join(d for _, d in one)
     return src, dst, many
@@ -55,6 +51,8 @@ WS_RUN = r"(?U)\s+"
 
 
 _FOLD_MANY_CHARS = "".join(c for c, _ in _FOLD_MANY)
+# One text for the whole map: a single literal, however many characters decompose.
+_FOLD_MANY_TEXT = "\u0001".join(f"{c}\u0002{d}" for c, d in _FOLD_MANY)
 
 
 def _build_upper_table(limit: int = 0x0250):
@@ -97,7 +95,7 @@ def strip_accents(col: Column) -> Column:
     """Compatibility decomposition with combining marks removed (NFKD minus \\p{M})."""
     # One-to-many expansions are rare: only such rows go through a per-character map lookup,
     # which keeps the expression small wherever the optimizer copies it.
-    many = F.create_map(*[F.lit(x) for pair in _FOLD_MANY for x in pair])
+    many = F.str_to_map(F.lit(_FOLD_MANY_TEXT), F.lit("\u0001"), F.lit("\u0002"))
     expanded = F.array_join(F.transform(F.split(col, ""),
                                         lambda ch: F.coalesce(F.try_element_at(many, ch), ch)), "")
     c = F.when(has_any_char(col, _FOLD_MANY_CHARS), expanded).otherwise(col)

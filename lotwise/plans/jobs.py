@@ -635,17 +635,26 @@ def opportunity_report(spark: SparkSession, data_dir: str, include=(), mode: str
     filtered = S.rank_opportunities(screened, order, limit)
     tables = write_report({"all_ranked": ranked_all, "filtered": filtered}, "opportunity_report")
     f = tables["filtered"]
-    summary = (priced.agg(
+    # A lot may have several listings: each catalog row counts once.
+    lots = priced.groupBy("pdf_path", "position", "lote", "contrato").agg(
+        F.bool_or("visivel_na_vitrine").alias("visible"), F.first("tipo_lote").alias("tipo_lote"),
+        F.first("teor_detectado").alias("teor_detectado"))
+    settings = {k: F.lit(str(v)) for k, v in vars(screen or S.AttributeScreen()).items()
+                if v is not None}
+    summary = (lots.agg(
         F.count("*").alias("catalog_lots"),
-        F.count_if("visivel_na_vitrine").alias("visible_lots"),
-        F.count_if(~F.col("visivel_na_vitrine")).alias("catalog_only_lots"),
+        F.count_if("visible").alias("visible_lots"),
+        F.count_if(~F.col("visible")).alias("catalog_only_lots"),
         F.count_if(F.col("tipo_lote") == "moeda").alias("coin_lots"),
         F.count_if(F.col("tipo_lote") == "barra").alias("bar_lots"),
         F.count_if(F.col("teor_detectado") == 0.986).alias("fine_986_lots"))
         .crossJoin(f.agg(F.count("*").alias("filtered_lots")))
         .withColumns({"spot_24k": F.lit(params.spot_24k), "fee_rate": F.lit(params.fee_rate),
                       "bid_markup": F.lit(params.bid_markup), "order": F.lit(order),
-                      "limit": F.lit(limit).cast("int")}))
+                      "limit": F.lit(limit).cast("int"),
+                      "include": F.lit(", ".join(include)), "mode": F.lit(mode),
+                      "exclude": F.lit(", ".join(exclude)),
+                      "screen": F.to_json(F.struct(*(c.alias(k) for k, c in settings.items())))}))
     write_table(summary, "reports/opportunity_report/summary")
     return f
 

@@ -11,7 +11,6 @@ in their original key order.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,9 +74,9 @@ def listing_pages(listing_payloads: DataFrame) -> DataFrame:
     keys = F.json_object_keys(body)
     preferred = F.coalesce(*[F.when(_starts(F.col(c), "["), F.col(c)) for c in tuple_cols])
     # Rare fallback: the alphabetically first key that holds an array.
-    fallback_key = F.array_min(F.filter(keys, lambda k: _starts(
-        F.call_function("get_json_object", body, F.concat(F.lit("$."), k)), "[")))
-    fallback = F.call_function("get_json_object", body, F.concat(F.lit("$."), fallback_key))
+    # Keys are looked up in a map, as a key may hold dots or brackets.
+    entries = F.map_entries(F.from_json(body, T.MapType(T.StringType(), T.StringType())))
+    fallback = F.array_min(F.filter(entries, lambda e: _starts(e["value"], "[")))["value"]
     list_text = F.coalesce(preferred, fallback)
     from_object = F.coalesce(F.from_json(list_text, T.ArrayType(T.StringType())),
                              F.array().cast("array<string>"))
@@ -178,24 +177,26 @@ FILE_REF_NAME_KEYS = ["nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo"]
 def json_file_refs(result_payloads: DataFrame) -> DataFrame:
     """Distinct (file_id, file_name) of every object at any depth of the payloads.
 
-    A recursive CTE walks the documents with ``variant_explode``; each level is
-    a distributed generator, so large payload sets never meet in one task.
+    Objects and arrays are opened one level at a time until none are left; each
+    level is a distributed generator, so large payload sets never meet in one task.
     """
-    spark = result_payloads.sparkSession
-    view = "result_payloads_refs_" + uuid.uuid4().hex
-    result_payloads.select("body").createOrReplaceTempView(view)
-    nodes = spark.sql(f"""
-        WITH RECURSIVE nodes(v) AS (
-            SELECT try_parse_json(body) FROM {view} WHERE try_parse_json(body) IS NOT NULL
-            UNION ALL
-            SELECT e.value FROM nodes, LATERAL variant_explode(nodes.v) AS e
-        )
-        SELECT v FROM nodes
-    """)
     v = F.col("v")
-    objs = nodes.where(_is_object(v))
+    level = (result_payloads.select(F.try_parse_json("body").alias("v"))
+             .where(_is_object(v) | _is_array(v)))
+    refs = None
+    while refs is None or not level.isEmpty():
+        found = _named_files(level)
+        refs = found if refs is None else refs.union(found)
+        inner = F.coalesce(F.try_variant_get(v, "$", "array<variant>"),
+                           F.map_values(F.try_variant_get(v, "$", "map<string,variant>")))
+        level = level.select(F.explode(inner).alias("v")).where(_is_object(v) | _is_array(v))
+    return refs.distinct()
+
+
+def _named_files(nodes: DataFrame) -> DataFrame:
+    """(file_id, file_name) of those JSON objects that name a file."""
+    v = F.col("v")
     fid = first_non_empty(*[_vtext(v, k) for k in FILE_REF_ID_KEYS])
     fname = first_non_empty(*[_vtext(v, k) for k in FILE_REF_NAME_KEYS])
-    return (objs.select(fid.alias("file_id"), fname.alias("file_name"))
-            .where(F.col("file_id").rlike(r"^[0-9]{20,}$") & F.col("file_name").isNotNull())
-            .distinct())
+    return (nodes.where(_is_object(v)).select(fid.alias("file_id"), fname.alias("file_name"))
+            .where(F.col("file_id").rlike(r"^[0-9]{20,}$") & F.col("file_name").isNotNull()))

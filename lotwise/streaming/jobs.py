@@ -21,11 +21,10 @@ LATEST_COLUMNS = ["lot_key", "contract_key", "path", "page", "position", "fetche
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one raw table in ``data_dir``."""
+    """Stream one raw table in ``data_dir``: its files, or the part files of its folder."""
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            .parquet(f"{data_dir}/{name}*.parquet"))
 
 
 def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:

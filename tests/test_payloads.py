@@ -219,3 +219,14 @@ def test_periods_match_python(spark, request, which):
         want.append((r["codigo_cidade"], r["cidade"], r["uf"], p.get("coLeilao"), start, end))
     got = [tuple(r) for r in DM.normalize_periods(raw).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_records_under_a_key_with_a_dot_keep_all_pages(spark):
+    from lotwise.sources.payloads import listing_items
+    from lotwise.sources.tables import SCHEMAS
+
+    # Made-up pages whose only list stands under an unusual key.
+    body = json.dumps({"total": 81, "a.b[0]": [{"id": str(i)} for i in range(81)]})
+    pages = spark.createDataFrame([("raw/vitrine/SP_1_2026-02-01.json", p, None, body) for p in (1, 2)],
+                                  SCHEMAS["listing_payloads"])
+    assert listing_items(pages).count() == 162

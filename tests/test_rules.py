@@ -4,6 +4,7 @@ over every distinct description of the test tables and hand-made odd texts."""
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pytest
@@ -147,9 +148,9 @@ def test_numbers_ids_and_dates(spark):
     got = [r[0] for r in nums.select(plain_double(F.col("v"))).collect()]
     assert got == [4310.0, 12.0, None, None, None, None, None, -2500.0, None]
     money = spark.createDataFrame([(v,) for v in ["R$ 1.234,56", "R$ 350,00", "1.234,56", "R$ abc",
-                                                  None, " R$1,5 "]], "v string")
+                                                  None, " R$1,5 ", "R$ -50,00"]], "v string")
     assert [r[0] for r in money.select(br_money(F.col("v"))).collect()] == [1234.56, 350.0, None,
-                                                                             None, None, 1.5]
+                                                                             None, None, 1.5, -50.0]
     runs = spark.createDataFrame([(v,) for v in ["2.393,23", "1,2,3", "20,00"]], "v string")
     assert [r[0] for r in runs.select(br_number(F.col("v"))).collect()] == [2393.23, None, 20.0]
     ids = spark.createDataFrame([(p,) for p in [
@@ -165,3 +166,15 @@ def test_numbers_ids_and_dates(spark):
                                                   "31/04/2026", "", None]], "v string")
     got = [str(r[0]) for r in dates.select(find_date(F.col("v"))).collect()]
     assert got == ["2026-06-02", "2026-06-02", "None", "None", "None", "None"]
+
+
+def test_folding_covers_every_character_that_decomposes(spark):
+    from lotwise.functions.text import strip_accents
+
+    chars = [chr(c) for c in range(0xA0, sys.maxunicode + 1)
+             if not 0xD800 <= c < 0xE000 and unicodedata.normalize("NFKD", chr(c)) != chr(c)]
+    texts = ["".join(chars[i:i + 40]) for i in range(0, len(chars), 40)] + ["\uff2f\uff35\uff32\uff2f"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    for text, got in rows.select("t", strip_accents(F.col("t"))).collect():
+        assert got == "".join(c for c in unicodedata.normalize("NFKD", text)
+                              if not unicodedata.category(c).startswith("M"))

@@ -31,7 +31,12 @@ def test_opportunity_report_tables(spark, sf_dir):
     all_ranked = spark.read.parquet(table_location(spark, "reports/opportunity_report/all_ranked"))
     summary = spark.read.parquet(table_location(spark, "reports/opportunity_report/summary")).first()
     n = all_ranked.count()
-    assert filtered.count() == n == summary["catalog_lots"] == summary["filtered_lots"]
-    assert summary["visible_lots"] + summary["catalog_only_lots"] == n
+    assert filtered.count() == n == summary["filtered_lots"]
+    # A lot with several listings is ranked once for each, but counted once.
+    rows = read_table(spark, sf_dir, "catalog_rows").where("catalog_set = 'vitrine'")
+    lots = rows.select("pdf_path", "position", "lote", "contrato").distinct().count()
+    assert summary["catalog_lots"] == lots < n
+    assert summary["visible_lots"] + summary["catalog_only_lots"] == lots
+    assert '"visibility":"all"' in summary["screen"]
     ranks = sorted(r["rank"] for r in filtered.select("rank").collect())
     assert ranks == list(range(1, n + 1))

@@ -31,7 +31,7 @@ def test_document_stream_matches_batch_with_restart(spark, odd_dir):
     src = tempfile.mkdtemp(prefix="stream-src-")
     _split_into_files(pages.where(F.col("page") % 2 == 0), src, "doc_pages", 2)
     first = SJ.document_stream_extract(spark, src)
-    assert first.count() >= 0
+    assert first.count() > 0
     # More pages of the same documents arrive after a stop.
     later = tempfile.mkdtemp(prefix="stream-later-")
     for p in _split_into_files(pages.where(F.col("page") % 2 == 1), later, "doc_pages_late", 2):
@@ -55,3 +55,12 @@ def test_listing_stream_keeps_latest(spark, odd_dir):
             .select("lot_key", "contract_key", "m.path", "m.page", "m.position"))
     assert got.select("lot_key", "contract_key", "path", "page", "position").exceptAll(want).count() == 0
     assert want.count() == len(rows)
+
+
+def test_a_table_in_a_folder_streams_like_a_single_file(spark, odd_dir):
+    pages = read_table(spark, odd_dir, "doc_pages")
+    src = tempfile.mkdtemp(prefix="stream-folder-")
+    pages.repartition(3).write.parquet(os.path.join(src, "doc_pages.parquet"))
+    got, want = SJ.document_stream_extract(spark, src), extract_bid_results(pages)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
