@@ -154,7 +154,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    drawn = (rows.join(counts, "lang")
+    drawn = (rows.join(F.broadcast(counts), "lang")  # one row for each language, as is the parser
              .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
              .where(F.col("draw") * F.col("n") < sample_texts)
              .where(F.length("text") <= sample_chars)
