@@ -23,3 +23,9 @@ def ratio_x(value: Column, decimals: int = 2) -> Column:
 
 def count_n(value: Column) -> Column:
     return F.when(value.isNull(), "-").otherwise(_swap_separators(F.format_number(value, 0)))
+
+
+def percent(share: Column) -> Column:
+    """A share such as 0.123 as '12.3%'; '-' when it is null."""
+    return F.coalesce(F.concat(F.format_string("%.1f", F.round(share * 100, 1)),
+                               F.when(share.isNotNull(), "%")), F.lit("-"))

@@ -267,8 +267,11 @@ def lot_features(descricao: Column, valor_minimo: Column, peso_g: Column) -> dic
     }
 
 
-FEATURE_COLUMNS = ["material", "gold_purity", "item_type", "gem_group", "defect_status",
-                   "price_band", "weight_band"]
+# Features of a lot of which no description, price or weight is known.
+UNKNOWN_LOT = {"material": "outro", "gold_purity": "sem ouro", "item_type": "outro",
+               "gem_group": NO_GEMS, "defect_status": "sem defeito", "price_band": NO_PRICE,
+               "weight_band": NO_WEIGHT}
+FEATURE_COLUMNS = list(UNKNOWN_LOT)
 
 
 def with_lot_features(df, descricao="descricao", valor="valor_minimo", peso="peso_g"):

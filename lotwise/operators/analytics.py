@@ -8,12 +8,15 @@ summaries are single global aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.formatting import percent
 from lotwise.functions.numbers import ratio
 from lotwise.functions.rules import PRICE_BANDS, WEIGHT_BANDS, band_order_of_label, premium_band
-from lotwise.operators.medians import with_medians
+from lotwise.operators.medians import grouped_medians
 from lotwise.operators.ranking import global_rank, top_k
 
 BACKTEST_MARKUPS = [0.05, 0.10, 0.20, 0.50, 1.00]
@@ -26,10 +29,9 @@ def _sum_or_zero(col):
     return F.coalesce(F.sum(col), F.lit(0.0))
 
 
-def _agg(df: DataFrame, keys: list, aggs: list, medians: dict) -> DataFrame:
-    """Aggregates per ``keys`` plus exact medians computed without buffering whole groups."""
-    base = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return with_medians(base, df, keys, medians) if medians else base
+def _agg(df: DataFrame, keys: list, aggs: list, medians: dict, few_groups: bool = True) -> DataFrame:
+    """Aggregates and exact medians per ``keys``, which are labels unless ``few_groups`` is off."""
+    return grouped_medians(df, keys, medians, aggs, few_groups)
 
 
 def buyer_summary(bids: DataFrame) -> DataFrame:
@@ -44,16 +46,24 @@ def buyer_summary(bids: DataFrame) -> DataFrame:
             .withColumn("share", ratio(F.col("lance_total"), F.col("_all"))).drop("_all"))
 
 
-def _top_labels(bids: DataFrame, col: str, out: str) -> DataFrame:
-    """Each buyer's most frequent labels of ``col``: count desc, label asc, first three."""
-    counts = (bids.where(F.col(col).isNotNull())
-              .groupBy("cpf_cnpj_mascarado", col).agg(F.count("*").alias("_n")))
-    ranked = counts.groupBy("cpf_cnpj_mascarado").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("_n")).alias("k"), F.col(col).alias("v"))))
-        .alias("_l"))
-    return ranked.select("cpf_cnpj_mascarado",
-                         F.array_join(F.transform(F.slice("_l", 1, TOP_LABELS), lambda e: e["v"]),
-                                      ", ").alias(out))
+PROFILE_LABELS = {"item_type": "tipos", "material": "materiais", "gold_purity": "teores"}
+
+
+def _top_labels(bids: DataFrame) -> DataFrame:
+    """Each buyer's most frequent labels of each kind: count desc, label asc, first three."""
+    stacked = bids.select("cpf_cnpj_mascarado", F.inline(F.array(*[
+        F.struct(F.lit(out).alias("kind"), F.col(c).alias("label"))
+        for c, out in PROFILE_LABELS.items()])))
+    counts = (stacked.where(F.col("label").isNotNull())
+              .groupBy("cpf_cnpj_mascarado", "kind", "label").agg(F.count("*").alias("n")))
+
+    def top(kind):
+        mine = F.when(F.col("kind") == kind, F.struct((-F.col("n")).alias("k"), F.col("label").alias("v")))
+        return F.array_join(F.transform(F.slice(F.array_sort(F.collect_list(mine)), 1, TOP_LABELS),
+                                        lambda e: e["v"]), ", ")
+
+    return (counts.groupBy(F.col("cpf_cnpj_mascarado").alias("_k"))
+            .agg(*[top(out).alias(out) for out in PROFILE_LABELS.values()]))
 
 
 def buyer_profiles(bids: DataFrame) -> DataFrame:
@@ -68,11 +78,10 @@ def buyer_profiles(bids: DataFrame) -> DataFrame:
         .alias("estados"),
         F.min("auction_date").alias("primeira_data"),
         F.max("auction_date").alias("ultima_data"),
-    ], {"total_por_g_mediano": F.col("total_por_g")})
-    for col, out in [("item_type", "tipos"), ("material", "materiais"), ("gold_purity", "teores")]:
-        labels = _top_labels(bids, col, out).withColumnRenamed("cpf_cnpj_mascarado", "_k")
-        base = (base.join(labels, base["cpf_cnpj_mascarado"].eqNullSafe(F.col("_k")), "left")
-                .drop("_k"))
+    ], {"total_por_g_mediano": F.col("total_por_g")}, few_groups=False)
+    labels = _top_labels(bids)
+    # One row per buyer, kept because the total reads it again.
+    base = base.join(labels, base["cpf_cnpj_mascarado"].eqNullSafe(labels["_k"]), "left").persist()
     total = base.agg(F.sum("lance_total").alias("_all"))
     share = F.when(F.col("_all") == 0, F.lit(0.0)).otherwise(
         ratio(F.col("lance_total"), F.col("_all")))
@@ -92,6 +101,22 @@ def buyer_concentration(profiles: DataFrame) -> DataFrame:
                          "cumulative_share")
 
 
+RANKED_MEASURES = ["lotes", "premium_medio", "ratio_medio"]
+
+
+def buyer_rankings(profiles: DataFrame, n: int = 15) -> DataFrame:
+    """The ``n`` first buyers by lots won, by mean premium and by mean sale ratio."""
+    profiles = profiles.persist()  # one row per buyer, read once per measure
+    boards = [top_k(profiles.select(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"), "*"),
+                    [F.col("value").desc_nulls_last(), F.col("cpf_cnpj_mascarado").asc_nulls_last()], n)
+              for m in RANKED_MEASURES]
+    return reduce(DataFrame.unionByName, boards).select(
+        "measure", "rank", "cpf_cnpj_mascarado",
+        F.when(F.col("cpf_cnpj_mascarado").contains("/"), "CNPJ").otherwise("CPF").alias("buyer_kind"),
+        "value", percent(F.col("share")).alias("share_pct"), "lance_total", "tipos", "materiais",
+        "teores", "estados")
+
+
 def top_buyer_share(concentration: DataFrame) -> DataFrame:
     agg = concentration.agg(
         F.count("*").alias("_n"),
@@ -287,16 +312,16 @@ def band_histograms(current: DataFrame) -> DataFrame:
 FACETS = ["uf", "cidade", "item_type", "material", "gold_purity", "gem_group"]
 
 
-def facet_values(opportunities: DataFrame) -> DataFrame:
+def facet_values(open_lots: DataFrame) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(f).alias("facet"), F.col(f).cast("string").alias("value"))
                       for f in FACETS])
-    vals = (opportunities.select(F.inline(pairs))
+    vals = (open_lots.select(F.inline(pairs))
             .where(F.col("value").isNotNull() & (F.trim(F.col("value")) != "")).distinct())
     # Code-point order: compare the UTF-8 bytes.
     w = Window.partitionBy("facet").orderBy(F.encode(F.col("value"), "UTF-8"))
     facets = vals.select("facet", "value", F.row_number().over(w).cast("int").alias("position"),
                          F.lit(None).cast("date").alias("date_value"))
-    bounds = opportunities.agg(F.min("data_inicio_norm").alias("mn"), F.max("data_fim_norm").alias("mx"))
+    bounds = open_lots.agg(F.min("data_inicio_norm").alias("mn"), F.max("data_fim_norm").alias("mx"))
     b = bounds.select(F.inline(F.array(
         F.struct(F.lit("date_bounds").alias("facet"), F.lit("min").alias("value"),
                  F.lit(None).cast("int").alias("position"), F.col("mn").alias("date_value")),

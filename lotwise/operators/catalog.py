@@ -3,13 +3,12 @@
 Auctions are identified from results metadata when it is available (branch,
 auction number and start date), else from the document file id.  Catalogs
 are republished, so lots are reduced to their newest version per
-``(auction_key, lote)`` with a max-by aggregation that combines map-side
-before the shuffle.
+``(auction_key, lote)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.ids import decode_columns, file_id
@@ -132,20 +131,19 @@ LATEST_COLUMNS = ["auction_key", "lote", "pdf_path", "position", "catalog_set",
                   "descricao", "valor_minimo", "peso_g", "catalog_ts"]
 
 
-def latest_catalog_version(catalog: DataFrame, fkeys: DataFrame) -> DataFrame:
-    """Newest row per (auction_key, lote): latest file time (null oldest), then path, position."""
-    keyed = (catalog.join(fkeys.select("file_id", "auction_key", "file_ts"), "file_id", "left")
-             .where(F.col("auction_key").isNotNull() & F.col("lote").isNotNull()))
-    payload = ["pdf_path", "position", "catalog_set", "contrato", "descricao", "valor_minimo",
-               "peso_g", "file_ts"]
-    order = F.struct(F.col("file_ts").isNotNull(), "file_ts", "pdf_path", "position")
-    return (keyed.groupBy("auction_key", "lote")
-            .agg(F.max_by(F.struct(*payload), order).alias("r"))
-            .select("auction_key", "lote", *[F.col(f"r.{c}").alias(c) for c in payload[:-1]],
-                    F.col("r.file_ts").alias("catalog_ts")))
+def latest_catalog_version(catalog: DataFrame, fkeys: DataFrame, extra=()) -> DataFrame:
+    """Newest row per (auction_key, lote): latest file time (null oldest), then path, position.
 
-
-RESULT_TYPE_WORDS = ["resultado", "cpf", "cnpj"]
+    ``extra`` names further columns of ``catalog`` to keep.  A lot has a few
+    versions at most, so its rows are ranked in place: columns that a caller
+    does not read are never shuffled.
+    """
+    newest = Window.partitionBy("auction_key", "lote").orderBy(
+        *[F.col(c).desc_nulls_last() for c in ("file_ts", "pdf_path", "position")])
+    return (catalog.join(fkeys.select("file_id", "auction_key", "file_ts"), "file_id", "left")
+            .where(F.col("auction_key").isNotNull() & F.col("lote").isNotNull())
+            .withColumn("_version", F.row_number().over(newest)).where("_version = 1")
+            .withColumnRenamed("file_ts", "catalog_ts").select(*LATEST_COLUMNS, *extra))
 
 
 def auctions_with_results(bids: DataFrame, file_map: DataFrame) -> DataFrame:
@@ -163,4 +161,3 @@ def auctions_with_results(bids: DataFrame, file_map: DataFrame) -> DataFrame:
     return j.select("auction_key",
                     F.when(F.col("_b") & F.col("_f"), "both").when(F.col("_b"), "bids")
                     .otherwise("files").alias("source"))
-

@@ -6,16 +6,16 @@
 aggregations that both combine map-side:
 
 1. per group: the count n of non-null values and two quantile-sketch bounds
-   lo and hi whose ranks provably bracket the middle ranks (the sketch's rank
-   error is at most n / ``SKETCH_ACCURACY``);
-2. per group: how many values lie below lo, how many equal lo and hi, and the
-   sorted values strictly between them, about ``6 n / SKETCH_ACCURACY`` values.
-
-Ties at the bracket edges are counted, never collected, so a value repeated
-millions of times costs nothing.  Groups with at most ``SMALL_GROUP`` values
-collect all of them (a bounded list).  The median is then read at ranks
-floor((n-1)/2) and ceil((n-1)/2) and interpolated exactly as Spark's
-``percentile`` does.
+   lo and hi just below and above the middle (the sketch's rank error is at
+   most n / ``SKETCH_ACCURACY``);
+2. per group: how many values lie below lo and how many equal lo and hi, the
+   nearest values outside, and the sorted values strictly between them, about
+   ``6 n / SKETCH_ACCURACY`` values.
+
+Ties at the bounds are counted, never collected, so a value repeated millions
+of times costs nothing.  The median is then read at ranks floor((n-1)/2) and
+ceil((n-1)/2) and interpolated as Spark's ``percentile`` does.  A middle rank
+outside the bounds would be a wrong result, so it raises an error.
 """
 
 from __future__ import annotations
@@ -26,75 +26,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100000
-SMALL_GROUP = 100000
 _DELTA = 3.0 / SKETCH_ACCURACY
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    if not keys:
-        return left.crossJoin(right)
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
-    return left.join(r, cond, "left").drop(*[f"__r_{k}" for k in keys])
-
+def _value_at(rank: Column, name: str) -> Column:
+    """The value at a 0-based rank, from the counts and values kept around the middle."""
+    def c(part):
+        return F.col(f"{name}__{part}")
 
-def _value_at(k: Column, c_below, c_lo, inner, lo, hi) -> Column:
-    inner_idx = k - c_below - c_lo
-    return (F.when(k < c_below + c_lo, lo)
-            .when(inner_idx < F.size(inner), F.try_element_at(inner, (inner_idx + 1).cast("int")))
-            .otherwise(hi))
+    from_inner = rank - c("below") - c("at_lo")
+    from_hi = from_inner - F.size(c("inner"))
+    return (F.when(rank == c("below") - 1, c("under"))
+            .when((rank >= c("below")) & (from_inner < 0), c("lo"))
+            .when((from_inner >= 0) & (from_hi < 0),
+                  F.try_element_at(c("inner"), (from_inner + 1).cast("int")))
+            .when((from_hi >= 0) & (from_hi < c("at_hi")), c("hi"))
+            .when(from_hi == c("at_hi"), c("over"))
+            .otherwise(F.raise_error(F.lit(f"median of {name} lies outside its bounds"))
+                       .cast("double")))
 
 
-def grouped_medians(df: DataFrame, keys: list[str], values: dict[str, Column]) -> DataFrame:
+def grouped_medians(df: DataFrame, keys: list[str], values: dict[str, Column], aggs=(),
+                    few_groups: bool = False) -> DataFrame:
     """Exact interpolated medians of ``values`` (output name -> column) per ``keys`` group.
 
     Returns one row per group present in ``df`` (one row overall when ``keys``
-    is empty) with the keys and one double column per median; a group with no
-    non-null value gets null.
+    is empty) with the keys, the further aggregates ``aggs`` of ``df`` and one
+    double column per median; a group with no non-null value gets null.  Set
+    ``few_groups`` when the keys are labels of a bounded set: their bounds are
+    then broadcast, and no label's rows meet in one task.
     """
-    names = list(values)
-    base = df.select(*keys, *[values[n].cast("double").alias(n) for n in names])
-    pcts = F.array(F.lit(0.5 - _DELTA), F.lit(0.5 + _DELTA))
-    first = []
-    for n in names:
-        first += [F.count(n).alias(f"{n}__n"),
-                  F.percentile_approx(n, pcts, SKETCH_ACCURACY).alias(f"{n}__q")]
-    stats = base.groupBy(*keys).agg(*first) if keys else base.agg(*first)
-    for n in names:
-        small = F.col(f"{n}__n") <= SMALL_GROUP
-        stats = stats.withColumns({
-            f"{n}__lo": F.when(small, F.lit(float("-inf"))).otherwise(F.col(f"{n}__q")[0]),
-            f"{n}__hi": F.when(small, F.lit(float("inf"))).otherwise(F.col(f"{n}__q")[1]),
-        }).drop(f"{n}__q")
-    joined = _null_safe_join(base, stats, keys)
-    second = []
-    for n in names:
-        v, lo, hi = F.col(n), F.col(f"{n}__lo"), F.col(f"{n}__hi")
-        second += [
+    rows = df.withColumns({f"{n}__v": v.cast("double") for n, v in values.items()})
+    around = F.array(F.lit(0.5 - _DELTA), F.lit(0.5 + _DELTA))
+    stats = rows.groupBy(*keys).agg(*[a for n in values for a in (
+        F.count(f"{n}__v").alias(f"{n}__n"),
+        F.percentile_approx(f"{n}__v", around, SKETCH_ACCURACY).alias(f"{n}__q"))])
+    bounds = stats.select(*[F.col(k).alias(f"{k}__k") for k in keys], *[c for n in values for c in (
+        F.col(f"{n}__n"), F.col(f"{n}__q")[0].alias(f"{n}__lo"), F.col(f"{n}__q")[1].alias(f"{n}__hi"))])
+    if not keys:
+        rows = rows.join(F.broadcast(bounds), how="left")
+    else:
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{k}__k")) for k in keys])
+        rows = rows.join(F.broadcast(bounds) if few_groups else bounds, same, "left")
+    around_middle = []
+    for n in values:
+        v, lo, hi = F.col(f"{n}__v"), F.col(f"{n}__lo"), F.col(f"{n}__hi")
+        around_middle += [
             F.count_if(v < lo).alias(f"{n}__below"),
             F.count_if(v == lo).alias(f"{n}__at_lo"),
             F.count_if((v == hi) & (hi != lo)).alias(f"{n}__at_hi"),
+            F.max(F.when(v < lo, v)).alias(f"{n}__under"),
+            F.min(F.when(v > hi, v)).alias(f"{n}__over"),
             F.array_sort(F.collect_list(F.when((v > lo) & (v < hi), v))).alias(f"{n}__inner"),
-            F.first(f"{n}__n").alias(f"{n}__n"), F.first(f"{n}__lo").alias(f"{n}__lo"),
-            F.first(f"{n}__hi").alias(f"{n}__hi"),
+            *[F.max(f"{n}__{c}").alias(f"{n}__{c}") for c in ("n", "lo", "hi")],
         ]
-    agg = joined.groupBy(*keys).agg(*second) if keys else joined.agg(*second)
-    out = []
-    for n in names:
-        cnt = F.col(f"{n}__n")
-        pos = (cnt - 1) / 2.0
-        k1, k2 = F.floor(pos), F.ceil(pos)
-        args = (F.col(f"{n}__below"), F.col(f"{n}__at_lo"), F.col(f"{n}__inner"),
-                F.col(f"{n}__lo"), F.col(f"{n}__hi"))
-        v1, v2 = _value_at(k1, *args), _value_at(k2, *args)
-        med = F.when(cnt == 0, F.lit(None).cast("double")).when(k1 == k2, v1).otherwise(
-            (k2 - pos) * v1 + (pos - k1) * v2)
-        out.append(med.alias(n))
-    return agg.select(*keys, *out)
-
-
-def with_medians(aggregated: DataFrame, df: DataFrame, keys: list[str],
-                 values: dict[str, Column]) -> DataFrame:
-    """Join exact medians of ``df`` per ``keys`` onto an already aggregated frame."""
-    return _null_safe_join(aggregated, grouped_medians(df, keys, values), keys)
+    found = rows.groupBy(*keys).agg(*aggs, *around_middle)
+    medians = []
+    for n in values:
+        middle = (F.col(f"{n}__n") - 1) / 2.0
+        low, high = _value_at(F.floor(middle), n), _value_at(F.ceil(middle), n)
+        medians.append(F.when(F.col(f"{n}__n") > 0, F.when(F.floor(middle) == middle, low)
+                              .otherwise(0.5 * low + 0.5 * high)).alias(n))
+    return found.select(*[c for c in found.columns if "__" not in c], *medians)

@@ -48,9 +48,3 @@ def analyze_catalog_summary(analyzed: DataFrame, params: PricingParams = Pricing
         F.count_if(F.col("teor_detectado") == 0.986).alias("fine_986_lots"),
     ).withColumns({"spot_24k": F.lit(params.spot_24k), "fee_rate": F.lit(params.fee_rate),
                    "bid_markup": F.lit(params.bid_markup)})
-
-
-def priced_listing(listing_joined: DataFrame, catalog_priced: DataFrame) -> DataFrame:
-    """catalog_with_listing rows with the pricing and score of the same catalog row."""
-    cols = ["pdf_path", "position", "teor_detectado", "tipo_lote", "score_basico"] + PRICING_COLUMNS
-    return listing_joined.join(catalog_priced.select(*cols), ["pdf_path", "position"], "left")

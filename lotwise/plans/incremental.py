@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.ids import file_id
+from lotwise.operators.catalog import metadata_auction_key
 from lotwise.plans.warehouse import Warehouse
 from lotwise.sources import payloads as P
 from lotwise.sources.sinks import ensure_checkpoint_dir
@@ -91,7 +92,11 @@ class HistoricalLotsStore:
             .where(F.col("file_id").isNotNull()).distinct())
         new_keys = full.file_keys.join(touched_files, "file_id", "left_semi").select("auction_key")
         stored = self._stored()
-        keys = new_keys
+        # Auctions known only from results metadata: a results file tells that a lot was not sold.
+        announced = full.result_files.join(touched_files, "file_id", "left_semi").select(
+            metadata_auction_key(F.col("codigo_centralizadora"), F.col("co_leilao"), F.col("dt_inicio"))
+            .alias("auction_key"))
+        keys = new_keys.union(announced)
         if stored is not None:
             old_keys = (stored.withColumn("file_id", file_id(F.col("pdf_path")))
                         .join(touched_files, "file_id", "left_semi").select("auction_key"))

@@ -21,8 +21,10 @@ from lotwise.operators import documents as D
 from lotwise.operators import files as FL
 from lotwise.operators import reconcile as RC
 from lotwise.operators import search as S
+from lotwise.operators import trends as TR
 from lotwise.plans import catalog_reports as CR
-from lotwise.plans.warehouse import AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehouse
+from lotwise.plans.warehouse import (AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehouse, label_medians,
+                                     with_expected_ratio)
 from lotwise.sources import dimensions as DM
 from lotwise.sources import payloads as P
 from lotwise.sources.sinks import write_report, write_table
@@ -74,7 +76,8 @@ def parse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = Tables(spark, data_dir).doc_pages
     lots = D.extract_catalog_lots(pages)
     bids = D.extract_bid_results(pages)
-    summary = D.parse_summary(pages, lots, bids)
+    # One row per document, kept because the check reads it first.
+    summary = D.parse_summary(pages, lots, bids).persist()
     totals = summary.agg(F.sum("catalog_rows").alias("c"), F.sum("bid_rows").alias("b")).first()
     if not totals["c"] or not totals["b"]:
         raise ValueError(f"extraction produced {totals['c'] or 0} lots and {totals['b'] or 0} bids")
@@ -485,7 +488,8 @@ def band_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.facet_values(Warehouse(spark, data_dir).opportunities_wide(AS_OF_DEFAULT))
+    w = Warehouse(spark, data_dir)
+    return A.facet_values(w.open_lots(w.current_lots))
 
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,6 +527,39 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                       "result_files_listed", "files_logged", "files_stored")
 
 
+# --- prices through time ----------------------------------------------------------------
+def reserve_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published reserve price of each lot, with its period and change."""
+    w = Warehouse(spark, data_dir)
+    return TR.reserve_history(w.catalog, w.file_keys)
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lots that appeared, went or changed price between listing snapshots of a city."""
+    w = Warehouse(spark, data_dir)
+    return TR.listing_changes(w.listing_items, P.readable_snapshots(w.t.listing_payloads))
+
+
+def expected_bid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the expected bid per month, had it been forecast from earlier months only."""
+    bids = Warehouse(spark, data_dir).bids_table
+    medians = label_medians(TR.toward_later_months(bids), ["month"]).persist()
+    tested = TR.with_month(bids).where("month is not null and lance > 0 and valor_minimo > 0")
+    forecast = F.col("valor_minimo") * F.col("expected_ratio")
+    return TR.forecast_errors(with_expected_ratio(tested, medians, ["month"]).withColumn("forecast", forecast))
+
+
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past sales most like each open lot, and the bid they suggest."""
+    w = Warehouse(spark, data_dir)
+    return TR.comparable_sales(w.open_lots(w.current_lots), w.bids_table)
+
+
+def buyer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top buyers by lots won and by premium paid."""
+    return A.buyer_rankings(A.buyer_profiles(Warehouse(spark, data_dir).bids_table))
+
+
 # --- dimensions and the document store ------------------------------------------------
 # DuckDB statement of city_table (all states) over the raw cities table.
 CITY_TABLE_SQL = """

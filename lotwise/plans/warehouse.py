@@ -1,9 +1,10 @@
 """The warehouse tables: bids (``lances``), historical lots, current lots and
 the current opportunities view.
 
-``Warehouse`` wraps one data folder and builds each intermediate frame once
-per instance, so plans that share inputs (file keys, the newest catalog
-versions, the bids table) reuse the same logical plan.  Joins are plain
+``Warehouse`` wraps one data folder.  Only the small tables with a row per file
+are stored on the way; lots and bids stay plans, so a question reads and
+shuffles just the columns it needs.  Lots are classified where they are read,
+before any join, and their descriptions travel only to results that show them.  Joins are plain
 equi-joins: adaptive execution turns a side into a broadcast only when its
 measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and keeps the
 shuffle join otherwise.  Explicit broadcasts are used only for aggregates
@@ -22,7 +23,7 @@ from lotwise.functions.dates import find_date, first_non_empty
 from lotwise.functions.ids import file_id
 from lotwise.functions.numbers import br_money, ratio
 from lotwise.functions.pricing import clean_gold_flag, opportunity_score
-from lotwise.functions.rules import FEATURE_COLUMNS, with_lot_features
+from lotwise.functions.rules import FEATURE_COLUMNS, UNKNOWN_LOT, with_lot_features
 from lotwise.functions.text import norm_join_key
 from lotwise.operators import catalog as C
 from lotwise.operators.medians import grouped_medians
@@ -68,6 +69,30 @@ def listing_end(df=None):
     return find_date(first_non_empty(*[F.col(c) for c in END_ALIASES]))
 
 
+# Labels whose past sale ratios set the expected bid, and the column of each one's median.
+EXPECTED_RATIOS = {"material": "expected_material_ratio", "item_type": "expected_type_ratio",
+                   "gold_purity": "expected_purity_ratio"}
+
+
+def label_medians(bids: DataFrame, keys=()) -> DataFrame:
+    """Exact median sale ratio per ``keys`` and label of material, item type and purity."""
+    stacked = bids.select(*keys, "ratio", F.inline(F.array(*[
+        F.struct(F.lit(dim).alias("dim"), F.col(dim).alias("label")) for dim in EXPECTED_RATIOS])))
+    return grouped_medians(stacked, [*keys, "dim", "label"], {"median_ratio": F.col("ratio")},
+                           few_groups=True)
+
+
+def with_expected_ratio(lots: DataFrame, medians: DataFrame, keys=()) -> DataFrame:
+    """Add each lot's three expected ratios and their mean; labels without sales count as 1.5."""
+    for dim, name in EXPECTED_RATIOS.items():
+        ratios = medians.where(F.col("dim") == dim).select(
+            *keys, F.col("label").alias(dim), F.col("median_ratio").alias(name))
+        lots = (lots.join(F.broadcast(ratios), [*keys, dim], "left")
+                .withColumn(name, F.coalesce(name, F.lit(DEFAULT_RATIO))))
+    by_material, by_type, by_purity = (F.col(c) for c in EXPECTED_RATIOS.values())
+    return lots.withColumn("expected_ratio", (by_material + by_type + by_purity) / 3.0)
+
+
 class FrameTables:
     """Raw tables supplied as DataFrames; a missing one is an empty typed table."""
 
@@ -122,6 +147,10 @@ class Warehouse:
     def auction_keys(self) -> DataFrame:
         return self.file_keys.select(*C.AUCTION_KEY_COLUMNS)
 
+    @cached_property
+    def classified_catalog(self) -> DataFrame:
+        return with_lot_features(self.catalog)
+
     @cached_property
     def latest_catalog(self) -> DataFrame:
         return C.latest_catalog_version(self.catalog, self.file_keys)
@@ -132,17 +161,22 @@ class Warehouse:
 
     # --- bids ----------------------------------------------------------------
     @cached_property
-    def bids_table(self) -> DataFrame:
-        bids = C.conform_bids(self.t.bid_rows).withColumn(
-            "result_file_id", file_id(F.col("source_file")))
+    def keyed_bids(self) -> DataFrame:
+        """Bids with the key and date of their auction."""
         keys = self.file_keys.select(F.col("file_id").alias("result_file_id"), "auction_key",
                                      "auction_date")
+        return (C.conform_bids(self.t.bid_rows)
+                .withColumn("result_file_id", file_id(F.col("source_file")))
+                .join(keys, "result_file_id", "left"))
+
+    @cached_property
+    def bids_table(self) -> DataFrame:
         place = self.result_files.select(F.col("file_id").alias("result_file_id"), "uf", "cidade",
                                          "codigo_cidade")
-        lot = self.latest_catalog.select(
-            "auction_key", "lote", F.col("pdf_path").alias("catalog_pdf_path"), "contrato",
-            "descricao", "valor_minimo", "peso_g")
-        j = (bids.join(keys, "result_file_id", "left").join(place, "result_file_id", "left")
+        lot = (C.latest_catalog_version(self.classified_catalog, self.file_keys, FEATURE_COLUMNS)
+               .select("auction_key", "lote", F.col("pdf_path").alias("catalog_pdf_path"), "contrato",
+                       "descricao", "valor_minimo", "peso_g", *FEATURE_COLUMNS))
+        j = (self.keyed_bids.join(place, "result_file_id", "left")
              .join(lot, ["auction_key", "lote"], "left"))
         premium = ratio(F.col("lance"), F.col("valor_minimo")) - 1
         j = j.withColumns({
@@ -150,32 +184,32 @@ class Warehouse:
             "ratio": 1 + premium,
             "lance_por_g": ratio(F.col("lance"), F.col("peso_g")),
             "total_por_g": ratio(F.col("total"), F.col("peso_g")),
+            **{c: F.coalesce(F.col(c), F.lit(label)) for c, label in UNKNOWN_LOT.items()},
         })
-        return pin(with_lot_features(j).select(*BIDS_COLUMNS))
+        return j.select(*BIDS_COLUMNS)
 
     @cached_property
     def auctions_with_results(self) -> DataFrame:
-        return C.auctions_with_results(self.bids_table, self.result_files)
+        return C.auctions_with_results(self.keyed_bids, self.result_files)
 
     # --- historical lots -----------------------------------------------------
     def historical_lots_from(self, bids_table: DataFrame) -> DataFrame:
-        hist = self.catalog.where(F.col("catalog_set") == "historico")
-        keyed = (C.latest_catalog_version(hist, self.file_keys)
+        hist = self.classified_catalog.where(F.col("catalog_set") == "historico")
+        keyed = (C.latest_catalog_version(hist, self.file_keys, FEATURE_COLUMNS)
                  .withColumn("file_id", file_id(F.col("pdf_path"))))
         fk = self.file_keys.select("file_id", "auction_key", "file_ts", "auction_date")
         loose = (hist.join(fk, "file_id", "left")
                  .where(F.col("auction_key").isNull() | F.col("lote").isNull())
                  .select("auction_key", "lote", "pdf_path", "position", "contrato", "descricao",
                          "valor_minimo", "peso_g", "file_id",
-                         F.col("file_ts").alias("catalog_ts"))
-                 .distinct())
+                         F.col("file_ts").alias("catalog_ts"), *FEATURE_COLUMNS)
+                 .dropDuplicates(["pdf_path", "position"]))
         rows = keyed.select("auction_key", "lote", "pdf_path", "position", "contrato",
                             "descricao", "valor_minimo", "peso_g", "file_id",
-                            "catalog_ts").unionByName(loose)
+                            "catalog_ts", *FEATURE_COLUMNS).unionByName(loose)
         dates = self.file_keys.select("file_id", F.col("auction_date").alias("catalog_date"))
         place = self.result_files.select("file_id", "uf", "cidade")
         rows = rows.join(dates, "file_id", "left").join(place, "file_id", "left")
-        rows = with_lot_features(rows)
         sale = (bids_table.where(F.col("auction_key").isNotNull())
                 .select("auction_key", "lote", "lance", "total", "premium_vs_minimo",
                         "total_por_g", "cpf_cnpj_mascarado", "auction_date",
@@ -194,12 +228,12 @@ class Warehouse:
 
     @cached_property
     def historical_lots(self) -> DataFrame:
-        return pin(self.historical_lots_from(self.bids_table))
+        return self.historical_lots_from(self.bids_table)
 
     # --- current lots --------------------------------------------------------
     @cached_property
     def current_lots(self) -> DataFrame:
-        cur = self.catalog.where(F.col("catalog_set") == "vitrine")
+        cur = self.classified_catalog.where(F.col("catalog_set") == "vitrine")
         items = self.listing_items.withColumns({
             "_lk": norm_join_key(F.col("numeroDolote")), "_ck": norm_join_key(F.col("nuContrato")),
         }).where(F.col("_lk").isNotNull() & F.col("_ck").isNotNull())
@@ -234,43 +268,27 @@ class Warehouse:
             F.coalesce("l.l_codigo", "m.codigo_cidade").alias("codigo_cidade"),
             F.coalesce("l.l_inicio", find_date(F.col("m.data_inicio"))).alias("data_inicio_norm"),
             F.coalesce("l.l_fim", find_date(F.col("m.data_fim"))).alias("data_fim_norm"),
-            ratio(F.col("valor_minimo"), F.col("peso_g")).alias("minimo_por_g"),
+            ratio(F.col("valor_minimo"), F.col("peso_g")).alias("minimo_por_g"), *FEATURE_COLUMNS,
         )
-        return pin(with_lot_features(j).select(*CURRENT_COLUMNS))
+        return j.select(*CURRENT_COLUMNS)
 
     # --- opportunities -------------------------------------------------------
+    @staticmethod
+    def open_lots(current_lots: DataFrame, as_of=AS_OF_DEFAULT) -> DataFrame:
+        return current_lots.where(F.col("data_fim_norm") >= F.lit(as_of))
+
     @staticmethod
     def expected_ratio_table(bids_table: DataFrame) -> DataFrame:
-        """Exact median sale ratio per material, item type and purity label, in one pass.
+        """Exact median sale ratio per material, item type and purity label.
 
-        One row per (dimension, label): bounded by the label sets, so safe to broadcast.
+        One row per (dimension, label): bounded by the label sets, so safe to
+        broadcast, and kept, because three joins read it.
         """
-        stacked = bids_table.select(F.inline(F.array(*[
-            F.struct(F.lit(dim).alias("dim"), F.col(dim).alias("label"), F.col("ratio").alias("ratio"))
-            for dim in ("material", "item_type", "gold_purity")])))
-        return grouped_medians(stacked, ["dim", "label"], {"median_ratio": F.col("ratio")})
+        return label_medians(bids_table).persist()
 
     def current_opportunities_from(self, current_lots: DataFrame, bids_table: DataFrame,
                                    as_of=AS_OF_DEFAULT) -> DataFrame:
-        open_lots = current_lots.where(F.col("data_fim_norm") >= F.lit(as_of))
-        medians = self.expected_ratio_table(bids_table)
-
-        def dim_table(dim, name):
-            return F.broadcast(medians.where(F.col("dim") == dim)
-                               .select(F.col("label").alias(dim), F.col("median_ratio").alias(name)))
-
-        j = (open_lots.join(dim_table("material", "expected_material_ratio"), "material", "left")
-             .join(dim_table("item_type", "expected_type_ratio"), "item_type", "left")
-             .join(dim_table("gold_purity", "expected_purity_ratio"), "gold_purity", "left"))
-        d = F.lit(DEFAULT_RATIO)
-        j = j.withColumns({
-            "expected_material_ratio": F.coalesce("expected_material_ratio", d),
-            "expected_type_ratio": F.coalesce("expected_type_ratio", d),
-            "expected_purity_ratio": F.coalesce("expected_purity_ratio", d),
-        })
-        exp_ratio = (F.col("expected_material_ratio") + F.col("expected_type_ratio")
-                     + F.col("expected_purity_ratio")) / 3.0
-        j = j.withColumn("expected_ratio", exp_ratio)
+        j = with_expected_ratio(self.open_lots(current_lots, as_of), self.expected_ratio_table(bids_table))
         return j.withColumns({
             "expected_bid": F.col("valor_minimo") * F.col("expected_ratio"),
             "clean_gold_flag": clean_gold_flag(F.col("descricao")),

@@ -94,6 +94,20 @@ def unreadable_bodies(listing_payloads: DataFrame) -> DataFrame:
             .agg(F.count_if(F.try_parse_json("body").isNull()).alias("unreadable_bodies")))
 
 
+def _snapshot_columns() -> list[Column]:
+    """City and date of a listing snapshot, read from its file name; null when it has another form."""
+    name = _base_name(F.col("path"))
+    uf, city, date = [F.nullif(F.regexp_extract(name, _LISTING_NAME, i), F.lit("")) for i in (1, 2, 3)]
+    return [uf.alias("source_uf"), city.alias("source_codigo_cidade"),
+            F.try_to_date(date, "yyyy-MM-dd").alias("source_date")]
+
+
+def readable_snapshots(listing_payloads: DataFrame) -> DataFrame:
+    """City and date of every listing snapshot with at least one valid JSON body."""
+    return (listing_payloads.where(F.try_parse_json("body").isNotNull())
+            .select(*_snapshot_columns()).distinct())
+
+
 def listing_items(listing_payloads: DataFrame) -> DataFrame:
     """One flat row per listed record, pages cut at the first short page of each path."""
     # Exact repeated payload rows are read once (a hash aggregation spread by the
@@ -109,14 +123,9 @@ def listing_items(listing_payloads: DataFrame) -> DataFrame:
                        F.posexplode("records").alias("position", "_rec"))
            # One parse per record, in its own projection, read by every field below.
            .withColumn("_parsed", F.from_json("_rec", LISTING_RECORD_SCHEMA)))
-    name = _base_name(F.col("path"))
     parsed = F.col("_parsed")
     return rec.select(
-        "path", "page", "position", "fetched_at",
-        F.nullif(F.regexp_extract(name, _LISTING_NAME, 1), F.lit("")).alias("source_uf"),
-        F.nullif(F.regexp_extract(name, _LISTING_NAME, 2), F.lit("")).alias("source_codigo_cidade"),
-        F.try_to_date(F.nullif(F.regexp_extract(name, _LISTING_NAME, 3), F.lit("")),
-                      "yyyy-MM-dd").alias("source_date"),
+        "path", "page", "position", "fetched_at", *_snapshot_columns(),
         *[parsed[f].alias(f) for f in LISTING_FIELDS],
     )
 

@@ -10,7 +10,6 @@ table; reading it back cuts the lineage for the plans built on top of it.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +40,6 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.parquet(path)
 
 
-def read_written(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name))
-
-
 def write_report(tables: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
     """Write a named set of tables (one dataset per sheet) under ``reports/name``."""
     out = {}
@@ -54,17 +49,16 @@ def write_report(tables: dict[str, DataFrame], name: str) -> dict[str, DataFrame
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the cluster's ``spark.checkpoint.dir`` the context's checkpoint folder."""
+    """Make the cluster's ``spark.checkpoint.dir`` the context's checkpoint folder.
+
+    Without that setting, checkpoints go under the warehouse folder, which is shared too.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        # A single-machine session without a setting gets its own scratch folder.
-        conf = tempfile.mkdtemp(prefix="lotwise-checkpoints-")
+    conf = (spark.conf.get("spark.checkpoint.dir", None)
+            or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints"))
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
 
@@ -72,10 +66,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a new Parquet folder under the checkpoint folder and read it.
 
-    Used for frames that several later plans read (file keys, the bids,
-    current and historical lot tables): it cuts their lineage, so consumers
-    and task retries after a lost executor read stored columnar files instead
-    of rebuilding them from the raw tables.
+    Used for the tables with one row per file that several joins read: it cuts
+    their lineage, so consumers and task retries after a lost executor read
+    stored columnar files instead of rebuilding them from the raw payloads.
     """
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark)
