@@ -6,7 +6,7 @@ table as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions import rules as R
@@ -27,8 +27,8 @@ from lotwise.plans.warehouse import (AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehou
                                      with_expected_ratio)
 from lotwise.sources import dimensions as DM
 from lotwise.sources import payloads as P
-from lotwise.sources.sinks import write_report, write_table
-from lotwise.sources.tables import Tables
+from lotwise.sources.sinks import export_csv, table_location, write_report, write_table
+from lotwise.sources.tables import Tables, read_csv_first
 
 HOT_BUYER_EXAMPLE = "118.XXX.XXX-07"
 
@@ -247,16 +247,17 @@ def normalize_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Base addresses for links; callers pass their own.
-IMAGE_BASE = "https://images.example.org"
-PDF_BASE = "https://files.example.org/"
-SEARCH_URL = "https://search.example.org/lot"
+IMAGE_BASE = "https://img.example"
+PDF_BASE = "https://doc.example/"
+SEARCH_URL = "https://list.example/search"
 IMAGE_FIELDS = [("urlImagemCapa", "url_imagem_capa"), ("urlImagemFrente", "url_imagem_frente"),
                 ("urlImagemFrenteP", "url_imagem_frente_p"), ("urlImagemVerso", "url_imagem_verso"),
                 ("urlImagemVersoP", "url_imagem_verso_p")]
 
 
-def asset_links_of(items: DataFrame, image_base: str = IMAGE_BASE, pdf_base: str = PDF_BASE,
-                   search_url: str = SEARCH_URL) -> DataFrame:
+def link_columns(image_base: str = IMAGE_BASE, pdf_base: str = PDF_BASE,
+                 search_url: str = SEARCH_URL) -> dict[str, Column]:
+    """Addresses of a listing's images, notice, catalog and search page, by column name."""
     def image(col):
         v = trim_ws(F.col(col))
         return (F.when(v.isNull() | (v == ""), F.lit(None).cast("string"))
@@ -267,18 +268,35 @@ def asset_links_of(items: DataFrame, image_base: str = IMAGE_BASE, pdf_base: str
         return F.when(blank_to_null(F.col(col)).isNotNull(),
                       F.concat(F.lit(pdf_base), F.col(col), F.lit(".pdf")))
 
+    return {**{name: image(field) for field, name in IMAGE_FIELDS},
+            "edital_url": doc("edital"), "catalogo_url": doc("catalogo"),
+            "search_url": F.when(blank_to_null(F.col("id")).isNotNull(), F.lit(search_url))}
+
+
+def asset_links_of(items: DataFrame, image_base: str = IMAGE_BASE, pdf_base: str = PDF_BASE,
+                   search_url: str = SEARCH_URL) -> DataFrame:
     lookup = F.concat(F.coalesce("sgUf", F.lit("")), F.lit(" lote "), F.coalesce("numeroDolote", F.lit("")),
                       F.lit(" contrato "), F.coalesce("nuContrato", F.lit("")))
-    return items.select("path", "page", "position", *[image(s).alias(d) for s, d in IMAGE_FIELDS],
-                        doc("edital").alias("edital_url"), doc("catalogo").alias("catalogo_url"),
-                        F.when(blank_to_null(F.col("id")).isNotNull(), F.lit(search_url))
-                        .alias("search_url"), lookup.alias("lookup_text"))
+    links = link_columns(image_base, pdf_base, search_url)
+    return items.select("path", "page", "position", *[c.alias(name) for name, c in links.items()],
+                        lookup.alias("lookup_text"))
 
 
 def asset_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return asset_links_of(P.listing_items(Tables(spark, data_dir).listing_payloads))
 
 
+def current_lot_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lots with the branch, pick-up address, dates, links and place of their listing."""
+    return Warehouse(spark, data_dir).current_lot_details(link_columns())
+
+
+def stacked_listings(spark: SparkSession, data_dir: str, csv_paths: list[str]) -> DataFrame:
+    """The first CSV listing that exists in ``csv_paths``, stacked with the JSON snapshots."""
+    return P.stacked_listings(read_csv_first(spark, csv_paths, P.SAVED_LISTING_SCHEMA),
+                              P.listing_items(Tables(spark, data_dir).listing_payloads))
+
+
 def catalog_with_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
     return RC.catalog_with_listing(w.catalog.where(F.col("catalog_set") == "vitrine"), w.listing_items)
@@ -699,14 +717,17 @@ def opportunity_report(spark: SparkSession, data_dir: str, include=(), mode: str
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the warehouse tables and every view, and return each one's row count.
 
-    Tables: lances, historical_lots, current_lots, buyers, result_files; views
-    are computed from the written tables and written under ``views/``.
+    Tables: lances, historical_lots, current_lots, buyers, result_files, history_periods
+    and history_files.  Views are computed from the written tables, written under
+    ``views/`` and exported as CSV under ``exports/``.
     """
     w = Warehouse(spark, data_dir)
     tables = {
         "result_files": write_table(w.result_files, "result_files"),
         "lances": write_table(w.bids_table, "lances"),
         "current_lots": write_table(w.current_lots, "current_lots"),
+        "history_periods": write_table(DM.normalize_periods(w.t.periods), "history_periods"),
+        "history_files": write_table(FL.unique_files(w.t.lot_file_map), "history_files"),
     }
     tables["historical_lots"] = write_table(w.historical_lots_from(tables["lances"]), "historical_lots")
     tables["buyers"] = write_table(A.buyer_profiles(tables["lances"]), "buyers")
@@ -729,5 +750,6 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     written = dict(tables)
     for name, df in views.items():
         written[name] = write_table(df, f"views/{name}")
+        export_csv(written[name], table_location(spark, f"exports/{name}"))
     counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "name string, rows long")

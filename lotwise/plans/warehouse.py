@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import find_date, first_non_empty
@@ -24,7 +24,7 @@ from lotwise.functions.ids import file_id
 from lotwise.functions.numbers import br_money, ratio
 from lotwise.functions.pricing import clean_gold_flag, opportunity_score
 from lotwise.functions.rules import FEATURE_COLUMNS, UNKNOWN_LOT, with_lot_features
-from lotwise.functions.text import norm_join_key
+from lotwise.functions.text import blank_to_null, norm_join_key
 from lotwise.operators import catalog as C
 from lotwise.operators.medians import grouped_medians
 from lotwise.sources import payloads as P
@@ -57,6 +57,18 @@ OPPORTUNITY_COLUMNS = ["pdf_path", "position", "lote", "contrato", "descricao",
                        "expected_type_ratio", "expected_purity_ratio", "expected_ratio",
                        "expected_bid", "clean_gold_flag", "opportunity_score"]
 
+# Details of a lot and the field of its listing that holds each.
+LISTING_DETAILS = {
+    "listing_id": "id", "listing_leilao": "coLeilao", "listing_descricao": "deContrato",
+    "listing_centralizadora": "noCentralizadora", "listing_local_retirada": "deLocalEndereco",
+    "listing_data_divulgacao": "dataDivulgacao", "listing_data_resultado": "dataResultado",
+    "listing_data_lance": "dataDeLance", "listing_edital_file_id": "edital",
+    "listing_catalogo_file_id": "catalogo",
+}
+# Names under which a listing's record may give its place.
+PLACE_FIELDS = {"uf": ("uf", "siglaUf"), "cidade": ("cidade", "nome_cidade", "nomeCidade", "nome"),
+                "codigo_cidade": ("codigo_cidade", "codigoCidade", "codigo")}
+
 START_ALIASES = ["dataInicio", "dataInicioLance", "inicioLance"]
 END_ALIASES = ["dataFim", "dataFimLance", "fimLance"]
 
@@ -233,14 +245,18 @@ class Warehouse:
     # --- current lots --------------------------------------------------------
     @cached_property
     def current_lots(self) -> DataFrame:
+        return self.current_lots_with(self.listing_items, {})
+
+    def current_lots_with(self, listing_items: DataFrame, more: dict[str, Column]) -> DataFrame:
+        """Current lots with ``more`` columns of the listing that each lot matched, null without one."""
         cur = self.classified_catalog.where(F.col("catalog_set") == "vitrine")
-        items = self.listing_items.withColumns({
+        items = listing_items.withColumns({
             "_lk": norm_join_key(F.col("numeroDolote")), "_ck": norm_join_key(F.col("nuContrato")),
         }).where(F.col("_lk").isNotNull() & F.col("_ck").isNotNull())
         lcols = {
             "listing_id": F.col("id"), "listing_valor_raw": F.col("valor"),
             "l_uf": F.col("source_uf"), "l_codigo": F.col("source_codigo_cidade"),
-            "l_inicio": listing_start(), "l_fim": listing_end(),
+            "l_inicio": listing_start(), "l_fim": listing_end(), **more,
         }
         first_listing = (items.groupBy("_lk", "_ck")
                          .agg(F.min_by(F.struct(*[c.alias(n) for n, c in lcols.items()]),
@@ -269,8 +285,24 @@ class Warehouse:
             F.coalesce("l.l_inicio", find_date(F.col("m.data_inicio"))).alias("data_inicio_norm"),
             F.coalesce("l.l_fim", find_date(F.col("m.data_fim"))).alias("data_fim_norm"),
             ratio(F.col("valor_minimo"), F.col("peso_g")).alias("minimo_por_g"), *FEATURE_COLUMNS,
+            *[F.col(f"l.{name}").alias(name) for name in more],
         )
-        return j.select(*CURRENT_COLUMNS)
+        return j.select(*CURRENT_COLUMNS, *more)
+
+    def current_lot_details(self, links: dict[str, Column]) -> DataFrame:
+        """Each current lot with its listing's details, ``links`` (columns over a listing) and place.
+
+        A place is the first one given by the listing's record, else that of the lot.
+        """
+        fields = tuple(f for names in PLACE_FIELDS.values() for f in names)
+        places = {f"_{place}": F.coalesce(*[blank_to_null(F.col(f)) for f in names])
+                  for place, names in PLACE_FIELDS.items()}
+        details = {name: F.col(field) for name, field in LISTING_DETAILS.items() if name != "listing_id"}
+        lots = self.current_lots_with(P.listing_items(self.t.listing_payloads, fields), {**details, **links, **places})
+        lots = lots.withColumns({p: F.coalesce(F.col(f"_{p}"), blank_to_null(F.col(p))) for p in PLACE_FIELDS})
+        parts = [F.coalesce(c, F.lit("")) for c in ("uf", "cidade", "lote", "contrato")]
+        return lots.select("pdf_path", "position", "lote", "contrato", *PLACE_FIELDS, *LISTING_DETAILS, *links,
+                           F.format_string("%s %s lote %s contrato %s", *parts).alias("lookup_text"))
 
     # --- opportunities -------------------------------------------------------
     @staticmethod

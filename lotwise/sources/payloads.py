@@ -28,7 +28,10 @@ LISTING_FIELDS = [
     "edital", "catalogo", "urlImagemCapa", "urlImagemFrente", "urlImagemFrenteP",
     "urlImagemVerso", "urlImagemVersoP", "arquivosPublicados",
 ]
-LISTING_RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in LISTING_FIELDS])
+# A listing saved as CSV.
+SAVED_LISTING_SCHEMA = T.StructType(
+    [T.StructField("source_uf", T.StringType()), T.StructField("source_codigo_cidade", T.StringType()),
+     T.StructField("source_date", T.DateType())] + [T.StructField(f, T.StringType()) for f in LISTING_FIELDS])
 
 # Keys searched, in order, for the record list of an object body.
 LISTING_LIST_KEYS = ["lotes", "itens", "items", "data", "results"]
@@ -108,28 +111,47 @@ def readable_snapshots(listing_payloads: DataFrame) -> DataFrame:
             .select(*_snapshot_columns()).distinct())
 
 
-def listing_items(listing_payloads: DataFrame) -> DataFrame:
-    """One flat row per listed record, pages cut at the first short page of each path."""
-    # Exact repeated payload rows are read once (a hash aggregation spread by the
-    # whole row, so a large snapshot file does not land in one task).
-    payloads = listing_payloads.dropDuplicates(["path", "page", "fetched_at", "body"])
+def listing_items(listing_payloads: DataFrame, more_fields: tuple[str, ...] = ()) -> DataFrame:
+    """One flat row per listed record, pages cut at the first short page of each path.
+
+    A page saved more than once counts once, as last fetched; equal times go to the
+    greater body.  ``more_fields`` are further fields of the records, added as text.
+    """
+    # Grouped by path and page, so that a large snapshot file does not land in one task.
+    payloads = (listing_payloads.where(F.try_parse_json("body").isNotNull()).groupBy("path", "page")
+                .agg(F.max(F.struct("fetched_at", "body")).alias("newest"))
+                .select("path", "page", "newest.*"))
     # Parsed pages are pinned: both the page cut and the records read them.
     pages = pin(listing_pages(payloads).withColumn("_n", F.size("records")))
     last = (pages.where(F.col("_n") < LISTING_PAGE_SIZE).groupBy("path")
             .agg(F.min("page").alias("_last_page")))
     kept = (pages.join(last, "path", "left")
             .where(F.col("_last_page").isNull() | (F.col("page") <= F.col("_last_page"))))
+    fields = [*LISTING_FIELDS, *more_fields]
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     rec = (kept.select("path", "page", "fetched_at",
                        F.posexplode("records").alias("position", "_rec"))
            # One parse per record, in its own projection, read by every field below.
-           .withColumn("_parsed", F.from_json("_rec", LISTING_RECORD_SCHEMA)))
+           .withColumn("_parsed", F.from_json("_rec", schema)))
     parsed = F.col("_parsed")
     return rec.select(
         "path", "page", "position", "fetched_at", *_snapshot_columns(),
-        *[parsed[f].alias(f) for f in LISTING_FIELDS],
+        *[parsed[f].alias(f) for f in fields],
     )
 
 
+def stacked_listings(saved: DataFrame, items: DataFrame) -> DataFrame:
+    """Listings saved as CSV above those read from JSON snapshots, told apart by ``origin``.
+
+    Columns that a side lacks are null there, and so are empty texts on both sides.
+    """
+    names = ["path", "page", "position", "source_uf", "source_codigo_cidade", "source_date", *LISTING_FIELDS]
+    texts = {f: F.nullif(F.col(f), F.lit("")) for f in ("source_uf", "source_codigo_cidade", *LISTING_FIELDS)}
+    parts = [part.withColumns(texts).withColumn("origin", F.lit(origin))
+             for origin, part in (("csv", saved), ("json", items.select(*names)))]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select("origin", *names)
+
+
 def _vtext(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$.{key}", "string")
 

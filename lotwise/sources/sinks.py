@@ -78,8 +78,9 @@ def pin(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header, quoting embedded quotes and newlines."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write ``df`` as CSV with a header; quotes, line breaks and outer white space survive."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -83,7 +83,7 @@ class Tables:
 def read_csv_first(spark: SparkSession, paths: list[str], schema) -> DataFrame:
     """Read the first existing CSV of a priority list as text, conformed to ``schema`` by name.
 
-    Columns missing from the file become typed nulls; extra columns are dropped.
+    Columns missing from the file become typed nulls, as do empty cells; extra columns are dropped.
     With no existing file the result is an empty table of that schema.
     """
     from pyspark.sql import functions as F
@@ -95,7 +95,7 @@ def read_csv_first(spark: SparkSession, paths: list[str], schema) -> DataFrame:
         if hp.getFileSystem(conf).exists(hp):
             raw = (spark.read.option("header", True).option("multiLine", True)
                    .option("escape", '"').csv(p))
-            cols = [raw[f.name].cast(f.dataType).alias(f.name) if f.name in raw.columns
+            cols = [F.nullif(raw[f.name], F.lit("")).cast(f.dataType).alias(f.name) if f.name in raw.columns
                     else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
             return raw.select(*cols)
     return spark.createDataFrame([], schema)
