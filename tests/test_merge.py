@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import tempfile
 
 from lotwise.plans import jobs
+from lotwise.plans.incremental import HistoricalLotsStore
 from lotwise.plans.warehouse import Warehouse
+from lotwise.sources.tables import SCHEMAS
 
 
 def test_merge_equals_rebuild(spark, data_root):
@@ -15,3 +20,22 @@ def test_merge_equals_rebuild(spark, data_root):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_results_announced_in_a_later_batch_change_the_sale_status(spark):
+    # Made-up auction without bids: its results file appears a month after its catalog.
+    catalog, results = "55552025000000720250301101010", "55552025000000720250401101010"
+
+    def announce(month, file, kind):
+        body = json.dumps([{"coLeilao": "7/2025", "codigoCentralizadora": "5555", "dtInicio": "20/03/2025",
+                            "arquivosPublicados": [{"nome": file, "tipoArquivo": kind}]}])
+        path = f"raw/resultados/resultados_SP_9000001_2025-{month}-01_2025-{month}-28.json"
+        return spark.createDataFrame([(path, dt.datetime(2025, 6, 1), body)], SCHEMAS["result_payloads"])
+
+    store = HistoricalLotsStore(spark, os.path.join(tempfile.mkdtemp(prefix="merge-"), "store"))
+    lot = (f"data/{catalog}.pdf", "historico", 0, "5555.000001-1", None, "ANEL OURO", "1000.0", "2.0")
+    store.merge("march", {"catalog_rows": spark.createDataFrame([lot], SCHEMAS["catalog_rows"]),
+                          "result_payloads": announce("03", catalog, "Catálogo")})
+    assert [r["sale_status"] for r in store.table().collect()] == ["sem resultado coletado"]
+    store.merge("april", {"result_payloads": announce("04", results, "Resultado CPF")})
+    assert [r["sale_status"] for r in store.table().collect()] == ["nao vendido"]
