@@ -70,7 +70,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     forest = secret_scan.fit(docs)
     found = secret_scan.secrets(forest, F.col("text"), F.col("source"))
-    return docs.select("doc_id", F.explode(found).alias("f")).select("doc_id", "f.*")
+    return docs.select("doc_id", F.explode(found).alias("f")).select("doc_id", "f.value", "f.name", "f.probability")
 
 
 #: (verdict, host, path prefix)

@@ -1,10 +1,12 @@
 """Secret scanning with a random forest that removes false alarms.
 
-A candidate is a long run of key characters with a digit in it.  The forest judges it
-by its length, its character transitions, how much of it dictionary words cover, the
-path it was found under and the words beside it.  It learns from labelled findings:
-``known_kind`` labels those that a provider's format, the name they are assigned to or
-their plain form gives away; the forest then decides on all candidates.
+Candidates are values assigned to a credential's name, whatever their length or signs,
+passwords in addresses, keys in a provider's own format, and long runs of key characters
+with a digit in them.  ``known_kind`` labels those that a format, the name they are
+assigned to or their plain form gives away, and these labels stand.  The forest learns
+from them and decides on all other candidates, by their length, their character
+transitions, how much of them dictionary words cover, the path they were found under and
+the words beside them.
 
 The fitted trees become one column expression, so a scan is a single pass over the
 texts without a shuffle or a Python process.
@@ -21,14 +23,51 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.scratch import Scratch
 
-#: A candidate with the word before it and what stands between them.
-CANDIDATE = r"""(?:\b([A-Za-z_]{2,32}+)(["'`]?\s?[:=]\s?["'`]?|\s["'`(]?))?(?<![\w+/@.-])(?=[A-Za-z+/_-]{0,200}[0-9])([\w+/-]{16,}+)(?![@.]\w)"""
-#: Formats that providers give their keys.
-KEY_FORMATS = r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_\w{36}|xox[abp]-[\w-]{20,}|sk_live_\w{24,}|AIza[\w-]{35})$"
+#: Formats that providers give their keys, by the name of the format.
+KEY_FORMATS = {
+    "aws": r"A[KS]IA[0-9A-Z]{16}",
+    "github": r"gh[pousr]_\w{36,255}+|github_pat_\w{22,255}+",
+    "gitlab": r"glpat-[\w-]{20,}+",
+    "slack": r"xox[abeoprs]-[\w-]{10,}+",
+    "stripe": r"[rs]k_(?:live|test)_\w{16,}+",
+    "google": r"AIza[\w-]{35}|ya29\.[\w-]{20,}+|GOCSPX-[\w-]{20,}+",
+    "sendgrid": r"SG\.[\w-]{16,}+\.[\w-]{16,}+",
+    "jwt": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+",
+    "model": r"sk-[\w-]{32,}+|hf_\w{30,}+",
+    "package": r"npm_\w{36}|pypi-[\w-]{50,}+",
+    "shop": r"shp(?:at|ca|pa|ss)_[0-9a-fA-F]{32}",
+    "cloud": r"do[opr]_v1_[0-9a-f]{64}",
+    "mail": r"key-[0-9a-f]{32}",
+    "webhook": r"hooks\.slack\.com/(?:services|workflows)/[\w/-]{20,}+|hooks\.zapier\.com/hooks/catch/[\w/-]{8,}+"
+               r"|discord(?:app)?\.com/api/webhooks/[0-9]+/[\w-]{20,}+|[\w-]*+\.?webhook\.office\.com/[\w/@-]{30,}+",
+    "pem": r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----[^-]++-----END [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----",
+}
 #: Names that hold credentials.
-SECRET_NAMES = r"(?i)(passw|secret|token|api_?key|credential|private)"
+SECRET_NAMES = (r"(?i:passw|passphrase|pwd|secret|token|credential|private|authorization"
+                r"|(?:api|access|account|auth|encryption|signing|master)[_-]?key)")
+#: A user and password in an address; the value runs up to the last ``@`` before the path.
+ADDRESS = r"([A-Za-z][\w+.-]{1,30}+://[^\s/?#:@\"'<>]*+:)([^\s/\"'<>]{1,300})@"
+#: A value assigned to a credential's name: in quotes, bare, or as an element's text.
+ASSIGNED = (r"(?=[\w-]{3,80}+(?:[\"'`\]\\]{0,3}[ \t]{0,3}[:=]|>))([\w-]{0,60}?" + SECRET_NAMES + r"[\w-]*+)(?:"
+            r"([\"'`\]\\]{0,3}[ \t]{0,3}(?::[ \t]?\w{1,30}[ \t]=|=>|:=|={1,3}|:)[ \t]{0,3}(?:(?i:bearer|basic)[ \t])?"
+            r"(?:[bfruBFRU@]{1,2}(?=[\"']))?)"
+            r"(?:(\\?[\"'`])(?!\3)([^\n]{1,4000}?)(?<!\\)\3"
+            r"|((?:[^\s\"'`<>,;&\\]|[,;&](?!\s|\z|[\w.-]{1,40}+[ \t]?[=:]))++))"
+            r"|(>)([^<>\n]{1,4000}+)</)")
+#: A long run of key characters with a digit, or several joined by dots, and the word before it.
+RUN = (r"(?:([A-Za-z_]{2,32}+)([\"'`]?\s?[:=]\s?[\"'`]?|\s[\"'`(]?))?(?<![\w+/@.-])(?=[A-Za-z+/_.-]{0,200}[0-9])"
+       r"([\w+/-]{16,}+(?![@.]\w)|(?=[\w.-]{24})[\w-]{5,}+(?:\.[\w-]{5,}+){1,4}+(?![@.]\w))")
+CANDIDATE = (r"(?<![A-Za-z0-9])(?:" + ASSIGNED + "|" + ADDRESS + r"|((?=[AadeghknprswxySGD-])(?:"
+             + "|".join(KEY_FORMATS.values()) + r"))(?![A-Za-z0-9])|" + RUN + ")")
+#: The groups of ``CANDIDATE`` that hold a name, what follows it, the address before a password, and a value.
+NAMES, BETWEEN, ADDRESSES, VALUES = (1, 11), (2, 3, 6, 12), (8,), (4, 5, 7, 9, 10, 13)
 #: Plain forms: numbers, dates and counters, and words joined by signs.
 PLAIN_FORMS = r"^([0-9/_+-]+|([A-Za-z]+[/_+-])+[A-Za-z]*[0-9]{0,4}|[A-Za-z]+[0-9]{1,4})$"
+#: What stands in a credential's place without being one: variables, blanks and types.
+STAND_INS = (r"(?i)^(\W{1,3}|\$?\{.*\}|\$\w+|\$\(.*\)|<.*>|\[.*\]|%\(?\w*\)?s|%\w+%|x{3,}|\*{3,}|none|null|nil|true|false"
+             r"|undefined|str|string|bytes|text|required|optional|password|passwd|secret|token|your[_ -].*)$")
+#: Code that reads a value from elsewhere.
+READS = r"^[A-Za-z_][\w.]*[(\[]"
 TEST_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
 DICTIONARY = ("about after and are back data file for from have home http image index info link list "
               "main name not number page part post report search section site table test text that the "
@@ -53,23 +92,49 @@ def _features(value: Column, name: Column, between: Column, path: Column) -> Col
         _share(value, r"[0-9]"), _share(value, r"[A-Z]"), _share(value, r"[^0-9a-fA-F]"),
         _share(value, r"[aeiouAEIOU][b-df-hj-np-tv-zB-DF-HJ-NP-TV-Z]"),
         _share(value, "(?i)(" + "|".join(DICTIONARY) + ")"),
-        path.rlike(TEST_PATHS), name.rlike(SECRET_NAMES), between.rlike("[:=]"), between.rlike("[\"'`]"))))
+        path.rlike(TEST_PATHS), name.rlike(SECRET_NAMES), between.rlike("[:=>]"), between.rlike("[\"'`]"))))
 
 
-def known_kind(value: Column, name: Column, between: Column) -> Column:
+def form_of(value: Column, name: Column, between: Column, address: Column) -> Column:
+    """How a value was found: by the name of its key format, in an address, assigned, or as a bare run."""
+    form = F.when(address != "", "address")
+    for format_name, pattern in KEY_FORMATS.items():
+        form = form.when(value.rlike(f"^(?:{pattern})$"), format_name)
+    return form.when(name.rlike(SECRET_NAMES) & between.rlike("[:=>]"), "assigned").otherwise("bare")
+
+
+def known_kind(form: Column, value: Column, name: Column, between: Column) -> Column:
     """1 for a sure secret, 0 for a sure false alarm, else null."""
-    return (F.when(value.rlike(KEY_FORMATS), 1.0).when(value.rlike(PLAIN_FORMS), 0.0)
-            .when(name.rlike(SECRET_NAMES) & between.rlike("[:=]"), 1.0))
+    quoted = between.rlike("[\"'`]$")
+    amount = value.rlike("^[0-9.,]{1,9}$") & ~name.rlike("(?i)passw|pwd|secret")
+    assigned = (F.when(value.rlike(STAND_INS) | amount | (F.lower(value) == F.lower(name)), 0.0).when(quoted, 1.0)
+                .when(value.rlike(READS), 0.0).when(value.rlike("[0-9]") | between.rlike("^[=>]$"), 1.0))
+    return (F.when(form == "assigned", assigned)
+            .when(form == "address", F.when(value.rlike(STAND_INS), 0.0).otherwise(1.0))
+            .when(form != "bare", 1.0).when(value.rlike(PLAIN_FORMS), 0.0))
 
 
 def findings(text: Column, path: Column) -> Column:
-    """All candidates of a text, as an array of (value, name, kind, features)."""
-    def describe(match: Column) -> Column:
-        name, between, value = (F.regexp_extract(match, CANDIDATE, i) for i in (1, 2, 3))
+    """All candidates of a text, as an array of (value, name, before, form, kind, features).
+
+    ``before`` is what the match holds in front of the value.
+    """
+    def parts(match: Column) -> Column:
+        name, between, address, value = (F.concat(*(F.regexp_extract(match, CANDIDATE, i) for i in groups))
+                                         for groups in (NAMES, BETWEEN, ADDRESSES, VALUES))
+        return F.struct(name.alias("name"), between.alias("between"), address.alias("address"), value.alias("value"))
+
+    def formed(m: Column) -> Column:
+        return F.struct(m.alias("m"), form_of(m["value"], m["name"], m["between"], m["address"]).alias("form"))
+
+    def describe(f: Column) -> Column:
+        value, name, between = f["m"]["value"], f["m"]["name"], f["m"]["between"]
         return F.struct(value.alias("value"), name.alias("name"),
-                        known_kind(value, name, between).alias("kind"),
+                        F.concat(name, between, f["m"]["address"]).alias("before"), f["form"].alias("form"),
+                        known_kind(f["form"], value, name, between).alias("kind"),
                         _features(value, name, between, path).alias("features"))
-    return F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), describe)
+    found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    return F.transform(F.transform(F.transform(found, parts), formed), describe)
 
 
 def _vote(lines: list[str], features: Column) -> Column:
@@ -84,25 +149,28 @@ def _vote(lines: list[str], features: Column) -> Column:
 
 
 class Forest:
-    """Share of trees that call a finding a secret."""
+    """Share of trees that call a finding a secret; findings whose kind is known keep it."""
 
     def __init__(self, labelled: DataFrame):
-        """Fit on (kind, features); without findings of both kinds, the kind itself decides."""
-        kinds = {r.kind: r["count"] for r in labelled.where("kind is not null").groupBy("kind").count().collect()}
+        """Fit on (value, form, kind, features), each value once; without both kinds there are no trees."""
+        rows = labelled.where("kind is not null").groupBy("kind", "form", "value").agg(
+            F.min("features").alias("features"))
+        counts = rows.groupBy("kind", "form").count().collect()  # one row for each label and form
         self.trees: list[list[str]] = []
-        if len(kinds) < 2:
+        if len({r.kind for r in counts}) < 2:
             return
-        draw = F.pmod(F.xxhash64("value"), F.lit(1 << 20)) * sum(kinds.values()) < SAMPLE * (1 << 20)
-        rows = labelled.where("kind is not null").where(draw | (F.lit(sum(kinds.values()) <= SAMPLE)))
-        model = RandomForestClassifier(labelCol="kind", featuresCol="x", numTrees=TREES, maxDepth=DEPTH,
-                                       seed=11).fit(rows.select("kind", array_to_vector("features").alias("x")))
+        total = sum(r["count"] for r in counts)
+        drawn = (F.pmod(F.xxhash64("value"), F.lit(1 << 20)) * total < SAMPLE * (1 << 20)) | F.lit(total <= SAMPLE)
+        model = RandomForestClassifier(labelCol="kind", featuresCol="x", numTrees=TREES, maxDepth=DEPTH, seed=11).fit(
+            rows.where(drawn).select("kind", array_to_vector("features").alias("x")))
         for part in re.split(r"\n\s*Tree \d+ \(weight [\d.]+\):\n", model.toDebugString)[1:]:
             self.trees.append([line for line in part.split("\n") if line.strip()])
 
-    def probability(self, kind: Column, features: Column) -> Column:
+    def probability(self, form: Column, kind: Column, features: Column) -> Column:
+        """Without trees, a value of unknown kind counts as a secret if a credential's name has it."""
         if not self.trees:
-            return F.coalesce(kind, F.lit(0.0))
-        return sum((_vote(list(t), features) for t in self.trees), F.lit(0.0)) / len(self.trees)
+            return F.coalesce(kind, F.when(form == "assigned", 0.5).otherwise(0.0))
+        return F.coalesce(kind, sum((_vote(list(t), features) for t in self.trees), F.lit(0.0)) / len(self.trees))
 
 
 def fit(docs: DataFrame, text_col: str = "text", path_col: str = "source") -> Forest:
@@ -112,17 +180,27 @@ def fit(docs: DataFrame, text_col: str = "text", path_col: str = "source") -> Fo
 
 
 def secrets(forest: Forest, text: Column, path: Column, least: float = 0.5) -> Column:
-    """Findings of a text that the forest upholds, as an array of (value, name, probability).
+    """Secrets of a text, as an array of (value, name, probability, before).
 
-    A null text gives null, one without candidates an empty array.
+    ``before`` is what stands directly in front of the value and led to it.  A null text
+    gives null, one without candidates an empty array.
     """
     judged = F.transform(findings(text, path.cast("string")), lambda f: F.struct(
         f["value"].alias("value"), f["name"].alias("name"),
-        forest.probability(f["kind"], f["features"]).alias("probability")))
+        forest.probability(f["form"], f["kind"], f["features"]).alias("probability"), f["before"].alias("before")))
     return F.filter(judged, lambda f: f["probability"] >= least)
 
 
 def redact(text: Column, found: Column) -> Column:
-    """The text with each secret's value replaced; without secrets it stays as it is."""
-    return F.when(F.size(found) > 0, F.aggregate(
-        found, text, lambda t, f: F.replace(t, f["value"], F.lit(REDACTED)))).otherwise(text)
+    """The text with each secret's value replaced; without secrets it stays as it is.
+
+    A value is replaced wherever it stands, but a short one, or one that could be a plain
+    word, only behind what led to it.  Long values go first, as they can hold others.
+    """
+    def replaced(t: Column, f: Column) -> Column:
+        common = f["value"].rlike(r"^(.{0,7}|[A-Za-z ]{0,15}|[0-9.,]{0,9})$")
+        before = F.when(common, f["before"]).otherwise("")
+        return F.replace(t, F.concat(before, f["value"]), F.concat(before, F.lit(REDACTED)))
+    ordered = F.sort_array(F.transform(found, lambda f: F.struct(
+        F.length(f["value"]).alias("size"), f["value"].alias("value"), f["before"].alias("before"))), asc=False)
+    return F.when(F.size(found) > 0, F.aggregate(ordered, text, replaced)).otherwise(text)

@@ -149,6 +149,27 @@ def test_secrets_are_found_and_redacted(spark):
     assert secret_scan.fit(docs.where("false")).trees == []
 
 
+def test_secrets_of_all_forms_are_found(spark):
+    # All credentials, names and addresses here are made up for the test.
+    part = "aB3dE6gH9kL2mN5pQ8sT"
+    secret = {
+        'password = "hunter2Xy9"': "hunter2Xy9", "password: 'correct horse'": "correct horse", "DB_PASSWORD=p@s/s.w:d": "p@s/s.w:d",
+        '{"api_key": "k.1@x"}': "k.1@x", "<password>zebra</password>": "zebra", 'token: str = "abc"': "abc",
+        "at postgres://bob:s3c.ret@db.example/x": "s3c.ret", f"key SG.{part}.{part}{part} end": f"SG.{part}.{part}{part}",
+        f"see eyJ{part}.eyJ{part}.{part}.": f"eyJ{part}.eyJ{part}.{part}",
+        f"to https://hooks.slack.com/services/T01/B02/{part} now": f"hooks.slack.com/services/T01/B02/{part}",
+        f"Authorization: Bearer {part}": part, f"https://a.example/x?token={part}&page=2": part}
+    plain = ["password = None", "token = read_token(path)", 'secret = "${SECRET}"', "max_tokens = 4096", "see a.b.example/c"]
+    docs = table(spark, [*secret, *plain, "password = abc1 and password = abc1def2"])
+    found = secret_scan.secrets(secret_scan.fit(docs), F.col("text"), F.col("source"))
+    rows = docs.select("text", found.alias("f"), secret_scan.redact(F.col("text"), found).alias("clean")).collect()
+    got = {r.text: r for r in rows}
+    assert {t: [f.value for f in got[t].f] for t in secret} == {t: [v] for t, v in secret.items()}
+    assert all(got[t].clean == t.replace(v, secret_scan.REDACTED) for t, v in secret.items())
+    assert all(got[t].clean == t for t in plain)
+    assert rows[-1].clean == "password = [SECRET] and password = [SECRET]"
+
+
 def test_raked_weights_fit_their_targets(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("_f", F.lit(1))
     rows = mixing.mix(docs, power=0.5).toPandas()
