@@ -72,8 +72,8 @@ TEST_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
 DICTIONARY = ("about after and are back data file for from have home http image index info link list "
               "main name not number page part post report search section site table test text that the "
               "this time user version view was were with word work year").split()
-#: Labelled findings that the forest learns from at most, about.
-SAMPLE = 20_000
+#: Labelled findings of each label and form that the forest learns from at most, about.
+SAMPLE = 2_000
 TREES, DEPTH = 15, 5
 REDACTED = "[SECRET]"
 
@@ -159,8 +159,12 @@ class Forest:
         self.trees: list[list[str]] = []
         if len({r.kind for r in counts}) < 2:
             return
-        total = sum(r["count"] for r in counts)
-        drawn = (F.pmod(F.xxhash64("value"), F.lit(1 << 20)) * total < SAMPLE * (1 << 20)) | F.lit(total <= SAMPLE)
+        # Each label and form is drawn at its own rate, so that frequent ones don't crowd out the rare.
+        drawn = F.lit(False)
+        for r in counts:
+            part = F.pmod(F.xxhash64("value"), F.lit(1 << 20)) * r["count"] < SAMPLE * (1 << 20)
+            drawn = drawn | ((F.col("kind") == r.kind) & (F.col("form") == r.form)
+                             & (part if r["count"] > SAMPLE else F.lit(True)))
         model = RandomForestClassifier(labelCol="kind", featuresCol="x", numTrees=TREES, maxDepth=DEPTH, seed=11).fit(
             rows.where(drawn).select("kind", array_to_vector("features").alias("x")))
         for part in re.split(r"\n\s*Tree \d+ \(weight [\d.]+\):\n", model.toDebugString)[1:]:

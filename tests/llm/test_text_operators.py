@@ -170,6 +170,17 @@ def test_secrets_of_all_forms_are_found(spark):
     assert rows[-1].clean == "password = [SECRET] and password = [SECRET]"
 
 
+def test_rare_secrets_survive_a_bounded_sample(spark, monkeypatch):
+    # All credentials here are made up for the test.
+    monkeypatch.setattr(secret_scan, "SAMPLE", 20)
+    common = [f"password={i:05d}{'f3' * 17} and number {10**15 + i}" for i in range(600)]
+    docs = table(spark, [*common, "token: swordfish", "see AKIA" + "Q7ZX" * 4, '<secret>"' + "a1" * 9 + '"</secret>'])
+    for learned in (docs, docs.where("doc_id < 600")):
+        found = secret_scan.secrets(secret_scan.fit(learned), F.col("text"), F.col("source"))
+        got = {r.doc_id: r.n for r in docs.select("doc_id", F.size(found).alias("n")).collect()}
+        assert got[601] == got[602] == 1 and all(got[i] == 1 for i in range(600))
+
+
 def test_raked_weights_fit_their_targets(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").withColumn("_f", F.lit(1))
     rows = mixing.mix(docs, power=0.5).toPandas()
