@@ -42,7 +42,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample in which large sources, languages and topics weigh less."""
-    return mixing.mix(docs).where("sampled").select(*COLUMNS)
+    return mixing.mix(docs, keep=mixing.KEEP).where("sampled").select(*COLUMNS)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

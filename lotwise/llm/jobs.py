@@ -93,4 +93,4 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their probability in a mix that tempers large sources, languages and topics."""
-    return mixing.mix(_read(spark, folder, "documents")).drop("text", "n_chars")
+    return mixing.mix(_read(spark, folder, "documents"), keep=mixing.KEEP).drop("text", "n_chars")

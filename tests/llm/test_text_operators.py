@@ -191,6 +191,17 @@ def test_raked_weights_fit_their_targets(spark, sf_dir):
         assert (got / got.sum() - want / want.sum()).abs().max() < 0.01
 
 
+def test_small_and_contradicting_cells_leave_the_mix_whole(spark):
+    def rows(source, lang, n, first):
+        return [(first + i, f"{lang} " * 100, lang, source, None, None, None) for i in range(n)]
+    docs = rows("a", "en", 300, 0) + rows("b", "es", 200, 1000) + rows("b", "en", 20, 2000)
+    tiny = [(9000, "one two three", "xx", "c", None, None, None)]
+    for given in (docs, docs + tiny):
+        got = mixing.mix(spark.createDataFrame(given, SCHEMA), keep=0.6).toPandas()
+        assert abs((got.tokens * got.probability).sum() / got.tokens.sum() - 0.6) < 0.001
+        assert got.probability.between(0.2, 1).all()
+
+
 def test_mixing_takes_odd_rows(spark):
     rows = {r.doc_id: r for r in mixing.mix(table(spark, [None, "", "a b", "a b"])).collect()}
     assert rows[0].probability == rows[1].probability == 1 and rows[2].tokens == 2 and len(rows) == 4
