@@ -4,6 +4,7 @@ A table hashes a vector by where it falls on a few Gaussian projections, each cu
 into cells.  A query visits cells in the order of their estimated chance to hold a
 near vector, which a Gaussian around its own projections gives, until those chances
 add up to ``success``.  Candidates of all tables are ranked by exact inner product.
+Queries that find too few there are compared with all vectors, block by block.
 
 Inner products become distances by one more component that gives all candidates
 the same length.  Crowded cells are split, so no task holds an unbounded one.
@@ -111,6 +112,15 @@ def _merge(k: int):
     return run
 
 
+def _compare(asked: DataFrame, held: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The ``k`` best of the ``held`` vectors for each query, over all ``keys`` where it asks for them."""
+    found = (asked.select(*keys, "query_id", "data").groupBy(*keys)
+             .cogroup(held.select(*keys, "vec_id", "data").groupBy(*keys))
+             .applyInArrow(_search(k), "query_id long, ids binary, scores binary"))
+    return found.groupBy("query_id").applyInArrow(
+        _merge(k), "query_id long, rank int, vec_id long, score double")
+
+
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = usable(batch.column(1))
@@ -121,7 +131,8 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query row.
+    """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query row,
+    or all other rows where there are fewer.
 
     ``is_query`` is a condition on ``vec_id``.  Nearest has the largest inner product;
     ties go to the smaller id, and a row is no neighbour of itself.  Vectors that are
@@ -132,7 +143,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id",
     rows = scratch.write(
         vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("v"))
         .where("vec_id is not null").mapInArrow(_clean, "vec_id long, length double, data binary"), "rows")
-    longest, size = rows.agg(F.max("length"), F.max(F.length("data"))).first()
+    longest, size, total = rows.agg(F.max("length"), F.max(F.length("data")), F.count("*")).first()
     hashing = Hashing((size or 8) // 8, longest or 1.0)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +176,17 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id",
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .join(queries.withColumnRenamed("vec_id", "query_id"), "query_id"))
     keys = ["t", "cell", "part"]
-    found = (asked.select(*keys, "query_id", "data").groupBy(*keys)
-             .cogroup(held.select(*keys, "vec_id", "data").groupBy(*keys))
-             .applyInArrow(_search(k), "query_id long, ids binary, scores binary"))
-    return found.groupBy("query_id").applyInArrow(
-        _merge(k), "query_id long, rank int, vec_id long, score double")
+    found = scratch.write(_compare(asked, held, keys, k), "found")
+    reached = found.groupBy("query_id").agg(F.max("rank").alias("reached"))
+    short = scratch.write(
+        queries.withColumnRenamed("vec_id", "query_id").join(reached, "query_id", "left")
+        .where(F.coalesce("reached", F.lit(0)) < min(k, total - 1)).select("query_id", "data"), "short")
+    if not (left := short.count()):
+        return found
+    keys = ["turn", "part"]
+    turns, blocks = -(-left // CELL_ROWS), -(-total // CELL_ROWS)
+    asked = (short.withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    held = (rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+            .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))))
+    return found.join(short, "query_id", "left_anti").union(_compare(asked, held, keys, k))

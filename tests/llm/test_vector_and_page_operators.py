@@ -78,6 +78,18 @@ def test_nearest_breaks_ties_by_id_and_skips_odd_vectors(spark):
     assert not nearest.nearest(table.where("false"), F.lit(True)).count()
 
 
+def test_nearest_returns_all_rows_asked_for(spark):
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(60, 16)).astype(np.float32)
+    x[7] *= 50
+    for n in (21, 60):
+        table = spark.createDataFrame([(i, x[i].tolist()) for i in range(n)], "vec_id long, embedding array<float>")
+        got = nearest.nearest(table, F.lit(True)).toPandas()
+        ranks = got.sort_values("rank").groupby("query_id")["rank"].apply(list)
+        assert len(ranks) == n and all(r == list(range(1, 21)) for r in ranks)
+        assert (got.query_id != got.vec_id).all() and not got.duplicated(["query_id", "vec_id"]).any()
+
+
 def test_components_of_a_chain_a_star_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 5), (5, 6)]
     table = spark.createDataFrame(links, "a long, b long")
