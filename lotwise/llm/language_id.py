@@ -147,17 +147,23 @@ class CrossParser:
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> CrossParser:
     """Automata from a sample of labelled rows: about ``sample_texts`` texts and at most
-    ``sample_chars`` characters a language, drawn by hash from all rows.
+    ``sample_chars`` characters a language, drawn by hash from its different texts.
 
-    Rows without text or language teach nothing.
+    A text that is longer than the sample gives a passage of its words.  Rows without
+    a letter or a language teach nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        "text is not null and lang is not null")
-    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
+        "lang is not null").where(F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
+    counts = rows.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    # Whatever stands between words counts as one space, so a passage of words loses nothing.
+    words = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
+    size = sample_chars // 4
+    start = F.pmod("key", F.greatest(F.length(words) - size, F.lit(0)) + 1).cast("int") + 1
+    passage = F.when(F.length("text") < sample_chars, F.col("text")).otherwise(F.substring(words, start, F.lit(size)))
     drawn = (rows.join(F.broadcast(counts), "lang")  # one row for each language, as is the parser
-             .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30)))
+             .withColumn("draw", F.pmod("key", F.lit(1 << 30)) / F.lit(float(1 << 30)))
              .where(F.col("draw") * F.col("n") < sample_texts)
-             .where(F.length("text") <= sample_chars)
+             .select("lang", "draw", passage.alias("text"))
              .groupBy("lang", "text", "draw").agg(F.lit(1).alias("one")))
     samples: dict[str, str] = {}
     for row in sorted(drawn.collect(), key=lambda r: (r.lang, r.draw, r.text)):

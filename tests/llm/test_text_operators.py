@@ -98,6 +98,16 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language_id.identify(table(spark, texts), nothing).collect()} == {"und"}
 
 
+def test_languages_of_copied_or_long_texts_are_learned(spark):
+    # Invented words, so that each language is told from the others by them alone.
+    texts = ["alo belu " * 9] * 3000 + [f"mira sotu {'x' * i}" for i in range(1, 9)] + ["12 " * 20_000 + "gorp wump " * 4000]
+    langs = ["aa"] * 3008 + ["bb"]
+    docs = table(spark, texts + ["kek zuz " * 5], langs + ["cc"])
+    parser = language_id.train(docs, sample_texts=30)
+    assert parser.languages == ["aa", "bb", "cc"] and "mira sotu" in parser.samples["aa"]
+    assert "gorp wump" in parser.samples["bb"] and len(parser.samples["bb"]) < language_id.SAMPLE_CHARS
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 1, 2]
     moves = language_id.suffix_automaton(text)
