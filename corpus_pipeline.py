@@ -27,10 +27,24 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    groups = ngram_join.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each group of near copies: that with the smallest id.
+
+    Ids can repeat, so a row is known by its id and a hash of id and text.
+    """
+    row = ["doc_id", "row_key"]
+    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.near_duplicates(docs, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    placed = docs.groupBy(*row).agg(F.count("*").alias("copies")).join(groups.distinct(), "row_key")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(*row)).alias("first"))
+    rest = Scratch(spark, "one-of-each").write(
+        placed.join(first, "component_id").withColumn("kept", F.struct(*row) == F.col("first"))
+        .where("copies > 1 or not kept").select(*row, "kept"), "rest")
+    once = docs.join(rest, row, "left_anti").select(*COLUMNS)
+    repeated = rest.where("kept")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, row, "left_semi").groupBy(*row)
+                      .agg(F.min(F.struct(*COLUMNS)).alias("one")).select("one.*"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

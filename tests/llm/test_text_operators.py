@@ -12,6 +12,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lotwise.llm import byte_bpe, language_id, mixing, ngram_join, secret_scan, subword_lm
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, cls string, block string"
@@ -58,6 +59,15 @@ def test_ngram_join_equals_brute_force(spark):
     assert ngram_join.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    words = [" ".join(f"{w}{i}" for i in range(40)) for w in "abc"]
+    rows = [(1, words[0]), (1, words[0]), (2, words[1]), (2, words[0] + " end"), (3, words[2]), (4, words[2]), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in got) == [(1, words[0]), (2, words[1]), (3, words[2]), (5, "")]
+
+
 def test_bpe_matches_the_reference_library_and_decodes_back(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
