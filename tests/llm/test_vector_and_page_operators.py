@@ -114,6 +114,17 @@ def test_url_verdicts_follow_rules_and_aliases(spark):
     assert (got[6].host, got[7].path) == ("", "")
 
 
+def test_url_aliases_keep_queries_and_follow_relative_links(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = [(1, "http://shop.net/index.php?id=1", link.format("http://bad.com/x")), (2, "http://shop.net/index.php?id=2", ""),
+             (3, "http://shop.net/index.php?id=1&utm_source=mail", ""), (4, "http://news.net/a/b/c.html", link.format("../x?p=1&amp;q=2")),
+             (5, "http://news.net/a/x?p=1&q=2", link.format("//bad.com/y")), (6, "http://news.net/a/b/d", link.format("c.html")),
+             (7, "http://news.net/a/x", ""), (8, "http://news.net", link.format("a/x?p=1&q=2"))]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(table, [("block", "bad.com", "/")]).collect()}
+    assert {i for i, v in got.items() if v == "block"} == {1, 3, 4, 5, 6, 8}
+
+
 def test_archive_round_trip_is_deterministic(spark):
     texts = [None, "", "Grüße\r\n\r\nWARC/1.1", "same", "same", "same", "x" * 70_000, *(f"page {i}" for i in range(60))]
     pages = spark.createDataFrame([(i * 3, None if i == 4 else f"http://a b/{i}", t, 1) for i, t in enumerate(texts)],
