@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import (byte_bpe, embedding_dedup, language_id, mixing, nearest, ngram_join,
-                         secret_scan, subword_lm, url_filter, warc)
+                         repeated_passages, secret_scan, subword_lm, url_filter, warc)
 from lotwise.llm.scratch import Scratch
 
 
@@ -94,3 +94,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with their probability in a mix that tempers large sources, languages and topics."""
     return mixing.mix(_read(spark, folder, "documents"), keep=mixing.KEEP).drop("text", "n_chars")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 50 words or more that an earlier one holds, as digests."""
+    return (repeated_passages.without_repeats(_read(spark, folder, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
