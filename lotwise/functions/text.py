@@ -1,60 +1,22 @@
 """Text folding and matching expressions.
 
 Keyword rules read descriptions in one folded form: Unicode compatibility
-decomposition, combining marks removed, upper case.  Spark has no Unicode
-normalisation function, so the decomposition is compiled at import time from
-Python's Unicode database into a ``translate`` table (one character to one or
-none) plus a short list of one-to-many replacements.  Everything runs as
-native expressions inside whole-stage codegen.
+decomposition, combining marks removed, upper case.  Spark has no function for
+the decomposition, but ships with the ICU library, whose normaliser ``reflect``
+can call.  Spark takes such a call for nondeterministic: it runs once, where it
+stands, and no filter moves below it.  So filter rows before folding them.
 """
 
 from __future__ import annotations
 
-import sys
-import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _decompose(ch: str) -> str:
-    return "".join(c for c in unicodedata.normalize("NFKD", ch)
-                   if not unicodedata.category(c).startswith("M"))
-
-
-def _build_fold_tables():
-    one, none, many = [], [], []
-    for cp in range(0xA0, sys.maxunicode + 1):
-        ch = chr(cp)
-        if not unicodedata.decomposition(ch) and not 0xAC00 <= cp < 0xD7A4:
-            continue  # only Hangul syllables decompose without an entry
-        if unicodedata.category(ch).startswith("M"):
-            continue
-        d = _decompose(ch)
-        if d == ch:
-            continue
-        if len(d) == 1:
-            one.append((ch, d))
-        elif not d:
-            none.append(ch)
-        else:
-            many.append((ch, d))
-    src = "".join(c for c, _ in one) + "".join(none)
-    dst = "".join(d for _, d in one)
-    return src, dst, many
-
-
-_FOLD_SRC, _FOLD_DST, _FOLD_MANY = _build_fold_tables()
-
 WS_RUN = r"(?U)\s+"
 
 
-_FOLD_MANY_CHARS = "".join(c for c, _ in _FOLD_MANY)
-# One text for the whole map: a single literal, however many characters decompose.
-_FOLD_MANY_TEXT = "\u0001".join(f"{c}\u0002{d}" for c, d in _FOLD_MANY)
-
-
 def _build_upper_table(limit: int = 0x0250):
     """Lower-to-upper pairs of the Latin ranges where upper case is one character."""
     src, dst, multi = [], [], []
@@ -93,19 +55,13 @@ def upper(col: Column) -> Column:
 
 def strip_accents(col: Column) -> Column:
     """Compatibility decomposition with combining marks removed (NFKD minus \\p{M})."""
-    # One-to-many expansions are rare: only such rows go through a per-character map lookup,
-    # which keeps the expression small wherever the optimizer copies it.
-    many = F.str_to_map(F.lit(_FOLD_MANY_TEXT), F.lit("\u0001"), F.lit("\u0002"))
-    expanded = F.array_join(F.transform(F.split(col, ""),
-                                        lambda ch: F.coalesce(F.try_element_at(many, ch), ch)), "")
-    c = F.when(has_any_char(col, _FOLD_MANY_CHARS), expanded).otherwise(col)
-    c = F.translate(c, _FOLD_SRC, _FOLD_DST)
-    return F.regexp_replace(c, r"\p{M}+", "")
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), col, F.lit(True))
+    return F.regexp_replace(decomposed, r"\p{M}+", "")
 
 
 def fold_upper(col: Column) -> Column:
     """Form read by the feature rules: accents folded and upper case; null is ''."""
-    return upper(strip_accents(F.coalesce(col, F.lit(""))))
+    return F.upper(strip_accents(F.coalesce(col, F.lit(""))))
 
 
 def collapse_ws(col: Column) -> Column:

@@ -206,7 +206,7 @@ class Warehouse:
 
     # --- historical lots -----------------------------------------------------
     def historical_lots_from(self, bids_table: DataFrame) -> DataFrame:
-        hist = self.classified_catalog.where(F.col("catalog_set") == "historico")
+        hist = with_lot_features(self.catalog.where(F.col("catalog_set") == "historico"))
         keyed = (C.latest_catalog_version(hist, self.file_keys, FEATURE_COLUMNS)
                  .withColumn("file_id", file_id(F.col("pdf_path"))))
         fk = self.file_keys.select("file_id", "auction_key", "file_ts", "auction_date")
@@ -249,7 +249,7 @@ class Warehouse:
 
     def current_lots_with(self, listing_items: DataFrame, more: dict[str, Column]) -> DataFrame:
         """Current lots with ``more`` columns of the listing that each lot matched, null without one."""
-        cur = self.classified_catalog.where(F.col("catalog_set") == "vitrine")
+        cur = with_lot_features(self.catalog.where(F.col("catalog_set") == "vitrine"))
         items = listing_items.withColumns({
             "_lk": norm_join_key(F.col("numeroDolote")), "_ck": norm_join_key(F.col("nuContrato")),
         }).where(F.col("_lk").isNotNull() & F.col("_ck").isNotNull())
