@@ -119,3 +119,34 @@ def pending_files(file_map: DataFrame, auction_files: DataFrame, stored_files: D
     return (refs.join(done, "file_id", "left_anti").select(
         "file_id", F.when(F.col("_l") & F.col("_r"), "both").when(F.col("_l"), "listing")
         .otherwise("results").alias("referenced_by")))
+
+
+# Name of a saved results answer: state, city and the days it covers.
+RESULTS_ANSWER = r"resultados_([A-Za-z]{2})_([^_/\\]+)_([0-9-]{10})_([0-9-]{10})\.json$"
+
+
+def city_status(cities: DataFrame, result_payloads: DataFrame, download_log: DataFrame) -> DataFrame:
+    """How far the results of each city were fetched.
+
+    An answer covers one period of days.  It is good when some saved copy of it is valid
+    JSON.  ``status`` is 'missing' without any answer, 'broken' when none is good,
+    'partial' when some are, else 'ok'.  Files count once each, as stored when any try
+    succeeded.  Cities outside the city list are reported too, without a name.
+    """
+    part = lambda i: F.regexp_extract("path", RESULTS_ANSWER, i)
+    answers = (result_payloads.where(F.col("path").rlike(RESULTS_ANSWER))
+               .select(part(2).alias("codigo_cidade"), part(3).alias("first"), part(4).alias("last"),
+                       F.try_parse_json("body").isNotNull().alias("good"))
+               .groupBy("codigo_cidade", "first", "last").agg(F.max("good").alias("good"))
+               .groupBy("codigo_cidade").agg(F.count("*").alias("answers"), F.count_if("good").alias("good_answers"),
+                                             F.max(F.when(F.col("good"), F.col("last"))).alias("fetched_to")))
+    files = (download_log.where("file_id is not null and codigo_cidade is not null")
+             .groupBy("codigo_cidade", "file_id").agg(F.max("download_ok").alias("stored"))
+             .groupBy("codigo_cidade").agg(F.count("*").alias("files"), F.count_if("stored").alias("files_stored")))
+    counts = ["answers", "good_answers", "files", "files_stored"]
+    joined = (cities.select(F.col("codigo").alias("codigo_cidade"), "nome", "uf")
+              .join(answers, "codigo_cidade", "full").join(files, "codigo_cidade", "full").fillna(0, counts))
+    status = (F.when(F.col("answers") == 0, "missing").when(F.col("good_answers") == 0, "broken")
+              .when(F.col("good_answers") < F.col("answers"), "partial").otherwise("ok"))
+    return joined.select("codigo_cidade", "nome", "uf", status.alias("status"), *counts,
+                         F.try_to_date("fetched_to", "yyyy-MM-dd").alias("fetched_to"))

@@ -26,6 +26,7 @@ from lotwise.plans import catalog_reports as CR
 from lotwise.plans.warehouse import (AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehouse, label_medians,
                                      with_expected_ratio)
 from lotwise.sources import dimensions as DM
+from lotwise.sources import folders as FO
 from lotwise.sources import payloads as P
 from lotwise.sources.sinks import export_csv, table_location, write_report, write_table
 from lotwise.sources.tables import Tables, read_csv_first
@@ -636,6 +637,53 @@ def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.file_audit(t.lot_file_map, t.stored_files)
 
 
+# DuckDB statement of city_download_status over the raw tables.
+CITY_DOWNLOAD_STATUS_SQL = r"""
+WITH named AS (
+  SELECT regexp_extract(path, 'resultados_[A-Za-z]{2}_([^_/]+)_[0-9-]{10}_[0-9-]{10}\.json$', 1) AS city,
+         right(path, 26) AS days, json_valid(body) AS good FROM result_payloads),
+answers AS (
+  SELECT city, count(*) AS answers, count(*) FILTER (good) AS good_answers,
+         max(CASE WHEN good THEN days[12:21]::DATE END) AS fetched_to
+  FROM (SELECT city, days, bool_or(good) AS good FROM named WHERE city <> '' GROUP BY ALL) GROUP BY city),
+files AS (
+  SELECT city, count(*) AS files, count(*) FILTER (stored) AS files_stored
+  FROM (SELECT codigo_cidade AS city, file_id, bool_or(download_ok) AS stored FROM download_log
+        WHERE codigo_cidade IS NOT NULL AND file_id IS NOT NULL GROUP BY ALL) GROUP BY city),
+places AS (
+  SELECT codigo AS city, trim(nome) AS nome,
+         CASE WHEN trim(siglaUf) <> '' THEN siglaUf ELSE source_uf END AS uf FROM cities
+  QUALIFY row_number() OVER (PARTITION BY codigo ORDER BY siglaUf IS NULL, trim(nome)) = 1)
+SELECT city AS codigo_cidade, nome, uf,
+       CASE WHEN coalesce(answers, 0) = 0 THEN 'missing' WHEN good_answers = 0 THEN 'broken'
+            WHEN good_answers < answers THEN 'partial' ELSE 'ok' END AS status,
+       coalesce(answers, 0) AS answers, coalesce(good_answers, 0) AS good_answers,
+       coalesce(files, 0) AS files, coalesce(files_stored, 0) AS files_stored, fetched_to
+FROM places FULL JOIN answers USING (city) FULL JOIN files USING (city)
+"""
+
+
+def city_download_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the results of each city were fetched, and how many of their files are stored."""
+    t = Tables(spark, data_dir)
+    return FL.city_status(DM.city_table(t.cities), t.result_payloads, t.download_log)
+
+
+def snapshot_listing_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat listing records of a folder of saved snapshot files."""
+    return P.listing_items(FO.listing_snapshots(spark, folder))
+
+
+def saved_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Auction periods of each city in a folder of saved city lists and periods."""
+    return DM.normalize_periods(FO.saved_periods(spark, folder, DM.city_table(FO.saved_cities(spark, folder))))
+
+
+def document_folder_audit(spark: SparkSession, data_dir: str, documents: str) -> DataFrame:
+    """Whether each document that a listed lot refers to is a sound PDF below the folder ``documents``."""
+    return FL.file_audit(Tables(spark, data_dir).lot_file_map, FO.stored_documents(spark, documents))
+
+
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files still to download; written as the table a restarted download run resumes from."""
     t = Tables(spark, data_dir)

@@ -208,19 +208,17 @@ FILE_REF_NAME_KEYS = ["nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo"]
 def json_file_refs(result_payloads: DataFrame) -> DataFrame:
     """Distinct (file_id, file_name) of every object at any depth of the payloads.
 
-    Objects and arrays are opened one level at a time until none are left; each
-    level is a distributed generator, so large payload sets never meet in one task.
+    Objects and arrays are opened one level at a time until none are left.  Each level is
+    stored, so every body is parsed once and a level reads only what the last one left.
     """
     v = F.col("v")
-    level = (result_payloads.select(F.try_parse_json("body").alias("v"))
-             .where(_is_object(v) | _is_array(v)))
-    refs = None
-    while refs is None or not level.isEmpty():
-        found = _named_files(level)
-        refs = found if refs is None else refs.union(found)
+    level = pin(result_payloads.select(F.try_parse_json("body").alias("v")).where(_is_object(v) | _is_array(v)))
+    refs = _named_files(level)
+    while not level.isEmpty():
         inner = F.coalesce(F.try_variant_get(v, "$", "array<variant>"),
                            F.map_values(F.try_variant_get(v, "$", "map<string,variant>")))
-        level = level.select(F.explode(inner).alias("v")).where(_is_object(v) | _is_array(v))
+        level = pin(level.select(F.explode(inner).alias("v")).where(_is_object(v) | _is_array(v)))
+        refs = refs.union(_named_files(level))
     return refs.distinct()
 
 

@@ -13,6 +13,8 @@ CASES = [
     ("buyer_kind", jobs.buyer_kind, jobs.BUYER_KIND_SQL, ["bid_rows"]),
     ("unique_files", jobs.unique_files, jobs.UNIQUE_FILES_SQL, ["lot_file_map"]),
     ("city_table", jobs.city_table, jobs.CITY_TABLE_SQL, ["cities"]),
+    ("city_download_status", jobs.city_download_status, jobs.CITY_DOWNLOAD_STATUS_SQL,
+     ["cities", "result_payloads", "download_log"]),
 ]
 
 
@@ -23,7 +25,7 @@ def test_job_matches_duckdb(spark, request, which, name, job, sql, tables):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
-    want = sorted(tuple(r) for r in con.execute(sql).fetchall())
+    want = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
     df = job(spark, folder)
-    got = sorted(tuple(r) for r in df.collect())
+    got = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == want
