@@ -8,6 +8,8 @@ ran.  Each ``Scratch`` has a folder of its own and removes nothing else.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,22 @@ def shared_folder(spark: SparkSession) -> str:
             or spark.conf.get("spark.sql.warehouse.dir"))
 
 
+#: Rows that go to a Python worker at once.  Texts can be long, and both sides hold a whole batch.
+BATCH_ROWS = 500
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries that start inside hand their rows to Python in small batches."""
+    before = spark.conf.get(_BATCH_CONF)
+    spark.conf.set(_BATCH_CONF, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_CONF, before)
+
+
 class Scratch:
     """Tables of one run, each dropped as soon as nothing reads it any more."""
 
@@ -28,7 +46,8 @@ class Scratch:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` as Parquet under a new ``name`` and return the stored table."""
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        with small_batches(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
