@@ -1,6 +1,7 @@
 """From raw documents to token ids: the stages of a training corpus, in order.
 
-Each stage takes (spark, docs, folder) and returns a DataFrame.  ``run`` stores every
+Each stage takes (spark, docs, folder) and returns a DataFrame.  Null and blank texts have no
+language and go in the first stage; an empty table passes through all of them.  ``run`` stores every
 stage's result in the shared folder, and the next one reads it from there, so a failure
 never goes back further than one stage.
 """
@@ -29,10 +30,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near copies: that with the smallest id.
 
-    Ids can repeat, so a row is known by its id and a hash of id and text.
+    Ids can repeat or be null, so a row is known by its id and a hash of id and text.  A
+    row without an id counts as the last of its group.
     """
-    row = ["doc_id", "row_key"]
-    docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    row = ["row_id", "row_key"]
+    docs = (docs.withColumn("row_id", F.coalesce("doc_id", F.lit(2**63 - 1)))
+            .withColumn("row_key", F.xxhash64("doc_id", "text")))
     groups = ngram_join.near_duplicates(docs, "row_key").select(F.col("doc_id").alias("row_key"), "component_id")
     placed = docs.groupBy(*row).agg(F.count("*").alias("copies")).join(groups.distinct(), "row_key")
     first = placed.groupBy("component_id").agg(F.min(F.struct(*row)).alias("first"))
