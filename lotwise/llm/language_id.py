@@ -11,6 +11,7 @@ Letters are compared in lower case; anything between words counts as one space.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,10 @@ SAMPLE_CHARS = 30_000
 SAMPLE_TEXTS = 40
 #: Texts are parsed in strips of this many characters, side by side.
 STRIP = 256
-#: Different letters that the automata tell apart; the rest count as one unknown letter.
+#: Letters that one automaton tells apart.  In a language with more, as in large scripts, the
+#: rarer ones share so many of these places; letters that a language lacks never match in it.
 ALPHABET = 62
+SHARED = 24
 UNKNOWN = "und"
 _NEW_PHRASE = np.uint32(1 << 31)
 
@@ -70,21 +73,25 @@ class CrossParser:
         return {"samples": self.samples, "languages": self.languages, "table": None}
 
     def _build(self) -> None:
-        counts: dict[str, int] = {}
-        for text in self.samples.values():
-            for c in text.lower():
-                if c.isalpha():
-                    counts[c] = counts.get(c, 0) + 1
-        letters = sorted(counts, key=lambda c: (-counts[c], c))[:ALPHABET]
-        symbol = {c: i + 2 for i, c in enumerate(letters)}
-        self.width = width = len(letters) + 2
-        self.symbols = np.zeros(0x110000, np.uint8)
+        counts = {k: Counter(c for c in text.lower() if c.isalpha()) for k, text in self.samples.items()}
+        number = {c: i + 2 for i, c in enumerate(sorted(set().union(*counts.values())))}
+        self.width = width = ALPHABET + 2
+        self.letters = np.zeros(0x110000, np.uint32)
         for code in range(0x110000):
             if (c := chr(code)).isalpha():
-                self.symbols[code] = symbol.get(c.lower(), 1)
-        tables, self.roots, self.bits, base = [], [], [], 0
+                self.letters[code] = number.get(c.lower(), 1)
+        self.symbols = []
         for language in self.languages:
-            sample = self.read(self.samples[language])
+            found = sorted(counts[language], key=lambda c: (-counts[language][c], c))
+            own = ALPHABET if len(found) <= ALPHABET else ALPHABET - SHARED
+            symbols = np.ones(len(number) + 2, np.uint8)
+            symbols[0] = 0
+            for i, c in enumerate(found):
+                symbols[number[c]] = 2 + (i if i < own else own + ord(c) % SHARED)
+            self.symbols.append(symbols)
+        tables, self.roots, self.bits, base = [], [], [], 0
+        for language, symbols in zip(self.languages, self.symbols):
+            sample = symbols[self.read(self.samples[language])]
             moves = suffix_automaton(sample.tolist())
             root = base * width
             # Where a phrase can't go on, the next one starts with the same character.
@@ -103,9 +110,9 @@ class CrossParser:
         self.table = np.concatenate(tables)
 
     def read(self, text: str) -> np.ndarray:
-        """The text as symbols: 0 for all between words, 1 for letters outside the alphabet."""
+        """The text as numbers of letters: 0 for all between words, 1 for letters in no sample."""
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        found = self.symbols[codes]
+        found = self.letters[codes]
         return found[(found != 0) | (np.concatenate(([1], found[:-1])) != 0)] if len(found) else found
 
     def costs(self, texts: list[str | None]) -> np.ndarray:
@@ -116,7 +123,7 @@ class CrossParser:
         sizes = np.array([len(p) if p.any() else 0 for p in parts])
         strips = -(-sizes // STRIP)
         owner = np.repeat(np.arange(len(texts)), strips)
-        grid = np.zeros((int(strips.sum()), STRIP), np.uint8)
+        grid = np.zeros((int(strips.sum()), STRIP), np.uint32)
         used = np.zeros(len(grid), np.int64)
         at = 0
         for part, size, n in zip(parts, sizes, strips):
@@ -129,13 +136,14 @@ class CrossParser:
         order = np.argsort(-used, kind="stable")
         columns, ends = np.ascontiguousarray(grid[order].T), np.searchsorted(-used[order], -np.arange(STRIP), "left")
         for k, root in enumerate(self.roots):
+            symbols = self.symbols[k][columns]
             state = np.full(len(order), root, np.uint32)
             phrases = np.zeros(len(order), np.uint32)
             for step in range(STRIP):
                 n = ends[step]  # the strips that are longer than this
                 if not n:
                     break
-                move = self.table[state[:n] + columns[step, :n]]
+                move = self.table[state[:n] + symbols[step, :n]]
                 phrases[:n] += move >> np.uint32(31)
                 state[:n] = move & ~_NEW_PHRASE
             total = np.bincount(owner[order], phrases, len(texts))
@@ -178,6 +186,7 @@ def identify(docs: DataFrame, parser: CrossParser, text_col: str = "text") -> Da
 
     The score runs from 0, when two languages fit alike, to 1.  A text that is null or
     has no letter is ``und`` with score 0, and so is all text when nothing was learned.
+    Between languages that fit equally well, the first by name wins.
     Columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(parser)

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,3 +227,17 @@ def test_mixing_takes_odd_rows(spark):
     rows = {r.doc_id: r for r in mixing.mix(table(spark, [None, "", "a b", "a b"])).collect()}
     assert rows[0].probability == rows[1].probability == 1 and rows[2].tokens == 2 and len(rows) == 4
     assert mixing.mix(table(spark, [])).count() == 0
+
+
+def test_languages_with_many_letters_are_told_apart(spark):
+    draw = np.random.default_rng(6)
+    scripts = {"first": range(0x4E00, 0x4E00 + 900), "second": range(0x5E00, 0x5E00 + 900), "third": range(0xAC00, 0xAC00 + 900)}
+
+    def text(letters):  # made-up words
+        return " ".join("".join(map(chr, draw.choice(letters, 3))) for _ in range(60))
+
+    rows = [(text(letters), name) for name, letters in scripts.items() for _ in range(30)]
+    parser = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    fresh = spark.createDataFrame([(text(letters), name) for name, letters in scripts.items() for _ in range(10)],
+                                  "text string, lang string")
+    assert language_id.identify(fresh, parser).where("lang_pred <> lang").count() == 0
