@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
 from lotwise.llm.scratch import Scratch
-from lotwise.llm.vectors import unpack, usable
+from lotwise.llm.vectors import each_usable, unpack
 
 #: Vectors on each side of a tile, about.
 TILE = 1024
@@ -67,9 +67,8 @@ def _least_joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, found = usable(batch.column(1))
         keys, data = [None] * len(batch), [None] * len(batch)
-        for i, v in zip(rows.tolist(), found):
+        for i, v in each_usable(batch.column(1)):
             data[i] = v.tobytes()
             keys[i] = hashlib.md5(data[i]).digest()
         yield pa.RecordBatch.from_arrays(
@@ -85,12 +84,12 @@ def _tile(threshold: float):
         ids, size = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
         block = table.column("block").to_numpy()
         data = unpack(table.column("data"))
-        left, right = (np.flatnonzero(block == k.as_py()) for k in key[1:3])
+        left, right = (np.flatnonzero(block == k.as_py()) for k in key[-2:])
         if not len(left) or not len(right):
             return schema.empty_table()
         i, j = similar_pairs(data[left], data[right], threshold)
         i, j = left[i], right[j]
-        apart = i < j if key[1] == key[2] else i != j
+        apart = i < j if key[-2] == key[-1] else i != j
         i, j = i[apart], j[apart]
         links = np.bincount(i, size[j], len(ids)) + np.bincount(j, size[i], len(ids))
         low = _least_joined(len(ids), i, j)
@@ -107,7 +106,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, id_col: str = "
 
     Rows link when their labels are equal and their cosine reaches ``threshold``.
     Rows without a label, and vectors that are null, zero or hold null or non-finite
-    components, link with nothing.  Vectors of different lengths must not share a label.
+    components, link with nothing.  Vectors of different lengths never link.
     The smallest id of a component is kept.
     """
     scratch = Scratch(vectors.sparkSession, "embedding-dedup")
@@ -118,14 +117,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, id_col: str = "
     distinct = scratch.write(
         rows.where("copy is not null and label is not null").groupBy("label", "copy")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
-             F.first("data").alias("data")), "distinct")
-    blocks = distinct.groupBy("label").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
-    placed = (distinct.join(blocks, "label")
+             F.first("data").alias("data")).withColumn("bytes", F.length("data")), "distinct")
+    blocks = distinct.groupBy("label", "bytes").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
+    placed = (distinct.join(blocks, ["label", "bytes"])
               .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("label", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
+              .select("label", "bytes", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
                       "block", "vec_id", "copies", "data"))
-    found = scratch.write(placed.groupBy("label", "p", "q").applyInArrow(
+    found = scratch.write(placed.groupBy("label", "bytes", "p", "q").applyInArrow(
         _tile(threshold), "vec_id long, links long, low long"), "found")
     groups = connected_components(found.select("vec_id", "low"), scratch)
     linked = (found.groupBy("vec_id").agg(F.sum("links").alias("links"))

@@ -27,6 +27,10 @@ TRACKING = (r"(?i)&(?:utm_\w+|gclid|gclsrc|dclid|gbraid|wbraid|fbclid|msclkid|yc
             r"|_ga|_gl|_hsenc|_hsmi|mkt_tok)(?:=[^&]*)?(?=&|$)")
 
 
+#: A host's prefix for some kind of device, where a domain follows it (so not in ``m.com`` or ``www.co.uk``).
+DEVICE = r"^(www|m|amp)\.(?=[^.]+\.)(?!(?:com?|net|org|edu|gov|ac)\.[a-z]{2}(?::|$))"
+
+
 def host_of(url: Column) -> Column:
     """What follows ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z in lower case."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -51,7 +55,7 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 def resource(url: Column) -> Column:
     """The address without the parts that rarely change what it shows; null without a host."""
-    host = F.regexp_replace(host_of(url), r"^(www|m|amp)\.", "")
+    host = F.regexp_replace(host_of(url), DEVICE, "")
     path = F.regexp_replace(path_of(url), r"(\.html?|/)+$", "")
     query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
     query = F.regexp_replace(F.concat(F.lit("&"), query), TRACKING, "")

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 
-def usable(column: pa.ListArray, dims: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a list column that are usable vectors, and these as a float64 matrix.
+def each_usable(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and float64 components of every usable vector of a list column.
 
     A vector is usable unless it is null, empty, zero, or holds null or non-finite
-    components.  Of several lengths, ``dims`` (else the first usable row's) counts.
+    components.
     """
-    rows, found = [], []
     for i, value in enumerate(column):
         if not value.is_valid or value.values is None or value.values.null_count:
             continue
         v = value.values.to_numpy(zero_copy_only=False).astype(np.float64)
-        if len(v) and np.isfinite(v).all() and v.any() and len(v) == (dims or len(v)):
+        if len(v) and np.isfinite(v).all() and v.any():
+            yield i, v
+
+
+def usable(column: pa.ListArray, dims: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a list column that are usable vectors, and these as one matrix.
+
+    Of several lengths, ``dims`` (else the first usable row's) counts.
+    """
+    rows, found = [], []
+    for i, v in each_usable(column):
+        if len(v) == (dims or len(v)):
             dims = len(v)
             rows.append(i)
             found.append(v)

@@ -45,6 +45,14 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_dedup.near_duplicates(table.where("false")).count() == 0
 
 
+def test_vectors_of_any_length_keep_their_links(spark):
+    rows = [(1, [1.0, 2.0], 1), (2, [1.0, 2.0, 0.0], 1), (3, [2.0, 4.0], 1), (4, [1.0, 2.0, 0.01], 1),
+            (5, [5.0, 1.0, 2.0], 2), (6, [5.0, 1.0, 2.0], 2), (7, [], 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").coalesce(1)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(table).collect()}
+    assert got == {1: (1, 1), 3: (1, 1), 2: (1, 2), 4: (1, 2), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
+
+
 def test_quantised_products_never_miss_a_pair():
     draw = np.random.default_rng(1)
     x = draw.normal(size=(300, 24))
@@ -125,6 +133,15 @@ def test_url_aliases_keep_queries_and_follow_relative_links(spark):
     assert {i for i, v in got.items() if v == "block"} == {1, 3, 4, 5, 6, 8}
 
 
+def test_short_domains_are_no_aliases_of_each_other(spark):
+    urls = ["http://m.com/x", "http://www.com/x", "http://amp.com/x", "http://www.m.com/x", "http://m.co.uk/x",
+            "http://www.co.uk/x", "http://m.shop.net/x", "http://shop.net/x"]
+    table = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = [("block", "m.com", ""), ("block", "m.co.uk", ""), ("block", "m.shop.net", "")]
+    got = {r.page_id for r in url_filter.judge(table, rules).collect() if r.verdict == "block"}
+    assert got == {0, 3, 4, 6, 7}
+
+
 def test_archive_round_trip_is_deterministic(spark):
     texts = [None, "", "Grüße\r\n\r\nWARC/1.1", "same", "same", "same", "x" * 70_000, *(f"page {i}" for i in range(60))]
     pages = spark.createDataFrame([(i * 3, None if i == 4 else f"http://a b/{i}", t, 1) for i, t in enumerate(texts)],
