@@ -1,15 +1,21 @@
 """Merge batches of new inputs into the stored historical lot table.
 
-Each batch's input rows are stored under ``inputs/<table>/batch=<id>``, so
-applying a batch again rewrites the same rows and changes nothing.  The
-auctions a batch can affect are those of its catalog and bid files and of
-every file its results metadata or download log mentions, both under their
-new key and under the key the stored table had for those files (late
-metadata can re-key a file).  Only those auctions are rebuilt, from all
-stored inputs, and the stored table, partitioned by a hash bucket of the
-auction key, has just their buckets rewritten.  A newer catalog version or a
-new bid therefore replaces rows instead of adding them, and an older version
-arriving late loses to the newer one already stored.
+Lots and bids belong to files, and files belong to auctions.  The store keeps
+lot and bid rows partitioned by a hash bucket of their file, which never
+changes, and what is known of each file (its paths, download log and mentions
+in results metadata) in small tables with a few rows per file.  The key of a
+file's auction follows from these, so late metadata can move a file to another
+auction without moving its rows.
+
+A batch affects the auctions of the files that it holds or mentions: those they
+belong to now, and those they belonged to at earlier merges, which the store
+remembers.  Only these auctions are rebuilt.  That reads the buckets of their
+files and rewrites the buckets of their lots; all others stay untouched.  A
+newer catalog version or a new bid therefore replaces rows instead of adding
+them, and an older version arriving late loses to the newer one already stored.
+
+Each batch's rows are stored under its id, so applying a batch again, after a
+failure for example, rewrites the same rows and leaves the same table.
 """
 
 from __future__ import annotations
@@ -17,130 +23,137 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.ids import file_id
-from lotwise.operators.catalog import metadata_auction_key
+from lotwise.operators import catalog as C
 from lotwise.plans.warehouse import Warehouse
 from lotwise.sources import payloads as P
-from lotwise.sources.sinks import ensure_checkpoint_dir
+from lotwise.sources.sinks import pin
 from lotwise.sources.tables import SCHEMAS
 from lotwise.streaming.path_state import _exists
 
 MERGE_INPUTS = ["catalog_rows", "bid_rows", "result_payloads", "download_log"]
-AUCTION_BUCKETS = 64
-NULL_KEY = "\u0000"
-
-
-def _bucket(col):
-    return F.pmod(F.xxhash64(F.coalesce(col, F.lit(NULL_KEY))), F.lit(AUCTION_BUCKETS)).cast("int")
+#: Bucket of rows without a file id, and of lots without an auction.
+NO_KEY = -1
 
 
 class HistoricalLotsStore:
-    """The stored historical lot table and the inputs merged into it."""
+    """The stored historical lot table and the inputs merged into it.
+
+    ``buckets`` is the number of parts that lots and inputs are spread over.  A
+    store must always be opened with the number it was created with.
+    """
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str, buckets: int = 64):
         self.spark = spark
         self.store_dir = store_dir
+        self.buckets = buckets
 
     def _dir(self, *parts) -> str:
         return os.path.join(self.store_dir, *parts)
 
-    def stored_inputs(self) -> dict:
-        out = {}
-        for name in MERGE_INPUTS:
-            path = self._dir("inputs", name)
-            if _exists(self.spark, path):
-                out[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return out
-
-    def _stored(self) -> DataFrame | None:
-        path = self._dir("historical_lots")
-        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
+    def bucket(self, key: Column) -> Column:
+        hashed = F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+        return F.when(key.isNotNull(), hashed).otherwise(NO_KEY)
 
     def table(self) -> DataFrame | None:
         """The merged historical lots (placeholders removed)."""
-        stored = self._stored()
-        if stored is None:
+        path = self._dir("historical_lots")
+        if not _exists(self.spark, path):
             return None
-        return stored.where(~F.col("_placeholder")).drop("_placeholder", "_bucket")
+        return self.spark.read.parquet(path).where(~F.col("_placeholder")).drop("_placeholder", "_bucket")
 
     def merged_batches(self) -> DataFrame | None:
         path = self._dir("batches")
         return self.spark.read.parquet(path) if _exists(self.spark, path) else None
 
-    def merge(self, batch_id: str, frames: dict) -> None:
+    def _add(self, batch_id: str, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a batch's rows of one kind; return these and the rows of all batches."""
+        writer = rows.write.mode("overwrite")
+        if "_bucket" in rows.columns:
+            writer = (rows.hint("rebalance", F.col("_bucket")).write.mode("overwrite")
+                      .option("partitionOverwriteMode", "static").partitionBy("_bucket"))
+        writer.parquet(self._dir("inputs", name, f"batch={batch_id}"))
+        mine, stored = (self.spark.read.schema(rows.schema).parquet(self._dir("inputs", name, *part))
+                        .select(*rows.columns) for part in ((f"batch={batch_id}",), ()))
+        return mine, stored
+
+    def _file_auctions(self, file_keys: DataFrame, result_files: DataFrame) -> DataFrame:
+        """(file_id, auction_key): the auction a file's rows belong to, and the one it is announced for."""
+        announced = C.metadata_auction_key(F.col("codigo_centralizadora"), F.col("co_leilao"), F.col("dt_inicio"))
+        return (file_keys.select("file_id", "auction_key")
+                .union(result_files.select("file_id", announced))
+                .where("file_id is not null and auction_key is not null").distinct())
+
+    def _buckets_of(self, keys: DataFrame, name: str) -> list[int]:
+        """Buckets that hold some of ``keys``; there are never more than ``self.buckets``."""
+        return [r[0] for r in keys.select(self.bucket(F.col(name))).distinct().collect()]
+
+    def merge(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
+        """Merge a batch: tables named as in ``MERGE_INPUTS``, of which any may be missing."""
         spark = self.spark
-        batch = {n: frames.get(n) if frames.get(n) is not None else spark.createDataFrame([], SCHEMAS[n])
-                 for n in MERGE_INPUTS}
-        for name, df in batch.items():
-            df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(
-                self._dir("inputs", name, f"batch={batch_id}"))
-        # Re-read the stored copy of this batch: the rest of the merge must not
-        # depend on the caller's lineage.
-        batch = {n: spark.read.schema(SCHEMAS[n]).parquet(self._dir("inputs", n, f"batch={batch_id}"))
-                 for n in MERGE_INPUTS}
-        everything = self.stored_inputs()
-        full = Warehouse.from_frames(spark, **everything)
-
-        touched_files = (
-            batch["catalog_rows"].select(file_id(F.col("pdf_path")).alias("file_id"))
-            .union(batch["bid_rows"].select(file_id(F.col("source_file")).alias("file_id")))
-            .union(P.auction_files_source(batch["result_payloads"]).select("file_id"))
-            .union(batch["download_log"].select(file_id(F.col("file_id")).alias("file_id")))
-            .where(F.col("file_id").isNotNull()).distinct())
-        new_keys = full.file_keys.join(touched_files, "file_id", "left_semi").select("auction_key")
-        stored = self._stored()
-        # Auctions known only from results metadata: a results file tells that a lot was not sold.
-        announced = full.result_files.join(touched_files, "file_id", "left_semi").select(
-            metadata_auction_key(F.col("codigo_centralizadora"), F.col("co_leilao"), F.col("dt_inicio"))
-            .alias("auction_key"))
-        keys = new_keys.union(announced)
-        if stored is not None:
-            old_keys = (stored.withColumn("file_id", file_id(F.col("pdf_path")))
-                        .join(touched_files, "file_id", "left_semi").select("auction_key"))
-            keys = keys.union(old_keys)
-        keys = keys.where(F.col("auction_key").isNotNull()).distinct()
-
-        fk = full.file_keys.select("file_id", "auction_key")
-        in_scope = fk.join(keys, "auction_key", "left_semi").select("file_id")
-        cat = everything.get("catalog_rows", batch["catalog_rows"]).withColumn(
-            "_fid", file_id(F.col("pdf_path")))
-        cat_fk = cat.join(fk.withColumnRenamed("file_id", "_fid"), "_fid", "left")
-        # Rows without an auction key have no auction to rebuild; they are rebuilt every time.
-        cat_scope = (cat_fk.where(F.col("auction_key").isNull())
-                     .unionByName(cat_fk.join(keys, "auction_key", "left_semi"))
-                     .select(*SCHEMAS["catalog_rows"].fieldNames()))
-        bids = everything.get("bid_rows", batch["bid_rows"])
-        bid_scope = (bids.withColumn("_fid", file_id(F.col("source_file")))
-                     .join(in_scope.withColumnRenamed("file_id", "_fid"), "_fid", "left_semi")
-                     .drop("_fid"))
-        part = Warehouse.from_frames(spark, catalog_rows=cat_scope, bid_rows=bid_scope,
-                                     result_payloads=everything.get("result_payloads"),
-                                     download_log=everything.get("download_log"))
-        fresh = (part.historical_lots.withColumn("_bucket", _bucket(F.col("auction_key")))
-                 .withColumn("_placeholder", F.lit(False)))
-
-        null_bucket = spark.range(1).select(_bucket(F.lit(None).cast("string")).alias("_bucket"))
-        touched = (keys.select(_bucket(F.col("auction_key")).alias("_bucket"))
-                   .union(null_bucket).distinct())
-        # Dynamic overwrite rewrites only buckets that receive rows, so every
-        # touched bucket gets one placeholder row (skipped by readers); a bucket
-        # whose auctions all moved away is then emptied too.
-        placeholders = touched.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in fresh.schema.fields
-              if f.name not in ("_bucket", "_placeholder")],
-            "_bucket", F.lit(True).alias("_placeholder"))
-        merged = fresh.unionByName(placeholders)
-        if stored is not None:
-            kept = (stored.join(touched, "_bucket", "left_semi")
-                    .where(~F.col("_placeholder") & F.col("auction_key").isNotNull())
-                    .join(keys, "auction_key", "left_anti"))
-            merged = kept.unionByName(merged)
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self._dir("historical_lots")))
+        given = {n: frames[n].select(*SCHEMAS[n].fieldNames()) if frames.get(n) is not None
+                 else spark.createDataFrame([], SCHEMAS[n]) for n in MERGE_INPUTS}
+        lots, all_lots = self._add(batch_id, "catalog_rows", given["catalog_rows"].withColumn(
+            "_bucket", self.bucket(file_id(F.col("pdf_path")))))
+        bids, all_bids = self._add(batch_id, "bid_rows", given["bid_rows"].withColumn(
+            "_bucket", self.bucket(file_id(F.col("source_file")))))
+        documents, all_documents = self._add(batch_id, "documents", C.decode_file_ids(C.document_paths(lots, bids)))
+        published, all_published = self._add(batch_id, "published", P.published_files(given["result_payloads"]))
+        log, all_log = self._add(batch_id, "download_log", given["download_log"])
+
+        result_files = pin(C.result_file_map(all_log, P.first_mentions(all_published)))
+        file_keys = pin(C.auction_keys(all_documents, result_files))
+        touched = (documents.select("file_id").union(published.select("file_id"))
+                   .union(log.select(file_id(F.col("file_id")))).distinct())
+        belongs = pin(self._file_auctions(file_keys, result_files).join(touched, "file_id", "left_semi"))
+        auctions = belongs.select("auction_key")
+        past = self._dir("file_auctions")
+        if _exists(spark, past):
+            auctions = auctions.union(spark.read.schema(belongs.schema).parquet(past)
+                                      .join(touched, "file_id", "left_semi").select("auction_key"))
+        auctions = pin(auctions.distinct())
+        without_file = not lots.where(F.col("_bucket") == NO_KEY).isEmpty()
+        self._rebuild(auctions, without_file, all_lots, all_bids, file_keys, result_files)
+        belongs.write.mode("overwrite").parquet(os.path.join(past, f"batch={batch_id}"))
         (spark.createDataFrame([(batch_id, _dt.datetime.now())], "batch_id string, merged_at timestamp")
          .write.mode("overwrite").parquet(self._dir("batches", f"batch={batch_id}")))
+
+    def _rebuild(self, auctions: DataFrame, without_file: bool, lots: DataFrame, bids: DataFrame,
+                 file_keys: DataFrame, result_files: DataFrame) -> None:
+        """Replace the stored lots of ``auctions`` and, if asked, those without a file id."""
+        files = pin(file_keys.join(auctions, "auction_key", "left_semi").select("file_id"))
+        read = self._buckets_of(files, "file_id")
+
+        def rows_of(table: DataFrame, path: str) -> DataFrame:
+            return (table.where(F.col("_bucket").isin(read)).withColumn("file_id", file_id(F.col(path)))
+                    .join(files, "file_id", "left_semi").drop("file_id"))
+
+        scope = rows_of(lots, "pdf_path")
+        written = self._buckets_of(auctions, "auction_key")
+        if without_file:
+            scope = scope.union(lots.where(F.col("_bucket") == NO_KEY))
+            written.append(NO_KEY)
+        if not written:
+            return
+        part = Warehouse.from_frames(self.spark, catalog_rows=scope.drop("_bucket"),
+                                     bid_rows=rows_of(bids, "source_file").drop("_bucket"))
+        part.result_files, part.file_keys = result_files, file_keys
+        fresh = part.historical_lots.withColumns({
+            "_placeholder": F.lit(False), "_bucket": self.bucket(F.col("auction_key"))})
+        # Only buckets that receive rows are overwritten, so each gets a placeholder, which
+        # readers skip: a bucket whose auctions all moved away is then emptied too.
+        merged = fresh.unionByName(
+            self.spark.createDataFrame([(b, True) for b in written], "_bucket int, _placeholder boolean"),
+            allowMissingColumns=True)
+        path = self._dir("historical_lots")
+        if _exists(self.spark, path):
+            kept = (self.spark.read.schema(merged.schema).parquet(path)
+                    .where(F.col("_bucket").isin(written) & (F.col("_bucket") != NO_KEY) & ~F.col("_placeholder"))
+                    .join(auctions, "auction_key", "left_anti"))
+            merged = merged.unionByName(kept)
+        # The merged rows read the table that they replace, so they are stored apart first.
+        (pin(merged).hint("rebalance", F.col("_bucket")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))

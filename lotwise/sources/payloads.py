@@ -165,8 +165,8 @@ def _file_list(auction: Column) -> Column:
     return F.coalesce(arr, decoded)
 
 
-def auction_files_source(result_payloads: DataFrame) -> DataFrame:
-    """One row per published file id with its auction's number, branch, dates and place."""
+def published_files(result_payloads: DataFrame) -> DataFrame:
+    """Every mention of a published file, with its auction's number, branch, dates and place."""
     v = F.try_parse_json("body")
     auctions = F.coalesce(F.try_variant_get(v, "$", "array<variant>"),
                           F.when(_is_object(v), F.array(v)))
@@ -176,7 +176,7 @@ def auction_files_source(result_payloads: DataFrame) -> DataFrame:
     auc, f = F.col("a"), F.col("f")
     name = _base_name(F.col("path"))
     fid_src = first_non_empty(_vtext(f, "nome"), _vtext(f, "documento"), _vtext(f, "arquivo"))
-    rows = a.select(
+    return a.select(
         F.regexp_substr(fid_src, F.lit(FILE_ID_RE)).alias("file_id"),
         first_non_empty(_vtext(f, "tipoArquivo"), _vtext(f, "tipo"), _vtext(f, "descricao"))
         .alias("tipo_arquivo"),
@@ -192,15 +192,23 @@ def auction_files_source(result_payloads: DataFrame) -> DataFrame:
         F.col("path").alias("resultados_json_path"),
         "apos", "fpos",
     ).where(F.col("file_id").isNotNull())
-    # First occurrence per file id, by path, auction position, file position.
+
+
+def first_mentions(published: DataFrame) -> DataFrame:
+    """The first mention of each file id, by path, auction position and file position."""
     order = F.struct("resultados_json_path", "apos", "fpos")
     cols = ["tipo_arquivo", "co_leilao", "dt_inicio", "dt_fim", "codigo_centralizadora",
             "no_unidade", "uf", "codigo_cidade", "resultados_json_path"]
-    return (rows.groupBy("file_id")
+    return (published.groupBy("file_id")
             .agg(F.min_by(F.struct(*cols), order).alias("r"))
             .select("file_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
+def auction_files_source(result_payloads: DataFrame) -> DataFrame:
+    """One row per published file id with its auction's number, branch, dates and place."""
+    return first_mentions(published_files(result_payloads))
+
+
 FILE_REF_ID_KEYS = ["documento", "file_id", "arquivo", "nome"]
 FILE_REF_NAME_KEYS = ["nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo"]
 
