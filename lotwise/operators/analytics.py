@@ -128,10 +128,22 @@ def top_buyer_share(concentration: DataFrame) -> DataFrame:
     return agg.where(F.col("_n") >= 3).drop("_n")
 
 
-def _history_date():
+def history_date():
     return F.coalesce(F.col("auction_date"), F.col("catalog_date"))
 
 
+MARKET_SUMMARY_COLUMNS = [
+    "lots_in_vitrine", "winning_rows", "buyer_count", "auction_count", "current_offer_value",
+    "lance_total", "current_median_min_per_g", "median_premium", "avg_ratio", "median_total_per_g",
+    "active_states", "active_cities", "current_weight_kg", "min_history_date", "max_history_date",
+    "min_current_date", "max_current_date"]
+UNIVERSE_COLUMNS = [
+    "historical_catalog_lots", "current_lots", "arrematacoes", "compradores", "leiloes",
+    "historical_states", "historical_cities", "historical_lance_total", "current_offer_value",
+    "current_weight_kg", "current_median_min_per_g", "min_history_date", "max_history_date",
+    "min_current_date", "max_current_date"]
+
+
 def market_summary(current: DataFrame, bids: DataFrame, history: DataFrame) -> DataFrame:
     c = _agg(current, [], [
         F.count("*").alias("lots_in_vitrine"),
@@ -149,19 +161,15 @@ def market_summary(current: DataFrame, bids: DataFrame, history: DataFrame) -> D
         _sum_or_zero("lance").alias("lance_total"),
         F.avg("ratio").alias("avg_ratio"),
     ], {"median_premium": F.col("premium_vs_minimo"), "median_total_per_g": F.col("total_por_g")})
-    h = history.agg(F.min(_history_date()).alias("min_history_date"),
-                    F.max(_history_date()).alias("max_history_date"))
-    return c.crossJoin(b).crossJoin(h).select(
-        "lots_in_vitrine", "winning_rows", "buyer_count", "auction_count", "current_offer_value",
-        "lance_total", "current_median_min_per_g", "median_premium", "avg_ratio",
-        "median_total_per_g", "active_states", "active_cities", "current_weight_kg",
-        "min_history_date", "max_history_date", "min_current_date", "max_current_date")
+    h = history.agg(F.min(history_date()).alias("min_history_date"),
+                    F.max(history_date()).alias("max_history_date"))
+    return c.crossJoin(b).crossJoin(h).select(*MARKET_SUMMARY_COLUMNS)
 
 
 def universe(current: DataFrame, bids: DataFrame, history: DataFrame) -> DataFrame:
     h = history.agg(F.count("*").alias("historical_catalog_lots"),
-                    F.min(_history_date()).alias("min_history_date"),
-                    F.max(_history_date()).alias("max_history_date"))
+                    F.min(history_date()).alias("min_history_date"),
+                    F.max(history_date()).alias("max_history_date"))
     c = _agg(current, [], [
         F.count("*").alias("current_lots"),
         F.sum("valor_minimo").alias("current_offer_value"),
@@ -177,11 +185,7 @@ def universe(current: DataFrame, bids: DataFrame, history: DataFrame) -> DataFra
         F.count_distinct("cidade").alias("historical_cities"),
         F.sum("lance").alias("historical_lance_total"),
     )
-    return h.crossJoin(c).crossJoin(b).select(
-        "historical_catalog_lots", "current_lots", "arrematacoes", "compradores", "leiloes",
-        "historical_states", "historical_cities", "historical_lance_total", "current_offer_value",
-        "current_weight_kg", "current_median_min_per_g", "min_history_date", "max_history_date",
-        "min_current_date", "max_current_date")
+    return h.crossJoin(c).crossJoin(b).select(*UNIVERSE_COLUMNS)
 
 
 def premium_bands(bids: DataFrame) -> DataFrame:
@@ -193,10 +197,16 @@ def premium_bands(bids: DataFrame) -> DataFrame:
 
 def strategy_backtest(bids: DataFrame, markups=BACKTEST_MARKUPS) -> DataFrame:
     """Bids a markup would have won, per markup, in one pass over the bids."""
-    aggs = [F.count("*").alias("total_result_lots")]
-    for i, m in enumerate(markups):
-        aggs.append(F.count_if(F.col("premium_vs_minimo") <= F.lit(m)).alias(f"_w{i}"))
-    one = bids.agg(*aggs)
+    return win_rates(bids.agg(F.count("*").alias("total_result_lots"), *markup_wins(markups)), markups)
+
+
+def markup_wins(markups=BACKTEST_MARKUPS) -> list:
+    """Aggregates of bids: how many each markup would have won."""
+    return [F.count_if(F.col("premium_vs_minimo") <= F.lit(m)).alias(f"_w{i}") for i, m in enumerate(markups)]
+
+
+def win_rates(one: DataFrame, markups=BACKTEST_MARKUPS) -> DataFrame:
+    """One row per markup from a single row of ``markup_wins`` and the number of all bids."""
     rows = F.array(*[F.struct(F.lit(m).cast("double").alias("bid_markup"),
                               F.col(f"_w{i}").alias("lots_that_would_win"))
                      for i, m in enumerate(markups)])
@@ -241,6 +251,11 @@ def _sweet_spot(history: DataFrame, bids: DataFrame, band: str, bands) -> DataFr
     h = history.groupBy(band).agg(F.count("*").alias("catalog_lots"))
     b = _agg(bids, [band], [F.count("*").alias("sold_lots"), F.avg("ratio").alias("avg_ratio")],
              {"median_total_per_g": F.col("total_por_g")})
+    return sweet_spot(h, b, band, bands)
+
+
+def sweet_spot(h: DataFrame, b: DataFrame, band: str, bands) -> DataFrame:
+    """Sale rate and prices per band, from counts of offered lots and statistics of sold ones."""
     j = h.join(b, h[band].eqNullSafe(b[band]), "left").select(
         h[band].alias(band), "catalog_lots", "sold_lots", "avg_ratio", "median_total_per_g")
     sold = F.coalesce(F.col("sold_lots"), F.lit(0)).cast("long")
@@ -258,9 +273,12 @@ def weight_sweet_spot(history: DataFrame, bids: DataFrame) -> DataFrame:
     return _sweet_spot(history, bids, "weight_band", WEIGHT_BANDS)
 
 
+def gem_bucket():
+    return F.when(F.col("gem_group") == "sem gemas", "sem gemas").otherwise("com gemas")
+
+
 def gem_value(bids: DataFrame) -> DataFrame:
-    bucket = F.when(F.col("gem_group") == "sem gemas", "sem gemas").otherwise("com gemas")
-    rows = bids.withColumn("gem_bucket", bucket)
+    rows = bids.withColumn("gem_bucket", gem_bucket())
     out = _agg(rows, ["gem_bucket"], [F.count("*").alias("lots"), F.avg("ratio").alias("avg_ratio")],
                {"median_min_per_g": ratio(F.col("valor_minimo"), F.col("peso_g")),
                 "median_total_per_g": F.col("total_por_g")})
@@ -289,7 +307,7 @@ def current_value_by(current: DataFrame, dim: str) -> DataFrame:
 
 
 def history_coverage(history: DataFrame) -> DataFrame:
-    d = _history_date()
+    d = history_date()
     return history.agg(
         F.count("*").alias("rows"),
         F.count_distinct(d).alias("distinct_dates"),

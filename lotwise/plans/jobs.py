@@ -22,6 +22,7 @@ from lotwise.operators import files as FL
 from lotwise.operators import reconcile as RC
 from lotwise.operators import search as S
 from lotwise.operators import trends as TR
+from lotwise.operators.market_views import market_views
 from lotwise.plans import catalog_reports as CR
 from lotwise.plans.warehouse import (AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehouse, label_medians,
                                      with_expected_ratio)
@@ -781,17 +782,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     tables["buyers"] = write_table(A.buyer_profiles(tables["lances"]), "buyers")
     b, c, h = tables["lances"], tables["current_lots"], tables["historical_lots"]
     views = {
-        "market_summary": A.market_summary(c, b, h), "universe": A.universe(c, b, h),
-        "buyer_concentration": A.buyer_concentration(tables["buyers"]),
-        "premium_bands": A.premium_bands(b), "strategy_backtest": A.strategy_backtest(b),
-        "premium_by_material": A.premium_by(b, "material"),
-        "premium_by_type": A.premium_by(b, "item_type"),
-        "premium_by_purity": A.premium_by(b, "gold_purity"),
-        "price_sweet_spot": A.price_sweet_spot(h, b), "weight_sweet_spot": A.weight_sweet_spot(h, b),
-        "gem_value": A.gem_value(b), "geography": A.geography(b),
-        "current_value_by_material": A.current_value_by(c, "material"),
-        "current_value_by_type": A.current_value_by(c, "item_type"),
-        "current_value_by_purity": A.current_value_by(c, "gold_purity"),
+        **market_views(b, c, h), "buyer_concentration": A.buyer_concentration(tables["buyers"]),
         "current_opportunities": w.current_opportunities_from(c, b, AS_OF_DEFAULT)
         .select(*OPPORTUNITY_COLUMNS),
     }
