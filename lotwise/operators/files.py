@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import find_date, first_non_empty
+from lotwise.functions.ids import file_id
 from lotwise.functions.text import safe_name
+from lotwise.sources.payloads import json_file_refs
 
 PDF_MAGIC = b"%PDF"
 # Type rank of a file when one id is referenced under several types.
@@ -150,3 +152,54 @@ def city_status(cities: DataFrame, result_payloads: DataFrame, download_log: Dat
               .when(F.col("good_answers") < F.col("answers"), "partial").otherwise("ok"))
     return joined.select("codigo_cidade", "nome", "uf", status.alias("status"), *counts,
                          F.try_to_date("fetched_to", "yyyy-MM-dd").alias("fetched_to"))
+
+
+RUN = ["data_inicio", "data_fim"]
+#: Name of a results answer as a download run saves it.
+RUN_ANSWER = r"(?:^|[/\\])resultados_[A-Za-z]{2}_([^_/\\]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
+
+
+def run_answers(result_payloads: DataFrame) -> DataFrame:
+    """(data_inicio, data_fim, codigo_cidade, body) of each answer that a download run saved.
+
+    A run is a search window, which the file names hold; answers under other names, or with
+    days that do not exist, belong to no run.
+    """
+    part = lambda i: F.regexp_extract("path", RUN_ANSWER, i)
+    day = lambda i: F.try_to_date(part(i), "yyyy-MM-dd")
+    return result_payloads.select(day(2).alias("data_inicio"), day(3).alias("data_fim"),
+                                  part(1).alias("codigo_cidade"), "body").dropna(subset=RUN)
+
+
+def run_files(answers: DataFrame, download_log: DataFrame) -> DataFrame:
+    """The files that each city's answers of a run name, with ``state`` downloaded, failed or not_tried.
+
+    A file counts as downloaded when any try in any run succeeded.
+    """
+    city = (*RUN, "codigo_cidade")
+    tries = (download_log.select(file_id(F.col("file_id")).alias("file_id"), "download_ok").where("file_id is not null")
+             .groupBy("file_id").agg(F.coalesce(F.max("download_ok"), F.lit(False)).alias("_ok")))
+    state = F.when(F.col("_ok"), "downloaded").when(~F.col("_ok"), "failed").otherwise("not_tried")
+    return (json_file_refs(answers, city).select(*city, "file_id").distinct()
+            .join(tries, "file_id", "left").select(*city, "file_id", state.alias("state")))
+
+
+def run_status(answers: DataFrame, files: DataFrame, cities: DataFrame) -> DataFrame:
+    """For each run and city: whether its results were fetched, and how many of its files arrived.
+
+    Every city of the list is expected in every run, so those never asked show as well.
+    """
+    city = [*RUN, "codigo_cidade"]
+    fetched = answers.groupBy(*city).agg(F.max(F.try_parse_json("body").isNotNull()).alias("_good"))
+    # One row with all search windows; each city gets a row for each of them.
+    runs = answers.agg(F.collect_set(F.struct(*RUN)).alias("_runs"))
+    expected = (cities.select(F.col("codigo").alias("codigo_cidade")).join(F.broadcast(runs))
+                .select("codigo_cidade", F.inline("_runs")))
+    states = ["downloaded", "failed", "not_tried"]
+    arrived = files.groupBy(*city).agg(F.count("*").alias("files"), *[
+        F.count_if(F.col("state") == s).alias(s) for s in states])
+    place = cities.select(F.col("codigo").alias("codigo_cidade"), "uf", F.col("nome").alias("cidade"))
+    status = F.when(F.col("_good"), "ok").when(~F.col("_good"), "error").otherwise("not fetched")
+    return (expected.join(fetched, city, "full").join(arrived, city, "left").fillna(0, ["files", *states])
+            .join(place, "codigo_cidade", "left")
+            .select(*city, "uf", "cidade", status.alias("status"), "files", *states))

@@ -16,6 +16,7 @@ from lotwise.functions.numbers import br_money
 from lotwise.functions.pricing import PRICING_COLUMNS, PricingParams
 from lotwise.functions.text import blank_to_null, compact, fold, norm_join_key, trim_ws
 from lotwise.operators import analytics as A
+from lotwise.operators import auctions as AU
 from lotwise.operators import catalog as C
 from lotwise.operators import documents as D
 from lotwise.operators import files as FL
@@ -29,7 +30,7 @@ from lotwise.plans.warehouse import (AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehou
 from lotwise.sources import dimensions as DM
 from lotwise.sources import folders as FO
 from lotwise.sources import payloads as P
-from lotwise.sources.sinks import export_csv, table_location, write_report, write_table
+from lotwise.sources.sinks import export_csv, pin, table_location, write_report, write_table
 from lotwise.sources.tables import Tables, read_csv_first
 
 HOT_BUYER_EXAMPLE = "118.XXX.XXX-07"
@@ -580,6 +581,45 @@ def buyer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.buyer_rankings(A.buyer_profiles(Warehouse(spark, data_dir).bids_table))
 
 
+def market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether prices rise: monthly medians with their change to the month and the year before."""
+    bids = Warehouse(spark, data_dir).bids_table
+    return TR.market_trends(pin(bids.select("auction_date", "uf", "gold_purity", "lance", "ratio", "lance_por_g")))
+
+
+# --- auctions ------------------------------------------------------------------------
+def auction_agenda(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
+    """Open and coming auctions of each city and what they offer."""
+    w = Warehouse(spark, data_dir)
+    lots = pin(AU.newest_lots(w.current_lots.select(
+        "pdf_path", "position", "file_id", "lote", "codigo_cidade", "data_inicio_norm", "data_fim_norm", "listed",
+        "valor_minimo", "peso_g", "minimo_por_g"), w.file_keys, w.latest_catalog))
+    return AU.auction_agenda(lots, DM.normalize_periods(w.t.periods), DM.city_table(w.t.cities), as_of)
+
+
+def auction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each past auction went, and which ones still lack results."""
+    w = Warehouse(spark, data_dir)
+    bids = pin(w.bids_table.select("source_file", "page", "auction_key", "auction_date", "cpf_cnpj_mascarado", "lote",
+                                   "lance", "total", "ratio", "premium_vs_minimo", "total_por_g"))
+    return AU.auction_outcomes(w.historical_lots_from(bids), bids, w.auctions_with_results)
+
+
+def audit_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check that a winning bid fails.
+
+    Writes the sound bids as ``bids_checked``, the others as ``bids_quarantine`` and the
+    failures of each check as ``bid_failures``.
+    """
+    checked = pin(AU.check_bids(Warehouse(spark, data_dir).bids_table))
+    write_table(checked.where(F.size("failed_checks") == 0).drop("failed_checks"), "bids_checked")
+    failed = write_table(checked.where(F.size("failed_checks") > 0), "bids_quarantine")
+    failures = failed.select("source_file", "page", "auction_key", "lote", "cpf_cnpj_mascarado", "lance",
+                             F.explode("failed_checks").alias("failed_check"))
+    write_table(failures.groupBy("failed_check").agg(F.count("*").alias("bids")), "bid_failures")
+    return failures
+
+
 # --- dimensions and the document store ------------------------------------------------
 # DuckDB statement of city_table (all states) over the raw cities table.
 CITY_TABLE_SQL = """
@@ -670,6 +710,14 @@ def city_download_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.city_status(DM.city_table(t.cities), t.result_payloads, t.download_log)
 
 
+def download_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each results download run fetched from every city; writes its files with their state too."""
+    t = Tables(spark, data_dir)
+    answers = FL.run_answers(t.result_payloads)
+    files = write_table(FL.run_files(answers, t.download_log), "download_run_files")
+    return write_table(FL.run_status(answers, files, DM.city_table(t.cities)), "download_run_status")
+
+
 def snapshot_listing_items(spark: SparkSession, folder: str) -> DataFrame:
     """Flat listing records of a folder of saved snapshot files."""
     return P.listing_items(FO.listing_snapshots(spark, folder))

@@ -213,27 +213,29 @@ FILE_REF_ID_KEYS = ["documento", "file_id", "arquivo", "nome"]
 FILE_REF_NAME_KEYS = ["nome", "nomeArquivo", "tipoArquivo", "descricao", "tipo"]
 
 
-def json_file_refs(result_payloads: DataFrame) -> DataFrame:
+def json_file_refs(result_payloads: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (file_id, file_name) of every object at any depth of the payloads.
 
+    ``keys`` are columns of the payloads that each file is told apart by and keeps.
+
     Objects and arrays are opened one level at a time until none are left.  Each level is
     stored, so every body is parsed once and a level reads only what the last one left.
     """
     v = F.col("v")
-    level = pin(result_payloads.select(F.try_parse_json("body").alias("v")).where(_is_object(v) | _is_array(v)))
-    refs = _named_files(level)
+    level = pin(result_payloads.select(*keys, F.try_parse_json("body").alias("v")).where(_is_object(v) | _is_array(v)))
+    refs = _named_files(level, keys)
     while not level.isEmpty():
         inner = F.coalesce(F.try_variant_get(v, "$", "array<variant>"),
                            F.map_values(F.try_variant_get(v, "$", "map<string,variant>")))
-        level = pin(level.select(F.explode(inner).alias("v")).where(_is_object(v) | _is_array(v)))
-        refs = refs.union(_named_files(level))
+        level = pin(level.select(*keys, F.explode(inner).alias("v")).where(_is_object(v) | _is_array(v)))
+        refs = refs.union(_named_files(level, keys))
     return refs.distinct()
 
 
-def _named_files(nodes: DataFrame) -> DataFrame:
-    """(file_id, file_name) of those JSON objects that name a file."""
+def _named_files(nodes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``keys``, file_id and file_name of those JSON objects that name a file."""
     v = F.col("v")
     fid = first_non_empty(*[_vtext(v, k) for k in FILE_REF_ID_KEYS])
     fname = first_non_empty(*[_vtext(v, k) for k in FILE_REF_NAME_KEYS])
-    return (nodes.where(_is_object(v)).select(fid.alias("file_id"), fname.alias("file_name"))
+    return (nodes.where(_is_object(v)).select(*keys, fid.alias("file_id"), fname.alias("file_name"))
             .where(F.col("file_id").rlike(r"^[0-9]{20,}$") & F.col("file_name").isNotNull()))
