@@ -30,6 +30,7 @@ from lotwise.plans.warehouse import (AS_OF_DEFAULT, OPPORTUNITY_COLUMNS, Warehou
 from lotwise.sources import dimensions as DM
 from lotwise.sources import folders as FO
 from lotwise.sources import payloads as P
+from lotwise.sources import saved_store as ST
 from lotwise.sources.sinks import export_csv, pin, table_location, write_report, write_table
 from lotwise.sources.tables import Tables, read_csv_first
 
@@ -728,6 +729,22 @@ def saved_periods(spark: SparkSession, folder: str) -> DataFrame:
     return DM.normalize_periods(FO.saved_periods(spark, folder, DM.city_table(FO.saved_cities(spark, folder))))
 
 
+def load_saved_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """What each file of a store gave.
+
+    Writes the lots, published files, periods and cities that the files hold as
+    ``loaded/<table>``, and the files that hold nothing sound as ``loaded/quarantine``.
+    """
+    store = pin(ST.read_store(spark, folder, manifest))
+    t = ST.stored_tables(store)
+    for name, table in {"listing_items": P.listing_items(t["listing_payloads"]),
+                        "auction_files": P.auction_files_source(t["result_payloads"]),
+                        "periods": DM.normalize_periods(t["periods"]), "cities": DM.city_table(t["cities"]),
+                        "quarantine": store.where("status <> 'ok'").drop("body")}.items():
+        write_table(table, f"loaded/{name}")
+    return ST.file_report(store)
+
+
 def document_folder_audit(spark: SparkSession, data_dir: str, documents: str) -> DataFrame:
     """Whether each document that a listed lot refers to is a sound PDF below the folder ``documents``."""
     return FL.file_audit(Tables(spark, data_dir).lot_file_map, FO.stored_documents(spark, documents))
