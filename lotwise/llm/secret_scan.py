@@ -46,14 +46,15 @@ KEY_FORMATS = {
 SECRET_NAMES = (r"(?i:passw|passphrase|pwd|secret|token|credential|private|authorization"
                 r"|(?:api|access|account|auth|encryption|signing|master)[_-]?key)")
 #: A user and password in an address; the value runs up to the last ``@`` before the path.
-ADDRESS = r"([A-Za-z][\w+.-]{1,30}+://[^\s/?#:@\"'<>]*+:)([^\s/\"'<>]{1,300})@"
-#: A value assigned to a credential's name: in quotes, bare, or as an element's text.
+ADDRESS = r"([A-Za-z][\w+.-]{1,30}+://[^\s/?#:@\"'<>]*+:)([^\s/\"'<>]+)@"
+#: A value assigned to a credential's name: in quotes, bare, or as an element's text.  A quoted one
+#: of over 4,000 characters holds no white space, as a stray quote may be closed by a far one.
 ASSIGNED = (r"(?=[\w-]{3,80}+(?:[\"'`\]\\]{0,3}[ \t]{0,3}[:=]|>))([\w-]{0,60}?" + SECRET_NAMES + r"[\w-]*+)(?:"
             r"([\"'`\]\\]{0,3}[ \t]{0,3}(?::[ \t]?\w{1,30}[ \t]=|=>|:=|={1,3}|:)[ \t]{0,3}(?:(?i:bearer|basic)[ \t])?"
             r"(?:[bfruBFRU@]{1,2}(?=[\"']))?)"
-            r"(?:(\\?[\"'`])(?!\3)([^\n]{1,4000}?)(?<!\\)\3"
+            r"(?:(\\?[\"'`])(?!\3)([^\n]{1,4000}?|\S{4001,}?)(?<!\\)\3"
             r"|((?:[^\s\"'`<>,;&\\]|[,;&](?!\s|\z|[\w.-]{1,40}+[ \t]?[=:]))++))"
-            r"|(>)([^<>\n]{1,4000}+)</)")
+            r"|(>)([^<>\n]++)</)")
 #: A long run of key characters with a digit, or several joined by dots, and the word before it.
 RUN = (r"(?:([A-Za-z_]{2,32}+)([\"'`]?\s?[:=]\s?[\"'`]?|\s[\"'`(]?))?(?<![\w+/@.-])(?=[A-Za-z+/_.-]{0,200}[0-9])"
        r"([\w+/-]{16,}+(?![@.]\w)|(?=[\w.-]{24})[\w-]{5,}+(?:\.[\w-]{5,}+){1,4}+(?![@.]\w))")
@@ -69,9 +70,10 @@ STAND_INS = (r"(?i)^(\W{1,3}|\$?\{.*\}|\$\w+|\$\(.*\)|<.*>|\[.*\]|%\(?\w*\)?s|%\
 #: Code that reads a value from elsewhere.
 READS = r"^[A-Za-z_][\w.]*[(\[]"
 TEST_PATHS = r"(?i)(test|example|sample|mock|fixture|doc)"
-DICTIONARY = ("about after and are back data file for from have home http image index info link list "
-              "main name not number page part post report search section site table test text that the "
-              "this time user version view was were with word work year").split()
+#: Letters of a word inside a value: ``accessToken`` and ``access_token`` hold two.
+WORD_PARTS = r"\p{Lu}?\p{Ll}{2,}|\p{Lu}{3,}"
+#: Words of the dictionary: those that most documents hold.
+DICTIONARY_SIZE = 1_000
 #: Labelled findings of each label and form that the forest learns from at most, about.
 SAMPLE = 2_000
 TREES, DEPTH = 15, 5
@@ -83,16 +85,29 @@ def _share(value: Column, pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace(value, pattern, "")) / F.length(value)
 
 
-def _features(value: Column, name: Column, between: Column, path: Column) -> Column:
+def dictionary(docs: DataFrame, text_col: str = "text") -> str:
+    """The words of three letters and more that most texts hold, in lower case, joined by commas.
+
+    Ties go to the first in the alphabet.
+    """
+    own = F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))
+    return ",".join(r["word"] for r in docs.select(F.explode(own).alias("word"))
+                    .where("length(word) between 3 and 30")
+                    .groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_SIZE).collect())
+
+
+def _features(value: Column, name: Column, path: Column, words: str) -> Column:
     changes = F.regexp_count(value, F.lit(r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"))
+    is_word = lambda w: F.find_in_set(F.lower(w), F.lit(words)) > 0
+    known = F.filter(F.regexp_extract_all(value, F.lit(WORD_PARTS), F.lit(0)), is_word)
     return F.array(*(F.coalesce(f.cast("double"), F.lit(0.0)) for f in (
         F.length(value),
         changes / F.length(value),
         F.size(F.array_distinct(F.split(value, ""))) / F.length(value),
         _share(value, r"[0-9]"), _share(value, r"[A-Z]"), _share(value, r"[^0-9a-fA-F]"),
         _share(value, r"[aeiouAEIOU][b-df-hj-np-tv-zB-DF-HJ-NP-TV-Z]"),
-        _share(value, "(?i)(" + "|".join(DICTIONARY) + ")"),
-        path.rlike(TEST_PATHS), name.rlike(SECRET_NAMES), between.rlike("[:=>]"), between.rlike("[\"'`]"))))
+        F.length(F.array_join(known, "")) / F.length(value),
+        path.rlike(TEST_PATHS), is_word(name))))
 
 
 def form_of(value: Column, name: Column, between: Column, address: Column) -> Column:
@@ -114,9 +129,10 @@ def known_kind(form: Column, value: Column, name: Column, between: Column) -> Co
             .when(form != "bare", 1.0).when(value.rlike(PLAIN_FORMS), 0.0))
 
 
-def findings(text: Column, path: Column) -> Column:
+def findings(text: Column, path: Column, words: str) -> Column:
     """All candidates of a text, as an array of (value, name, before, form, kind, features).
 
+    ``words`` is the dictionary that the features count.
     ``before`` is what the match holds in front of the value.
     """
     def parts(match: Column) -> Column:
@@ -132,7 +148,7 @@ def findings(text: Column, path: Column) -> Column:
         return F.struct(value.alias("value"), name.alias("name"),
                         F.concat(name, between, f["m"]["address"]).alias("before"), f["form"].alias("form"),
                         known_kind(f["form"], value, name, between).alias("kind"),
-                        _features(value, name, between, path).alias("features"))
+                        _features(value, name, path, words).alias("features"))
     found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     return F.transform(F.transform(F.transform(found, parts), formed), describe)
 
@@ -151,8 +167,12 @@ def _vote(lines: list[str], features: Column) -> Column:
 class Forest:
     """Share of trees that call a finding a secret; findings whose kind is known keep it."""
 
-    def __init__(self, labelled: DataFrame):
-        """Fit on (value, form, kind, features), each value once; without both kinds there are no trees."""
+    def __init__(self, labelled: DataFrame, words: str):
+        """Fit on (value, form, kind, features), each value once; without both kinds there are no trees.
+
+        ``words`` is the dictionary behind the features.
+        """
+        self.words = words
         rows = labelled.where("kind is not null").groupBy("kind", "form", "value").agg(
             F.min("features").alias("features"))
         counts = rows.groupBy("kind", "form").count().collect()  # one row for each label and form
@@ -179,8 +199,9 @@ class Forest:
 
 def fit(docs: DataFrame, text_col: str = "text", path_col: str = "source") -> Forest:
     """A forest from the findings in ``docs`` whose kind is known."""
-    found = docs.select(F.explode(findings(F.col(text_col), F.col(path_col).cast("string"))).alias("f")).select("f.*")
-    return Forest(Scratch(docs.sparkSession, "secret-scan").write(found, "findings"))
+    words = dictionary(docs, text_col)
+    found = docs.select(F.explode(findings(F.col(text_col), F.col(path_col).cast("string"), words)).alias("f")).select("f.*")
+    return Forest(Scratch(docs.sparkSession, "secret-scan").write(found, "findings"), words)
 
 
 def secrets(forest: Forest, text: Column, path: Column, least: float = 0.5) -> Column:
@@ -189,7 +210,7 @@ def secrets(forest: Forest, text: Column, path: Column, least: float = 0.5) -> C
     ``before`` is what stands directly in front of the value and led to it.  A null text
     gives null, one without candidates an empty array.
     """
-    judged = F.transform(findings(text, path.cast("string")), lambda f: F.struct(
+    judged = F.transform(findings(text, path.cast("string"), forest.words), lambda f: F.struct(
         f["value"].alias("value"), f["name"].alias("name"),
         forest.probability(f["form"], f["kind"], f["features"]).alias("probability"), f["before"].alias("before")))
     return F.filter(judged, lambda f: f["probability"] >= least)

@@ -191,6 +191,32 @@ def test_secrets_of_all_forms_are_found(spark):
     assert rows[-1].clean == "password = [SECRET] and password = [SECRET]"
 
 
+def test_the_forest_decides_where_no_rule_does(spark):
+    # All keys and words here are made up for the test.
+    draw = random.Random(5)
+    key = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
+    slug = lambda n: "-".join(draw.choice(("winter", "market", "report", "page", "today")) for _ in range(n))
+    known = [f'the token = "{key(draw.randrange(20, 60))}" of today' for _ in range(150)]
+    known += [f"the market number {draw.randrange(10**15, 10**16)} of today" for _ in range(150)]
+    known += [f"the page {slug(draw.randrange(3, 10))}-{i} of today" for i in range(150)]
+    keys, slugs = [key(40) for _ in range(20)], [f"{slug(2)}-2024-{slug(2)}-{i}-page" for i in range(20)]
+    docs = table(spark, [*known, *(f"the page {v} of today" for v in keys + slugs)])
+    forest = secret_scan.fit(docs)
+    open_cases = docs.where(F.col("doc_id") >= len(known))
+    kinds = open_cases.select(F.explode(secret_scan.findings(F.col("text"), F.col("source"), forest.words)).alias("f"))
+    assert kinds.count() == 40 and kinds.where("f.kind is not null").count() == 0
+    found = open_cases.select(F.explode(secret_scan.secrets(forest, F.col("text"), F.col("source"))).alias("f"))
+    assert {r.f.value for r in found.collect()} == set(keys)
+
+
+def test_very_long_secrets_are_found(spark):
+    # The credentials and addresses here are made up for the test.
+    long = "aB3dE6gH9k" * 2000
+    docs = table(spark, [f'token = "{long}" end', f"at postgres://bob:{long}@db.example/x", f"<password>{long}</password>"])
+    found = secret_scan.secrets(secret_scan.fit(docs), F.col("text"), F.col("source"))
+    assert [[f.value for f in r.f] for r in docs.select(found.alias("f")).collect()] == [[long]] * 3
+
+
 def test_rare_secrets_survive_a_bounded_sample(spark, monkeypatch):
     # All credentials here are made up for the test.
     monkeypatch.setattr(secret_scan, "SAMPLE", 20)
