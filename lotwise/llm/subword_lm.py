@@ -1,9 +1,11 @@
 """Language-model scoring with a subword lattice.
 
-A token's probability is its discounted share of the training tokens plus, from the
-mass that discounting frees, its probability under a subword lattice: the sum over all
-ways to segment the word into pieces of an existing vocabulary, whose scores weight
-them.  Forward recursion in log space computes that sum.
+A word's probability is a sum over all ways to segment it into pieces of an existing
+vocabulary, whose scores weight them.  Forward recursion in log space computes that sum.
+Words seen in training are further pieces of the lattice, which span a whole word: such a
+piece weighs the word's discounted share of the training tokens, and the vocabulary's
+segmentations share the mass that discounting frees.  A text's probability is the product
+over its words and its end, so it is marginal over all segmentations of the text.
 
 Words are counted over all training texts in hash groups.  Texts are then scored in
 blocks: a block asks each group for its distinct words and gets counts and lattice

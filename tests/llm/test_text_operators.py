@@ -155,6 +155,31 @@ def test_lattice_sums_all_segmentations():
     assert lattice.log10("ab") == pytest.approx(math.log10(ways))
 
 
+def test_text_scores_sum_over_every_segmentation(spark):
+    weights = {"▁a": 0.2, "▁": 0.1, "a": 0.2, "b": 0.2, "ab": 0.1, "▁ab": 0.2}
+    learned, others = ["ab ab a", "ba", None, "ab B"], ["ab bab", "abba a a", "", "ab ab a"]
+    tokens = [w for t in learned for w in (*(t or "").lower().split(), None)]  # None ends a text
+    counts = {w: tokens.count(w) for w in tokens}
+    freed = subword_lm.DISCOUNT * len(counts) / len(tokens)
+
+    def ways(rest):
+        """The chances of all segmentations, one by one."""
+        if not rest:
+            return [1.0]
+        return [weights[rest[:n]] * more for n in range(1, len(rest) + 1) if rest[:n] in weights for more in ways(rest[n:])]
+
+    def chance(word):
+        end = subword_lm.END_CHANCE
+        whole = (counts[word] - subword_lm.DISCOUNT) / len(tokens) if word in counts else 0.0
+        return whole + freed * (end if word is None else (1 - end) * sum(ways("▁" + word)))
+    docs = table(spark, learned + others)
+    got = subword_lm.score(docs, {p: math.log(w) for p, w in weights.items()}, F.col("doc_id") < len(learned))
+    scores = {r.doc_id: r.score for r in got.collect()}
+    for i, text in enumerate(learned + others):
+        want = sum(math.log10(chance(w)) for w in (*(text or "").lower().split(), None))
+        assert scores[i] == pytest.approx(want, abs=1e-5)
+
+
 def test_secrets_are_found_and_redacted(spark):
     # The credentials, numbers and addresses here are made up for the test.
     key, word = "AKIA" + "Q7ZX" * 4, "f3" * 12
