@@ -2,18 +2,18 @@
 
 Rows of one source path (a document or a listing snapshot) may arrive in any
 micro-batch and in any order, and the result for that path is a function of
-all of them.  Each micro-batch, handled in ``foreachBatch``:
-
-1. writes its raw rows under ``raw/epoch=N`` (a replayed epoch after a
-   restart rewrites the same folder, so nothing is lost or repeated);
-2. reads back all stored rows of the paths it touched (the raw store is
-   partitioned by a hash bucket of the path, so only touched buckets are
-   scanned) and recomputes their results;
-3. upserts the results per path: touched buckets are rewritten with the other
-   paths' rows kept and the touched paths' rows replaced.
-
-Progress is tracked by the stream's checkpoint, so a stopped run resumes
-where it ended.
+all of them.
+
+Each micro-batch only adds its raw rows, as ``raw/epoch=N`` (a replayed epoch
+after a restart rewrites the same folder, so nothing is lost or repeated).  When
+no more input is available, the stored results are settled once for all new
+epochs: the rows of every path that they touched are read back and their results
+recomputed, and these replace the path's former results.  So a row costs the same
+however many micro-batches it takes to bring in a backlog.  Both tables are
+partitioned by a hash bucket of the path; only touched buckets are read and rewritten.
+
+Progress is tracked by the stream's checkpoint and by the last settled epoch, so
+a run that stopped at any point resumes where it ended.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotwise.sources.sinks import ensure_checkpoint_dir
+from lotwise.sources.sinks import pin
 
 PATH_BUCKETS = 64
+#: Partition columns of the raw table.
+PARTITIONS = [T.StructField("epoch", T.IntegerType()), T.StructField("_bucket", T.IntegerType())]
 
 
 def _bucket(col):
@@ -64,32 +66,46 @@ class PathStateStream:
     def checkpoint_dir(self) -> str:
         return os.path.join(self.state_dir, "checkpoint")
 
+    @property
+    def settled_dir(self) -> str:
+        return os.path.join(self.state_dir, "settled")
+
     def handle_batch(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.spark
+        """Add the rows of one micro-batch to the raw table."""
         rows = batch.withColumn("_bucket", _bucket(F.col(self.path_col)))
-        rows.write.mode("overwrite").partitionBy("_bucket").parquet(
-            os.path.join(self.raw_dir, f"epoch={epoch}"))
-        touched = rows.select(self.path_col, "_bucket").distinct()
-        touched_buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
-        if not touched_buckets:
+        (rows.hint("rebalance", F.col("_bucket")).write.mode("overwrite").partitionBy("_bucket")
+         .parquet(os.path.join(self.raw_dir, f"epoch={epoch}")))
+
+    def settle(self, schema: T.StructType) -> None:
+        """Replace the results of all paths with rows in epochs that came after the last settled one."""
+        spark = self.spark
+        if not _exists(spark, self.raw_dir):
+            return
+        raw = spark.read.schema(T.StructType([*schema, *PARTITIONS])).parquet(self.raw_dir)
+        last = -1
+        if _exists(spark, self.settled_dir):
+            last = spark.read.schema("epoch int").parquet(self.settled_dir).agg(F.max("epoch")).first()[0]
+        new = raw.where(F.col("epoch") > last)
+        touched = pin(new.select(self.path_col, "_bucket").distinct())
+        buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
+        if not buckets:
             return
-        stored = (spark.read.parquet(self.raw_dir)
-                  .where(F.col("_bucket").isin(touched_buckets))
-                  .join(touched, [self.path_col, "_bucket"], "left_semi")
-                  .drop("epoch", "_bucket"))
-        fresh = self.recompute(stored).withColumn("_bucket", _bucket(F.col(self.path_col)))
+        newest = new.agg(F.max("epoch")).first()[0]
+        key = [self.path_col, "_bucket"]
+        stored = raw.where(F.col("_bucket").isin(buckets)).join(touched, key, "left_semi").select(*schema.names)
+        # Only buckets that receive rows are overwritten, so each gets a row without a path,
+        # which readers skip: a bucket whose paths have no results any more is then emptied too.
+        merged = (self.recompute(stored).withColumn("_bucket", _bucket(F.col(self.path_col)))
+                  .unionByName(spark.createDataFrame([(b,) for b in buckets], "_bucket int"), allowMissingColumns=True))
         if _exists(spark, self.result_dir):
-            kept = (spark.read.parquet(self.result_dir)
-                    .where(F.col("_bucket").isin(touched_buckets))
-                    .join(touched, [self.path_col, "_bucket"], "left_anti"))
-            merged = kept.unionByName(fresh)
-        else:
-            merged = fresh
-        # The merged rows read the result table; pin them before rewriting its buckets.
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.result_dir))
+            # The kept rows come from the table that is rewritten, so they are stored apart first.
+            merged = merged.unionByName(pin(
+                spark.read.schema(merged.schema).parquet(self.result_dir)
+                .where(F.col("_bucket").isin(buckets) & F.col(self.path_col).isNotNull())
+                .join(touched, key, "left_anti")))
+        (merged.hint("rebalance", F.col("_bucket")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.result_dir))
+        spark.createDataFrame([(newest,)], "epoch int").coalesce(1).write.mode("append").parquet(self.settled_dir)
 
     def run(self, source: DataFrame) -> None:
         """Process everything available in the streaming ``source`` and stop."""
@@ -97,8 +113,10 @@ class PathStateStream:
              .option("checkpointLocation", self.checkpoint_dir)
              .trigger(availableNow=True).start())
         q.awaitTermination()
+        self.settle(source.schema)
 
     def result(self) -> DataFrame:
         if not _exists(self.spark, self.result_dir):
             return self.spark.createDataFrame([], self.result_schema)
-        return self.spark.read.parquet(self.result_dir).drop("_bucket")
+        return (self.spark.read.parquet(self.result_dir).drop("_bucket")
+                .where(F.col(self.path_col).isNotNull()))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from lotwise.operators.documents import extract_bid_results
-from lotwise.sources.tables import read_table
+from lotwise.sources.tables import SCHEMAS, read_table
 from lotwise.streaming import jobs as SJ
 
 
@@ -64,3 +65,23 @@ def test_a_table_in_a_folder_streams_like_a_single_file(spark, odd_dir):
     got, want = SJ.document_stream_extract(spark, src), extract_bid_results(pages)
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_backlog_of_many_batches_is_settled_once(spark, monkeypatch):
+    # Made-up results report: the buyer of the bids on page 3 stands on page 1, which arrives in another batch.
+    texts = {1: "CPF/CNPJ: 111.XXX.XXX-01", 2: "no bids here", 3: "5555.000001-1 1.000,00 50,00 1.050,00"}
+    src = tempfile.mkdtemp(prefix="stream-backlog-")
+    pages = spark.createDataFrame([("a.pdf", page, text, None) for page, text in texts.items()], SCHEMAS["doc_pages"])
+    _split_into_files(pages.where("page < 3"), src, "doc_pages", 2)
+    stream = SJ.document_bids_stream(spark, src)
+    recompute, calls = stream.recompute, []
+    monkeypatch.setattr(stream, "recompute", lambda rows: calls.append(1) or recompute(rows))
+    stream.run(SJ.table_stream(spark, src, "doc_pages", 1))
+    assert stream.result().count() == 0
+    late = tempfile.mkdtemp(prefix="stream-late-")
+    [*_, path] = _split_into_files(pages.where("page = 3"), late, "doc_pages_late", 1)
+    os.link(path, os.path.join(src, os.path.basename(path)))
+    stream.run(SJ.table_stream(spark, src, "doc_pages", 1))
+    stream.run(SJ.table_stream(spark, src, "doc_pages", 1))
+    assert len(os.listdir(os.path.join(stream.checkpoint_dir, "commits"))) > len(calls) == 2
+    assert [(r["page"], r["cpf_cnpj_mascarado"]) for r in stream.result().collect()] == [(3, "111.XXX.XXX-01")]
