@@ -20,10 +20,13 @@ LATEST_COLUMNS = ["lot_key", "contract_key", "path", "page", "position", "fetche
                   "numeroDolote", "nuContrato", "valor", "coLeilao", "dataFim"]
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream one raw table in ``data_dir``: its files, or the part files of its folder."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """Stream one raw table in ``data_dir``: its files, or the part files of its folder.
+
+    A micro-batch takes files of up to ``batch_bytes`` in all, and at least one.
+    """
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir}/{name}*.parquet"))
 
 

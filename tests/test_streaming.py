@@ -85,3 +85,15 @@ def test_a_backlog_of_many_batches_is_settled_once(spark, monkeypatch):
     stream.run(SJ.table_stream(spark, src, "doc_pages", 1))
     assert len(os.listdir(os.path.join(stream.checkpoint_dir, "commits"))) > len(calls) == 2
     assert [(r["page"], r["cpf_cnpj_mascarado"]) for r in stream.result().collect()] == [(3, "111.XXX.XXX-01")]
+
+
+def test_a_snapshot_whose_newer_copy_is_empty_loses_its_lots(spark):
+    # Made-up listing page, fetched again after its only lot was taken down.
+    src = tempfile.mkdtemp(prefix="stream-empty-")
+    for day, body in enumerate(['[{"numeroDolote": "5555.000001-1", "nuContrato": "5555.213.00000001-1"}]', "[]"], 1):
+        page = spark.createDataFrame([("SP_1_2025-01-01.json", 1, dt.datetime(2025, 1, day), body)],
+                                     SCHEMAS["listing_payloads"])
+        tmp = tempfile.mkdtemp(prefix="stream-empty-part-")
+        [path] = _split_into_files(page, tmp, f"listing_payloads_{day}", 1)
+        os.link(path, os.path.join(src, os.path.basename(path)))
+        assert SJ.listing_stream_latest(spark, src).count() == 2 - day
