@@ -1,8 +1,8 @@
 """Merge batches of new inputs into the stored historical lot table.
 
 Lots and bids belong to files, and files belong to auctions.  The store keeps
-lot and bid rows partitioned by a hash bucket of their file, which never
-changes, and what is known of each file (its paths, download log and mentions
+lot and bid rows, typed and classified once on arrival, partitioned by a hash
+bucket of their file, which never changes, and what is known of each file (its paths, download log and mentions
 in results metadata) in small tables with a few rows per file.  The key of a
 file's auction follows from these, so late metadata can move a file to another
 auction without moving its rows.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.ids import file_id
 from lotwise.operators import catalog as C
-from lotwise.plans.warehouse import Warehouse
+from lotwise.plans.warehouse import Warehouse, classified_lots, typed_bids
 from lotwise.sources import payloads as P
 from lotwise.sources.sinks import pin
 from lotwise.sources.tables import SCHEMAS
@@ -96,10 +96,10 @@ class HistoricalLotsStore:
         spark = self.spark
         given = {n: frames[n].select(*SCHEMAS[n].fieldNames()) if frames.get(n) is not None
                  else spark.createDataFrame([], SCHEMAS[n]) for n in MERGE_INPUTS}
-        lots, all_lots = self._add(batch_id, "catalog_rows", given["catalog_rows"].withColumn(
-            "_bucket", self.bucket(file_id(F.col("pdf_path")))))
-        bids, all_bids = self._add(batch_id, "bid_rows", given["bid_rows"].withColumn(
-            "_bucket", self.bucket(file_id(F.col("source_file")))))
+        lots, all_lots = self._add(batch_id, "catalog_rows", classified_lots(given["catalog_rows"]).withColumn(
+            "_bucket", self.bucket(F.col("file_id"))))
+        bids, all_bids = self._add(batch_id, "bid_rows", typed_bids(given["bid_rows"]).withColumn(
+            "_bucket", self.bucket(F.col("result_file_id"))))
         documents, all_documents = self._add(batch_id, "documents", C.decode_file_ids(C.document_paths(lots, bids)))
         published, all_published = self._add(batch_id, "published", P.published_files(given["result_payloads"]))
         log, all_log = self._add(batch_id, "download_log", given["download_log"])
@@ -127,19 +127,20 @@ class HistoricalLotsStore:
         files = pin(file_keys.join(auctions, "auction_key", "left_semi").select("file_id"))
         read = self._buckets_of(files, "file_id")
 
-        def rows_of(table: DataFrame, path: str) -> DataFrame:
-            return (table.where(F.col("_bucket").isin(read)).withColumn("file_id", file_id(F.col(path)))
-                    .join(files, "file_id", "left_semi").drop("file_id"))
+        def rows_of(table: DataFrame, file: str) -> DataFrame:
+            return (table.where(F.col("_bucket").isin(read))
+                    .join(files.withColumnRenamed("file_id", file), file, "left_semi").select(*table.columns))
 
-        scope = rows_of(lots, "pdf_path")
+        scope = rows_of(lots, "file_id")
         written = self._buckets_of(auctions, "auction_key")
         if without_file:
             scope = scope.union(lots.where(F.col("_bucket") == NO_KEY))
             written.append(NO_KEY)
         if not written:
             return
-        part = Warehouse.from_frames(self.spark, catalog_rows=scope.drop("_bucket"),
-                                     bid_rows=rows_of(bids, "source_file").drop("_bucket"))
+        part = Warehouse.from_frames(self.spark)
+        part.classified_catalog = scope.drop("_bucket")
+        part.bids = rows_of(bids, "result_file_id").drop("_bucket")
         part.result_files, part.file_keys = result_files, file_keys
         fresh = part.historical_lots.withColumns({
             "_placeholder": F.lit(False), "_bucket": self.bucket(F.col("auction_key"))})
@@ -150,10 +151,10 @@ class HistoricalLotsStore:
             allowMissingColumns=True)
         path = self._dir("historical_lots")
         if _exists(self.spark, path):
-            kept = (self.spark.read.schema(merged.schema).parquet(path)
-                    .where(F.col("_bucket").isin(written) & (F.col("_bucket") != NO_KEY) & ~F.col("_placeholder"))
-                    .join(auctions, "auction_key", "left_anti"))
-            merged = merged.unionByName(kept)
-        # The merged rows read the table that they replace, so they are stored apart first.
-        (pin(merged).hint("rebalance", F.col("_bucket")).write.mode("overwrite")
+            # The kept rows come from the table that is rewritten, so they are stored apart first.
+            merged = merged.unionByName(pin(
+                self.spark.read.schema(merged.schema).parquet(path)
+                .where(F.col("_bucket").isin(written) & (F.col("_bucket") != NO_KEY) & ~F.col("_placeholder"))
+                .join(auctions, "auction_key", "left_anti")))
+        (merged.hint("rebalance", F.col("_bucket")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))

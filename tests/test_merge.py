@@ -10,9 +10,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lotwise.functions.rules import with_lot_features
 from lotwise.plans import jobs
 from lotwise.plans.incremental import HistoricalLotsStore
-from lotwise.plans.warehouse import Warehouse
+from lotwise.plans.warehouse import Warehouse, classified_lots
 from lotwise.sources.tables import SCHEMAS
 
 
@@ -117,3 +118,22 @@ def test_results_announced_in_a_later_batch_change_the_sale_status(spark):
     assert [r["sale_status"] for r in store.table().collect()] == ["sem resultado coletado"]
     store.merge("april", {"result_payloads": announce("04", results, "Resultado CPF")})
     assert [r["sale_status"] for r in store.table().collect()] == ["nao vendido"]
+
+
+def test_lots_are_classified_once_however_often_their_auction_is_rebuilt(spark, monkeypatch):
+    seen = []
+
+    def classified(rows):
+        seen.append(rows.count())
+        return classified_lots(rows)
+
+    monkeypatch.setattr("lotwise.plans.incremental.classified_lots", classified)
+    monkeypatch.setattr("lotwise.plans.warehouse.with_lot_features", lambda df: with_lot_features(df.withColumn(
+        "descricao", F.concat("descricao", F.lit(" +")))))
+    store = HistoricalLotsStore(spark, tempfile.mkdtemp(prefix="merge-"), buckets=4)
+    file = "55552025000000720250301101010"
+    for n in (1, 2):
+        store.merge(f"b{n}", {"catalog_rows": rows(spark, "catalog_rows", lot(file, n))})
+    assert seen == [1, 1]
+    # Made-up mark: each pass of the classification would add another one to a description.
+    assert [r["descricao"] for r in store.table().collect()] == ["ANEL OURO +"] * 2
