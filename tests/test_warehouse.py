@@ -6,9 +6,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.plans.warehouse import Warehouse
-from lotwise.sources.tables import read_table
+from lotwise.sources.tables import SCHEMAS, read_table
 
 
 def norm(v):
@@ -130,3 +131,16 @@ def test_result_file_map_and_latest_versions(spark, request, which):
     assert set(latest) == set(best)
     for key, (_, r) in best.items():
         assert (latest[key]["pdf_path"], latest[key]["position"]) == (r["pdf_path"], r["position"])
+
+
+def test_all_lot_tables_read_one_classified_copy(spark):
+    file = "data/55552025000000720250301101010.pdf"
+    lots = [(file, kind, n, f"5555.00000{n}-1", None, "ANEL OURO", "1000.0", "2.0")
+            for n, kind in enumerate(("historico", "vitrine"), 1)]
+    bid = (file, 1, "111.XXX.XXX-01", "5555.000001-1", "1500.0", "50.0", None)
+    w = Warehouse.from_frames(spark, catalog_rows=spark.createDataFrame(lots, SCHEMAS["catalog_rows"]),
+                              bid_rows=spark.createDataFrame([bid], SCHEMAS["bid_rows"]))
+    # A made-up material shows which tables read the copy.
+    w.classified_catalog = w.classified_catalog.withColumn("material", F.lit("stored"))
+    for table in (w.bids_table, w.historical_lots, w.current_lots):
+        assert [r["material"] for r in table.collect()] == ["stored"]
