@@ -24,6 +24,8 @@ SAMPLE_CHARS = 30_000
 SAMPLE_TEXTS = 40
 #: Texts are parsed in strips of this many characters, side by side.
 STRIP = 256
+#: Texts that are parsed at once, and their characters, unless a single text has more.
+PART_TEXTS, PART_CHARS = 200, 1 << 20
 #: Letters that one automaton tells apart.  In a language with more, as in large scripts, the
 #: rarer ones share so many of these places; letters that a language lacks never match in it.
 ALPHABET = 62
@@ -67,15 +69,14 @@ class CrossParser:
     def __init__(self, samples: dict[str, str]):
         self.samples = samples
         self.languages = sorted(samples)
-        self.table = None
+        self.tables: list[np.ndarray] | None = None
 
     def __getstate__(self):
-        return {"samples": self.samples, "languages": self.languages, "table": None}
+        return {"samples": self.samples, "languages": self.languages, "tables": None}
 
     def _build(self) -> None:
         counts = {k: Counter(c for c in text.lower() if c.isalpha()) for k, text in self.samples.items()}
         number = {c: i + 2 for i, c in enumerate(sorted(set().union(*counts.values())))}
-        self.width = width = ALPHABET + 2
         self.letters = np.zeros(0x110000, np.uint32)
         for code in range(0x110000):
             if (c := chr(code)).isalpha():
@@ -89,25 +90,23 @@ class CrossParser:
             for i, c in enumerate(found):
                 symbols[number[c]] = 2 + (i if i < own else own + ord(c) % SHARED)
             self.symbols.append(symbols)
-        tables, self.roots, self.bits, base = [], [], [], 0
+        tables, self.bits = [], []
         for language, symbols in zip(self.languages, self.symbols):
             sample = symbols[self.read(self.samples[language])]
             moves = suffix_automaton(sample.tolist())
-            root = base * width
+            width = max(2, int(symbols.max()) + 1)  # one place for each letter of this language
             # Where a phrase can't go on, the next one starts with the same character.
-            start = np.full(width, root, np.uint32)
+            start = np.zeros(width, np.uint32)
             for c, to in moves[0].items():
-                start[c] = (base + to) * width
+                start[c] = to * width
             table = np.tile(start | _NEW_PHRASE, (len(moves), 1))
             for state, known in enumerate(moves):
                 for c, to in known.items():
-                    table[state, c] = (base + to) * width
+                    table[state, c] = to * width
             table[0] = start | _NEW_PHRASE
             tables.append(table.ravel())
-            self.roots.append(root)
             self.bits.append(math.log2(len(sample) + 2))
-            base += len(moves)
-        self.table = np.concatenate(tables)
+        self.tables = tables
 
     def read(self, text: str) -> np.ndarray:
         """The text as numbers of letters: 0 for all between words, 1 for letters in no sample."""
@@ -117,7 +116,7 @@ class CrossParser:
 
     def costs(self, texts: list[str | None]) -> np.ndarray:
         """Bits a character that each text needs in each language; NaN without a letter."""
-        if self.table is None:
+        if self.tables is None:
             self._build()
         parts = [self.read(t or "") for t in texts]
         sizes = np.array([len(p) if p.any() else 0 for p in parts])
@@ -135,15 +134,15 @@ class CrossParser:
         out = np.full((len(texts), len(self.languages)), np.nan)
         order = np.argsort(-used, kind="stable")
         columns, ends = np.ascontiguousarray(grid[order].T), np.searchsorted(-used[order], -np.arange(STRIP), "left")
-        for k, root in enumerate(self.roots):
+        for k, table in enumerate(self.tables):
             symbols = self.symbols[k][columns]
-            state = np.full(len(order), root, np.uint32)
+            state = np.zeros(len(order), np.uint32)
             phrases = np.zeros(len(order), np.uint32)
             for step in range(STRIP):
                 n = ends[step]  # the strips that are longer than this
                 if not n:
                     break
-                move = self.table[state[:n] + symbols[step, :n]]
+                move = table[state[:n] + symbols[step, :n]]
                 phrases[:n] += move >> np.uint32(31)
                 state[:n] = move & ~_NEW_PHRASE
             total = np.bincount(owner[order], phrases, len(texts))
@@ -195,16 +194,32 @@ def identify(docs: DataFrame, parser: CrossParser, text_col: str = "text") -> Da
         for batch in batches:
             yield _judge(shared.value, batch)
 
-    judged: Column = F.arrow_udf(judge, "lang_pred string, score double")(F.col(text_col))
+    # Spark repeats a deterministic function in each filter on its result, with a Python worker
+    # and a parser of its own.
+    judged: Column = F.arrow_udf(judge, "lang_pred string, score double").asNondeterministic()(F.col(text_col))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, judged.alias("_judged")).select(
         *kept, F.col("_judged.lang_pred"), F.col("_judged.score"))
 
 
+def _parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in order, in parts of bounded size."""
+    part, held = [], 0
+    for text in texts:
+        text = text.as_py()
+        size = len(text or "")
+        if part and (len(part) == PART_TEXTS or held + size > PART_CHARS):
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += size
+    if part:
+        yield part
+
+
 def _judge(parser: CrossParser, texts: pa.Array) -> pa.StructArray:
     names, scores = [], []
-    for at in range(0, len(texts), 200):
-        part = texts.slice(at, 200).to_pylist()
+    for part in _parts(texts):
         if not parser.languages:
             names += [UNKNOWN] * len(part)
             scores += [0.0] * len(part)

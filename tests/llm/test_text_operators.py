@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,22 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language_id.identify(table(spark, texts), nothing).collect()} == {"und"}
 
 
+def test_each_text_is_judged_once_when_rows_are_kept_by_language(spark):
+    docs = table(spark, ["the cat", "der hund", None], ["en", "de", "en"])
+    known = corpus_pipeline.known_language(spark, docs, "")
+    assert known._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.lang for r in known.collect()) == ["de", "en"]
+
+
+def test_texts_are_parsed_in_parts_of_bounded_size(monkeypatch):
+    parser = language_id.CrossParser({"en": "the cat and the dog", "de": "der hund und die katze"})
+    texts = pa.array(["the dog " * 40, None, "und die", "", "12", "der hund " * 9, "cat"])
+    whole = language_id._judge(parser, texts)
+    monkeypatch.setattr(language_id, "PART_CHARS", 50)
+    assert [len(p) for p in language_id._parts(texts)] == [1, 4, 1, 1]
+    assert language_id._judge(parser, texts) == whole
+
+
 def test_languages_of_copied_or_long_texts_are_learned(spark):
     # Invented words, so that each language is told from the others by them alone.
     texts = ["alo belu " * 9] * 3000 + [f"mira sotu {'x' * i}" for i in range(1, 9)] + ["12 " * 20_000 + "gorp wump " * 4000]
