@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm import language_id, mixing, ngram_join, secret_scan
 from lotwise.llm.byte_bpe import ByteBpe
+from lotwise.llm.key_bitmap import split_by_key
 from lotwise.llm.scratch import Scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -42,11 +43,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     rest = Scratch(spark, "one-of-each").write(
         placed.join(first, "component_id").withColumn("kept", F.struct(*row) == F.col("first"))
         .where("copies > 1 or not kept").select(*row, "kept"), "rest")
-    once = docs.join(rest, row, "left_anti").select(*COLUMNS)
-    repeated = rest.where("kept")
-    if repeated.isEmpty():
+    found, repeated = rest.agg(F.count("*"), F.max("kept")).first()
+    if not found:
+        return docs.select(*COLUMNS)
+    # Most texts are the only one of their kind, and need not move for the join.
+    docs, alone = split_by_key(docs, rest, found, "row_key")
+    once = alone.union(docs.join(rest, row, "left_anti").select(*docs.columns)).select(*COLUMNS)
+    if not repeated:
         return once
-    return once.union(docs.join(repeated, row, "left_semi").groupBy(*row)
+    return once.union(docs.join(rest.where("kept"), row, "left_semi").groupBy(*row)
                       .agg(F.min(F.struct(*COLUMNS)).alias("one")).select("one.*"))
 
 

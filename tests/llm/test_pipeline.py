@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from lotwise.llm import key_bitmap
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -45,6 +46,30 @@ def test_pipeline_keeps_one_of_each_and_drops_no_row_twice(spark, tmp_path):
     assert 0 < out.count() <= len(kept) and out.where("n_tokens = 0").count() == 0
 
 
+def test_few_rows_without_a_match_go_into_a_join(spark):
+    rows = spark.range(60_000).selectExpr("id", "xxhash64(id) as key")
+    keys = rows.where("id % 10 = 0")
+    maybe, none = key_bitmap.split_by_key(rows, keys, 6_000, "key")
+    assert maybe.where("id % 10 = 0").count() == 6_000 and 6_000 < maybe.count() < 9_000
+    assert maybe.union(none).distinct().count() == maybe.count() + none.count() == 60_000
+
+
+def test_texts_without_copies_stay_out_of_the_join(spark, tmp_path, monkeypatch):
+    docs = spark.read.parquet(f"{write(spark, documents(), tmp_path)}/documents.parquet")
+    moved = []
+    split = corpus_pipeline.split_by_key
+
+    def noted(*args):
+        parts = split(*args)
+        moved.append([part.count() for part in parts])
+        return parts
+
+    monkeypatch.setattr(corpus_pipeline, "split_by_key", noted)
+    kept = corpus_pipeline.one_of_each(spark, docs, "").count()
+    (joined, alone), = moved
+    assert joined + alone == docs.count() and alone > 50 and kept >= alone
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_pipeline_without_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, [], tmp_path)).collect() == []
