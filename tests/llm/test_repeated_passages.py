@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from lotwise.llm import repeated_passages
-from lotwise.llm.repeated_passages import without_repeats
+from lotwise.llm.repeated_passages import hashed_words, without_repeats
 
 
 def by_hand(rows, size):
@@ -64,3 +66,36 @@ def test_no_rows_and_very_long_texts(spark):
     rows = [(1, " ".join(words)), (2, " ".join(words[300_000: 300_060])), (3, " ".join(words[-49:]))]
     got = without_repeats(spark.createDataFrame(rows, table.schema)).collect()
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (2, 60), (3, 0)]
+
+
+def test_rows_of_one_window_that_share_an_id(spark):
+    """Made-up rows: equal ones, and others under the same id, with just one window each."""
+    one, other = " ".join("abcdefghij"), " ".join("klmnopqrst")
+    rows = [(7, one), (7, one), (7, other), (7, one), (8, other), (9, f"{one} {other}"), (9, f"{one} {other}")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = [(r.doc_id, r.n_words, r.n_removed, bytes(r.kept)) for r in without_repeats(table, size=10).collect()]
+    assert sorted(got, key=repr) == by_hand(rows, 10)
+
+
+def test_hashes_tell_words_apart_as_splitting_does():
+    draw = np.random.default_rng(5)
+    letters = np.frombuffer(b"ab\0\x1c\xc3 \t\n\x0b\x0c\r", np.uint8)
+    texts = [b"", b" ", b"a", b"a\0", b"a\0\0 a", b"\n" * 20]
+    texts += [draw.choice(letters, draw.integers(1, 300), p=[0.19] * 5 + [0.05 / 6] * 6).tobytes() for _ in range(500)]
+    # Long words that differ in one byte only, made up for this test.
+    texts += [b"x" * n + end for n in (7, 8, 15, 16, 63, 64, 65, 200) for end in (b"", b"y", b"z", b"\0")]
+    hashes, lengths = hashed_words(texts)
+    words = [w for t in texts for w in t.split()]
+    assert lengths.tolist() == [len(t.split()) for t in texts]
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+
+
+def test_ordinary_words_are_not_hashed_one_by_one(monkeypatch):
+    """A call for each word took most of the time."""
+    calls, digest = [], xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda word: calls.append(word) or digest(word))
+    texts = [" ".join(f"word{i}" for i in range(a, a + 1000)) for a in (0, 500)]
+    batch = pa.record_batch([pa.array([1, 2]), pa.array([1, 2]), pa.array(texts)], ["doc", "row", "text"])
+    found = repeated_passages._weigh(50, 16)(iter([batch]))
+    assert sum(sum(part.column(1).to_pylist()) for part in found) == 951 + 951 - 451
+    assert not calls
